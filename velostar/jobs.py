@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velostar.plans import reports
+from velostar.plans import analytics, product_updates, reports
 from velostar.plans.warehouse import (
     build_dim_date as _build_dim_date,
     build_dim_product as _build_dim_product,
@@ -22,7 +22,8 @@ from velostar.plans.warehouse import (
     stored_fact,
 )
 from velostar.session import storage_path, location_key
-from velostar.sources.tables import load_sources
+from velostar.sources import conform, ingest
+from velostar.sources.tables import load_sources, read_source
 
 
 def _wh(spark: SparkSession, source_dir: str):
@@ -158,3 +159,219 @@ def portfolio_labels(spark: SparkSession, source_dir: str) -> DataFrame:
 def portfolio_rationalization(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.portfolio_rationalization(_wh(spark, source_dir))
 
+
+
+# --- sales, customer and catalogue analytics ------------------------------------
+
+def _src(spark: SparkSession, source_dir: str):
+    return load_sources(spark, source_dir)
+
+
+def category_share_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.category_share_by_country(_wh(spark, source_dir))
+
+
+def territory_revenue_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.territory_revenue_rank(_wh(spark, source_dir))
+
+
+def monthly_country_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.monthly_country_sales(_wh(spark, source_dir),
+                                           _src(spark, source_dir).sales_order_header)
+
+
+def regional_demand_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.regional_demand_by_year(_wh(spark, source_dir))
+
+
+def fiscal_year_group_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.fiscal_year_group_revenue(_wh(spark, source_dir))
+
+
+def rolling_28day_territory_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.rolling_28day_territory_revenue(_wh(spark, source_dir))
+
+
+def territory_mismatch_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    return analytics.territory_mismatch_orders(s.sales_order_header, s.sales_customer)
+
+
+def ship_lead_time_by_territory(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.ship_lead_time_by_territory(_src(spark, source_dir).sales_order_header)
+
+
+def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    return analytics.customer_lifetime_value(s.sales_order_detail, s.sales_order_header)
+
+
+def top_stores_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    return analytics.top_stores_by_country(s.sales_order_detail, s.sales_order_header,
+                                           s.sales_customer, s.dim_territory)
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    return analytics.customer_cohort_retention(s.sales_order_header, s.sales_customer)
+
+
+def repeat_purchase_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    return analytics.repeat_purchase_rate(s.sales_order_header, s.sales_customer,
+                                          s.dim_territory)
+
+
+def lapsed_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.lapsed_customers(_wh(spark, source_dir),
+                                      _src(spark, source_dir).sales_order_header)
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    return analytics.customer_segments(s.sales_order_detail, s.sales_order_header,
+                                       s.sales_customer, s.dim_date)
+
+
+def online_vs_reseller_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    return analytics.online_vs_reseller_revenue(s.sales_order_detail, s.sales_order_header)
+
+
+def order_status_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    return analytics.order_status_breakdown(s.sales_order_detail, s.sales_order_header)
+
+
+def line_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.line_duplicates(_src(spark, source_dir).sales_order_detail)
+
+
+def late_arriving_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    return analytics.late_arriving_lines(s.sales_order_detail, s.sales_order_header)
+
+
+def referential_integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    return analytics.referential_integrity_report(
+        s.sales_order_detail, s.sales_order_header, s.sales_customer, s.dim_product,
+        s.product_updates, s.dim_territory, s.dim_date)
+
+
+def product_price_dispersion(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    return analytics.product_price_dispersion(s.sales_order_detail, s.dim_product)
+
+
+def product_return_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.product_return_rate(_src(spark, source_dir).sales_order_detail)
+
+
+def discontinued_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    return analytics.discontinued_product_sales(s.sales_order_detail, s.sales_order_header,
+                                                s.dim_product)
+
+
+def line_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.line_margin(_wh(spark, source_dir))
+
+
+def below_cost_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.below_cost_sales(_wh(spark, source_dir))
+
+
+def average_selling_price_by_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.average_selling_price_by_quarter(_wh(spark, source_dir))
+
+
+def inventory_cover_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.inventory_cover_days(_wh(spark, source_dir))
+
+
+def subcategory_yoy_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.subcategory_yoy_margin(_wh(spark, source_dir))
+
+
+def product_abc_classification(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.product_abc_classification(_wh(spark, source_dir))
+
+
+def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.top_products_per_category(_wh(spark, source_dir))
+
+
+def approx_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    return analytics.approx_distinct_customers(s.sales_order_header, s.sales_customer,
+                                               s.dim_territory)
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_order_value_quantiles(_wh(spark, source_dir))
+
+
+def approx_quarterly_distinct_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    return analytics.approx_quarterly_distinct_orders(s.sales_order_detail, s.sales_order_header)
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_top_products(_src(spark, source_dir).sales_order_detail)
+
+
+def product_units_trend_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.product_units_trend_forecast(_wh(spark, source_dir))
+
+
+def category_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.category_demand_forecast(_wh(spark, source_dir))
+
+
+# --- ingestion, conforming and the product change feed ---------------------------
+
+def ingest_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    lines = read_source(spark, source_dir, "sales_order_detail")
+    return ingest.ingest_order_lines(lines, _job_dir(spark, source_dir, "order_lines"))
+
+
+def ingest_order_headers(spark: SparkSession, source_dir: str) -> DataFrame:
+    headers = read_source(spark, source_dir, "sales_order_header")
+    return ingest.ingest_order_headers(headers, _src(spark, source_dir).dim_date,
+                                       _job_dir(spark, source_dir, "order_headers"))
+
+
+def dedup_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ingest.dedup_order_lines(_src(spark, source_dir).sales_order_detail)
+
+
+def conform_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    path = _job_dir(spark, source_dir, "conformed_customers")
+    conform.conform_customers(s.sales_customer, s.dim_territory).write.mode(
+        "overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def conform_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    path = _job_dir(spark, source_dir, "conformed_products")
+    conform.conform_products(_src(spark, source_dir).dim_product).write.mode(
+        "overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def apply_product_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    current, rejected = product_updates.apply_product_updates(s.dim_product, s.product_updates)
+    base = _job_dir(spark, source_dir, "product_state")
+    rejected.write.mode("overwrite").parquet(base + "/quarantine")
+    current.write.mode("overwrite").parquet(base + "/current")
+    return spark.read.parquet(base + "/current")
+
+
+def line_margin_asof_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    return analytics.line_margin_asof_cost(s.sales_order_detail, s.sales_order_header,
+                                           s.product_updates, s.dim_product)
