@@ -13,7 +13,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velostar.plans import analytics, product_updates, reports
+from velostar import __version__
+
+from velostar.plans import analytics, loads, product_updates, publish, reports, warehouse
 from velostar.plans.warehouse import (
     build_dim_date as _build_dim_date,
     build_dim_product as _build_dim_product,
@@ -23,7 +25,8 @@ from velostar.plans.warehouse import (
 )
 from velostar.session import storage_path, location_key
 from velostar.sources import conform, ingest
-from velostar.sources.tables import load_sources, read_source
+from velostar.sources.tables import load_sources, read_source, table_path
+from velostar.streaming import pipelines
 
 
 def _wh(spark: SparkSession, source_dir: str):
@@ -31,7 +34,9 @@ def _wh(spark: SparkSession, source_dir: str):
 
 
 def _job_dir(spark: SparkSession, source_dir: str, job: str) -> str:
-    return storage_path(spark, "jobs", job, location_key(source_dir))
+    """Storage for one job's tables; keyed by source and library version so a new
+    release never resumes from state written by an older one."""
+    return storage_path(spark, "jobs", job, location_key(f"{__version__}|{source_dir}"))
 
 
 # --- warehouse -------------------------------------------------------------
@@ -375,3 +380,90 @@ def line_margin_asof_cost(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _src(spark, source_dir)
     return analytics.line_margin_asof_cost(s.sales_order_detail, s.sales_order_header,
                                            s.product_updates, s.dim_product)
+
+
+# --- stored warehouse, publishing and loads --------------------------------------
+
+_STREAM_LAYOUT = "streams-v1"
+
+
+def _warehouse_dir(spark: SparkSession, source_dir: str) -> str:
+    return _job_dir(spark, source_dir, "warehouse")
+
+
+def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and store fact, product, territory and calendar tables; row counts."""
+    return warehouse.build_warehouse(_src(spark, source_dir), _warehouse_dir(spark, source_dir))
+
+
+def validate_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the warehouse, then check its schemas, keys and fact references."""
+    location = _warehouse_dir(spark, source_dir)
+    warehouse.build_warehouse(_src(spark, source_dir), location).collect()
+    return warehouse.validate_warehouse(spark, location, location + "_checks")
+
+
+def publish_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the warehouse, then publish the four reports as Parquet and CSV."""
+    location = _warehouse_dir(spark, source_dir)
+    warehouse.build_warehouse(_src(spark, source_dir), location).collect()
+    src = _src(spark, source_dir)
+    wh = warehouse.Warehouse(warehouse.read_fact(spark, f"{location}/fact_sales"),
+                             src.dim_product, src.dim_territory, src.dim_date)
+    return publish.publish_reports(wh, _job_dir(spark, source_dir, "reports"))
+
+
+def incremental_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the fact year by year of line modification, resuming after the last commit."""
+    s = _src(spark, source_dir)
+    location = _job_dir(spark, source_dir, "incremental_fact")
+    cuts = loads.yearly_cut_points(s.sales_order_detail)
+    return loads.incremental_fact_load(s.sales_order_detail, s.sales_order_header,
+                                       s.sales_customer, location, cuts)
+
+
+def reload_fact_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the fact, then rebuild the year of the latest sale in place."""
+    s = _src(spark, source_dir)
+    path = _job_dir(spark, source_dir, "reload_fact") + "/fact_sales"
+    warehouse.write_fact(warehouse.build_fact_sales(
+        s.sales_order_detail, s.sales_order_header, s.sales_customer), path)
+    latest = reports.latest_sales_date(_wh(spark, source_dir)).first()["latest_date"]
+    year = latest.year if latest else 0
+    return loads.reload_fact_year(s.sales_order_detail, s.sales_order_header, s.sales_customer,
+                                  path, year)
+
+
+def _stream_dirs(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str]:
+    base = storage_path(spark, "streams", name,
+                        location_key(f"{__version__}|{_STREAM_LAYOUT}|{source_dir}"))
+    return base + "/table", base + "/checkpoint"
+
+
+def stream_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    root, ck = _stream_dirs(spark, source_dir, "fact_sales")
+    return pipelines.stream_fact_sales(table_path(source_dir, "sales_order_detail"),
+                                       s.sales_order_header, s.sales_customer, root, ck)
+
+
+def stream_territory_category_units(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    root, ck = _stream_dirs(spark, source_dir, "territory_category_units")
+    return pipelines.stream_territory_category_units(
+        table_path(source_dir, "sales_order_detail"), s.sales_order_header, s.sales_customer,
+        s.dim_product, s.dim_territory, root, ck)
+
+
+def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    root, ck = _stream_dirs(spark, source_dir, "daily_revenue")
+    return pipelines.stream_daily_revenue(table_path(source_dir, "sales_order_detail"),
+                                          s.sales_order_header, root, ck)
+
+
+def stream_product_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    root, ck = _stream_dirs(spark, source_dir, "product_updates")
+    return pipelines.stream_product_updates(table_path(source_dir, "product_updates"),
+                                            s.dim_product, root, ck)

@@ -261,7 +261,7 @@ def validate_warehouse(spark: SparkSession, location: str, results_path: str | N
         per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
         bad = per_key.agg(F.coalesce(F.sum(F.when(F.col(key).isNull() | (F.col("n") > 1),
                                                    F.col("n"))), F.lit(0)).alias("v"))
-        return bad.select(F.lit(check).alias("check_name"), F.col("v").cast("bigint"))
+        return bad.select(F.lit(check).alias("check_name"), F.col("v").cast("bigint").alias("violations"))
 
     rows.append(key_violations(wh.dim_product, "product_id", "dim_product_key"))
     rows.append(key_violations(wh.dim_territory, "territory_id", "dim_territory_key"))
@@ -273,7 +273,7 @@ def validate_warehouse(spark: SparkSession, location: str, results_path: str | N
         keys = dim.select(F.col(dkey).alias("_k")).where(F.col("_k").isNotNull()).distinct()
         unmatched = fact.select(fkey).join(keys, F.col(fkey) == F.col("_k"), "left_anti")
         return unmatched.agg(F.count(F.lit(1)).alias("v")).select(
-            F.lit(check).alias("check_name"), F.col("v").cast("bigint"))
+            F.lit(check).alias("check_name"), F.col("v").cast("bigint").alias("violations"))
 
     rows.append(orphans("product_id", wh.dim_product, "product_id", "fact_product"))
     rows.append(orphans("territory_id", wh.dim_territory, "territory_id", "fact_territory"))
