@@ -525,15 +525,27 @@ def top_products_per_category(wh: Warehouse, k: int = 5) -> DataFrame:
 # Approximate answers for very large inputs
 
 
+def distinct_estimate(column: str, lg_k: int = 14) -> Column:
+    """Estimated number of distinct values of ``column`` in a group.
+
+    Built on a HyperLogLog sketch (Apache DataSketches, via ``hll_sketch_agg``):
+    partial sketches are merged map-side and across the shuffle, so a group's
+    cost is bounded by the sketch size (at most ``2**lg_k`` registers) however
+    many rows it has.  Small groups stay in the sketch's exact list mode, and
+    ``lg_k=14`` keeps the relative standard error near 0.8 % for large ones.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k))
+
+
 def approx_distinct_customers(header: DataFrame, customer: DataFrame, territory: DataFrame,
-                              rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct ordering customers per customer territory and month (HyperLogLog++)."""
+                              lg_k: int = 14) -> DataFrame:
+    """Estimated distinct ordering customers per customer territory and month."""
     h = header.where(F.col("order_date").isNotNull()).select(
         "customer_id", F.year("order_date").alias("year"), F.month("order_date").alias("month"))
     rows = (h.join(customer.select("customer_id", "territory_id"), "customer_id")
             .join(territory.select("territory_id"), "territory_id"))
     return rows.groupBy("territory_id", "year", "month").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("customers"))
+        distinct_estimate("customer_id", lg_k).alias("customers"))
 
 
 def approx_order_value_quantiles(wh: Warehouse, accuracy: int = 10000) -> DataFrame:
@@ -550,30 +562,39 @@ def approx_order_value_quantiles(wh: Warehouse, accuracy: int = 10000) -> DataFr
 
 
 def approx_quarterly_distinct_orders(detail: DataFrame, header: DataFrame,
-                                     rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct orders per product and calendar quarter (HyperLogLog++)."""
+                                     lg_k: int = 14) -> DataFrame:
+    """Estimated distinct orders per product and calendar quarter."""
     lines = detail.where(F.col("product_id").isNotNull()).select("sales_order_id", "product_id")
     h = header.where(F.col("order_date").isNotNull()).select(
         "sales_order_id", F.year("order_date").alias("year"),
         F.quarter("order_date").alias("quarter")).dropDuplicates()
     rows = lines.join(h, "sales_order_id")
     return rows.groupBy("product_id", "year", "quarter").agg(
-        F.approx_count_distinct("sales_order_id", rsd).alias("distinct_orders"))
+        distinct_estimate("sales_order_id", lg_k).alias("distinct_orders"))
 
 
-def approx_top_products(detail: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` heaviest-selling products by positive units, in one aggregation pass.
+def approx_top_products(detail: DataFrame, k: int = 20, min_share: float = 0.005) -> DataFrame:
+    """The heaviest-selling products by positive units, in one aggregation pass.
 
-    Units are summed with a map-side-combined aggregation, so the estimate is
-    exact (never under, never over) and the hot product costs one partial row
-    per map task; the top ``k`` are then taken with a bounded sort.
+    Returns the ``k`` products with the most units and, beyond them, every
+    product whose units exceed ``min_share`` of all units, so no heavy hitter
+    is ever missing.  Units are summed with a map-side-combined aggregation,
+    so each estimate is exact (never under, never over) and a hot product costs
+    one partial row per map task; ranking runs on one row per product.
     """
     q = F.col("order_qty")
     per = detail.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
         F.coalesce(F.sum(F.when(q > 0, q)), F.lit(0)).cast("bigint").alias("estimated_units"))
-    top = per.orderBy(F.desc("estimated_units"), "product_id").limit(k)
-    return top.withColumn("rank", F.row_number().over(
-        Window.orderBy(F.desc("estimated_units"), "product_id")).cast("int"))
+    total = per.agg(F.sum("estimated_units")).scalar()
+    order = [F.desc("estimated_units"), F.col("product_id")]
+    # Both sets are prefixes of the global order, so their union is one too and
+    # ranks inside it are global ranks.  It holds at most k + 1 / min_share rows,
+    # which bounds the final single-partition ranking.
+    top = per.orderBy(*order).limit(k)
+    heavy = per.where(F.col("estimated_units") > F.lit(min_share) * total)
+    found = top.unionByName(heavy).distinct()
+    return found.select("product_id", "estimated_units",
+                        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"))
 
 
 # ---------------------------------------------------------------------------

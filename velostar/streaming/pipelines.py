@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from velostar.plans.product_updates import latest_changes, validate_updates
 from velostar.plans.reports import territory_category_sales
 from velostar.plans.warehouse import Warehouse, build_fact_sales
-from velostar.schemas import FACT_KEY, PRODUCT_UPDATES, SALES_ORDER_DETAIL
+from velostar.schemas import FACT_KEY, FACT_SALES, PRODUCT_UPDATES, SALES_ORDER_DETAIL
 from velostar.streaming.tables import AdditiveLog, VersionedTable
 
 
@@ -37,7 +37,7 @@ def stream_path(path: str) -> str:
 def read_stream(spark: SparkSession, path: str, schema: StructType,
                 max_files_per_trigger: int = 1) -> DataFrame:
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(stream_path(path)))
+            .option("recursiveFileLookup", "true").parquet(stream_path(path)))
 
 
 def _run(stream: DataFrame, each, checkpoint: str) -> None:
@@ -56,7 +56,8 @@ def stream_fact_sales(lines_path: str, header: DataFrame, customer: DataFrame, r
     """
     spark = header.sparkSession
     log = AdditiveLog(spark, root, FACT_KEY,
-                      {"total_order_quantity": "bigint", "total_sales": "decimal(19,4)"})
+                      {"total_order_quantity": "bigint", "total_sales": "decimal(19,4)"},
+                      FACT_SALES)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         log.append(build_fact_sales(batch, header, customer), batch_id)

@@ -22,6 +22,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _committed_ids(spark: SparkSession, root: str) -> list[int]:
@@ -41,9 +42,9 @@ class AdditiveLog:
     """A table of sums per key, appended to by micro-batches."""
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str],
-                 measures: dict[str, str]):
+                 measures: dict[str, str], schema: StructType):
         self.spark, self.root = spark, root.rstrip("/")
-        self.keys, self.measures = list(keys), dict(measures)
+        self.keys, self.measures, self.schema = list(keys), dict(measures), schema
 
     def _aggregate(self, df: DataFrame) -> DataFrame:
         return df.groupBy(*self.keys).agg(*[
@@ -59,10 +60,9 @@ class AdditiveLog:
         """Current totals: committed log entries summed per key."""
         ids = _committed_ids(self.spark, f"{self.root}/log")
         if not ids:
-            schema = ", ".join([f"{m} {t}" for m, t in self.measures.items()])
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], self.schema)
         log = self.spark.read.parquet(f"{self.root}/log").where(F.col("batch").isin(ids))
-        return self._aggregate(log.drop("batch"))
+        return self._aggregate(log.drop("batch")).select(*self.schema.fieldNames())
 
 
 class VersionedTable:
