@@ -51,24 +51,26 @@ def share_of_parent(df: DataFrame, parent: Sequence[str], measures: Sequence[str
 
 
 def trailing_period_totals(df: DataFrame, anchor: Column, keys: Sequence[str], date: str,
-                           value: Column, months: int = 12,
-                           current: str = "current_ttm", prior: str = "prior_ttm") -> DataFrame:
-    """Current and prior trailing-window sums of ``value`` per ``keys`` in one pass.
+                           values: dict[str, Column], months: int = 12,
+                           current: str = "current", prior: str = "prior") -> DataFrame:
+    """Current and prior trailing-window sums of several values per ``keys``, in one pass.
 
     The current window is ``(anchor - months, anchor]`` and the prior one
     ``(anchor - 2*months, anchor - months]``, shifting by calendar months with
-    the day clamped to the month end.  Rows outside both windows still form
-    their group, which then shows zeros.
+    the day clamped to the month end.  Output columns are ``{current}_{name}``
+    and ``{prior}_{name}`` for each entry of ``values``, 0 when no row falls in
+    the window; rows outside both windows still form their group.
     """
     d = F.col(date)
     lo1 = F.add_months(anchor, -months)
     lo2 = F.add_months(anchor, -2 * months)
     in_cur = (d > lo1) & (d <= anchor)
     in_pri = (d > lo2) & (d <= lo1)
-    return df.groupBy(*keys).agg(
-        F.coalesce(F.sum(F.when(in_cur, value)), F.lit(0)).alias(current),
-        F.coalesce(F.sum(F.when(in_pri, value)), F.lit(0)).alias(prior),
-    )
+    aggs = []
+    for name, value in values.items():
+        aggs.append(F.coalesce(F.sum(F.when(in_cur, value)), F.lit(0)).alias(f"{current}_{name}"))
+        aggs.append(F.coalesce(F.sum(F.when(in_pri, value)), F.lit(0)).alias(f"{prior}_{name}"))
+    return df.groupBy(*keys).agg(*aggs)
 
 
 def previous_period(df: DataFrame, keys: Sequence[str], period: str, measures: Sequence[str],

@@ -30,7 +30,9 @@ from velostar.functions.rules import (
     quadrant_label, quarter_label, recommendation, severity_rank, sign_against_mean,
     trend_label,
 )
-from velostar.operators.aggregates import category_pivot, column_name_for, share_of_parent
+from velostar.operators.aggregates import (
+    category_pivot, column_name_for, share_of_parent, trailing_period_totals,
+)
 from velostar.plans.warehouse import Warehouse
 
 #: Categories reported as columns by default, matched exactly as stored.
@@ -106,27 +108,21 @@ def _anchor(wh: Warehouse) -> Column:
 
 
 def _product_windows(wh: Warehouse, months: int = 12) -> DataFrame:
-    """Per product: revenue and units of rows with price and quantity, split into the
-    current and prior trailing windows around the latest sale date.
+    """Per product: revenue and units of rows with price and quantity, in the current
+    and prior trailing windows around the latest sale date.
 
     Margin is linear in the row, so ``sum((price - cost) * q)`` over a product's
     rows equals ``sum(price * q) - cost * sum(q)``: the fact is reduced to one row
     per product before the product's cost is known.
     """
-    a = _anchor(wh)
-    d = F.col("order_date")
-    lo1, lo2 = F.add_months(a, -months), F.add_months(a, -2 * months)
     usable = F.col("unit_price").isNotNull() & F.col("total_order_quantity").isNotNull()
-    amount = F.col("unit_price") * F.col("total_order_quantity")
-    cur, pri = usable & (d > lo1) & (d <= a), usable & (d > lo2) & (d <= lo1)
     dated = wh.fact_sales.join(
         wh.dim_date.select(F.col("date").alias("order_date")), "order_date", "left_semi")
-    return dated.groupBy("product_id").agg(
-        F.sum(F.when(cur, amount)).alias("cur_amount"),
-        F.sum(F.when(cur, F.col("total_order_quantity"))).alias("cur_units"),
-        F.sum(F.when(pri, amount)).alias("pri_amount"),
-        F.sum(F.when(pri, F.col("total_order_quantity"))).alias("pri_units"),
-    )
+    return trailing_period_totals(
+        dated, _anchor(wh), ["product_id"], "order_date",
+        {"amount": F.when(usable, F.col("unit_price") * F.col("total_order_quantity")),
+         "units": F.when(usable, F.col("total_order_quantity"))},
+        months, current="cur", prior="pri")
 
 
 def _window_margin(amount: str, units: str) -> Column:
