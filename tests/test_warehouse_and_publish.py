@@ -60,3 +60,16 @@ def test_publish_writes_parquet_and_csv_in_order(spark, data_dir, tmp_out):
         assert codes[i - 1] < codes[i] or (codes[i - 1] == codes[i] and totals[i - 1] >= totals[i])
     again = {r.report_name: r.row_count for r in publish_reports(wh, tmp_out + "/out").collect()}
     assert again == counts
+
+
+def test_csv_extract_round_trip_under_declared_schema(spark, data_dir, tmp_out):
+    from velostar.schemas import SALES_ORDER_HEADER
+    s = load_sources(spark, str(data_dir / "odd"))
+    micros = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    s.sales_order_header.write.option("header", "true").option(
+        "timestampNTZFormat", micros).csv(tmp_out + "/headers_csv")
+    back = read_any(spark, tmp_out + "/headers_csv", "csv", SALES_ORDER_HEADER,
+                    {"header": "true", "timestampNTZFormat": micros})
+    assert back.schema.simpleString() == SALES_ORDER_HEADER.simpleString()
+    assert back.exceptAll(s.sales_order_header).count() == 0
+    assert s.sales_order_header.exceptAll(back).count() == 0

@@ -428,14 +428,22 @@ def line_margin(wh: Warehouse) -> DataFrame:
 
 
 def below_cost_sales(wh: Warehouse) -> DataFrame:
-    """Per product: units, revenue and loss of sales priced below current standard cost."""
-    rows = wh.fact_sales.join(wh.dim_product.select(
+    """Per product: units, revenue and loss of sales priced below current standard cost.
+
+    Fact rows are first summed per product and unit price (the below-cost test
+    depends on nothing else), so the dimension join sees one row per distinct
+    price instead of one per line.
+    """
+    per_price = wh.fact_sales.where(F.col("unit_price").isNotNull()).groupBy(
+        "product_id", "unit_price").agg(F.sum("total_order_quantity").alias("q"),
+                                        F.sum("total_sales").alias("s"))
+    rows = per_price.join(wh.dim_product.select(
         "product_id", "product_subcategory_name", "standard_cost"), "product_id").where(
         F.col("unit_price") < F.col("standard_cost"))
     return rows.groupBy("product_id", "product_subcategory_name").agg(
-        F.sum("total_order_quantity").cast("bigint").alias("units"),
-        F.sum("total_sales").cast("decimal(38,4)").alias("revenue"),
-        F.sum((F.col("standard_cost") - F.col("unit_price")) * F.col("total_order_quantity"))
+        F.sum("q").cast("bigint").alias("units"),
+        F.sum("s").cast("decimal(38,4)").alias("revenue"),
+        F.sum((F.col("standard_cost") - F.col("unit_price")) * F.col("q"))
         .cast("decimal(38,4)").alias("loss"))
 
 
