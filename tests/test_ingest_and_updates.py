@@ -175,3 +175,20 @@ def test_cost_as_of_matches_brute_force(spark, bucket_seconds):
             return best[2].quantize(Decimal("0.0001"))
         return master.get(pid)
     assert got == {lid: expected(pid, when) for lid, pid, when, _ in lines}
+
+
+def test_conform_renames_casts_and_nulls_bad_values(spark):
+    from velostar.schemas import SALES_CUSTOMER
+    from velostar.sources.conform import conform
+    raw = spark.createDataFrame(
+        [("7", "12", "3", " ac7 ", "2024-01-01 10:00:00"), ("x", None, "99", "AC8", "bad")],
+        "CustomerID string, StoreID string, TerritoryID string, AccountNumber string, "
+        "ModifiedDate string")
+    out = conform(raw, {"customer_id": "CustomerID", "store_id": "StoreID",
+                        "territory_id": "TerritoryID", "account_number": "AccountNumber",
+                        "modified_date": "ModifiedDate"}, SALES_CUSTOMER)
+    assert out.schema.simpleString() == SALES_CUSTOMER.simpleString()
+    rows = out.collect()
+    assert (rows[0].customer_id, rows[0].store_id, rows[0].territory_id) == (7, 12, 3)
+    assert rows[0].modified_date == ts("2024-01-01 10:00:00")
+    assert (rows[1].customer_id, rows[1].modified_date) == (None, None)

@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from velostar.functions.rules import margin_growth_rate
+from velostar.functions.rules import line_margin as margin_of, margin_growth_rate
 from velostar.operators.aggregates import previous_period
 from velostar.operators.joins import join_null_safe
 from velostar.operators.ordering import cumulative_share, top_k_per_group
@@ -422,9 +422,8 @@ def line_margin(wh: Warehouse) -> DataFrame:
                               "product_id")
     return rows.select("sales_order_detail_id", "sales_order_id", "product_id", "territory_id",
                        "order_date", "unit_price", "standard_cost",
-                       ((F.col("unit_price") - F.col("standard_cost"))
-                        * F.col("total_order_quantity")).cast("decimal(38,4)").alias(
-                           "line_margin"))
+                       margin_of("unit_price", "standard_cost", "total_order_quantity").cast(
+                           "decimal(38,4)").alias("line_margin"))
 
 
 def below_cost_sales(wh: Warehouse) -> DataFrame:
@@ -688,5 +687,5 @@ def line_margin_asof_cost(detail: DataFrame, header: DataFrame, updates: DataFra
     return costed.select(
         "sales_order_detail_id", "sales_order_id", "product_id", "order_date", "order_qty",
         "unit_price", "cost_at_order",
-        ((F.col("unit_price") - F.col("cost_at_order")) * F.col("order_qty")).cast(
-            "decimal(38,4)").alias("margin"))
+        margin_of("unit_price", "cost_at_order", "order_qty").cast("decimal(38,4)").alias(
+            "margin"))

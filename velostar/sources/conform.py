@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from velostar.functions.text import canonical_account, canonical_category, trim_ws
 
@@ -38,3 +39,21 @@ def conform_products(products: DataFrame) -> DataFrame:
             "product_category_name"),
         trim_ws("product_subcategory_name").alias("product_subcategory_name"),
         "standard_cost", "inventory_quantity")
+
+
+def conform(df: DataFrame, mapping: dict[str, str | Column], schema: StructType) -> DataFrame:
+    """Rename and cast an extracted table onto a declared schema.
+
+    ``mapping`` gives, for each target column, the source column name or an
+    expression; target columns missing from ``mapping`` are taken from the
+    source column of the same name.  The result has exactly the declared
+    names, order and types; a value that does not fit its type becomes null
+    (Spark's ``try_cast``), so dirty extracts reach the quarantine instead of
+    failing the load.
+    """
+    cols = []
+    for field in schema.fields:
+        src = mapping.get(field.name, field.name)
+        expr = F.col(src) if isinstance(src, str) else src
+        cols.append(expr.try_cast(field.dataType).alias(field.name))
+    return df.select(*cols)
