@@ -51,9 +51,9 @@ def cumulative_share(df: DataFrame, value: str, order_cols: Sequence[Column],
         F.coalesce(F.sum("_part_total").over(
             Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0)).alias("_offset"))
-    grand = df.agg(F.sum(value)).scalar()
     out = local.join(F.broadcast(offsets), "_part").withColumn(
-        running, F.col("_offset") + F.col("_local"))
-    out = out.withColumn(
-        share, F.when(grand > 0, F.col(running).cast("double") / grand.cast("double")))
-    return out.drop("_part", "_local", "_offset")
+        running, F.col("_offset") + F.col("_local")).withColumn(
+        "_grand", df.agg(F.sum(value)).scalar())
+    out = out.withColumn(share, F.when(F.col("_grand") > 0, F.col(running).cast("double")
+                                       / F.col("_grand").cast("double")))
+    return out.drop("_part", "_local", "_offset", "_grand")

@@ -228,11 +228,12 @@ def repeat_purchase_rate(header: DataFrame, customer: DataFrame,
 
 def lapsed_customers(wh: Warehouse, header: DataFrame, months: int = 12) -> DataFrame:
     """Customers who bought in the prior twelve months but not in the latest twelve."""
-    a = latest_sales_date(wh).scalar()
+    a = F.col("_anchor")
     lo1, lo2 = F.add_months(a, -months), F.add_months(a, -2 * months)
     d = F.col("order_date")
-    per_order = wh.fact_sales.where((d > lo2) & (d <= a)).groupBy(
-        "sales_order_id", "order_date").agg(F.sum("total_sales").alias("rev"))
+    fact = wh.fact_sales.withColumn("_anchor", latest_sales_date(wh).scalar())
+    per_order = fact.where((d > lo2) & (d <= a)).groupBy(
+        "sales_order_id", "order_date", "_anchor").agg(F.sum("total_sales").alias("rev"))
     owners = header.select("sales_order_id", "customer_id").dropDuplicates()
     rows = per_order.join(owners, "sales_order_id")
     cur, pri = (d > lo1) & (d <= a), (d > lo2) & (d <= lo1)
@@ -461,9 +462,10 @@ def average_selling_price_by_quarter(wh: Warehouse) -> DataFrame:
 
 def inventory_cover_days(wh: Warehouse, days: int = 90) -> DataFrame:
     """Days of stock cover per product at its selling rate over the last ``days`` days."""
-    a = latest_sales_date(wh).scalar()
+    a = F.col("_anchor")
     d = F.col("order_date")
-    recent = wh.fact_sales.where((d > F.date_sub(a, days)) & (d <= a)).join(
+    fact = wh.fact_sales.withColumn("_anchor", latest_sales_date(wh).scalar())
+    recent = fact.where((d > F.date_sub(a, days)) & (d <= a)).join(
         wh.dim_date.select(F.col("date").alias("order_date")), "order_date", "left_semi")
     per = recent.groupBy("product_id").agg(F.sum("total_order_quantity").alias("u"))
     out = wh.dim_product.select("product_id", "inventory_quantity").join(per, "product_id",

@@ -118,8 +118,9 @@ def _product_windows(wh: Warehouse, months: int = 12) -> DataFrame:
     usable = F.col("unit_price").isNotNull() & F.col("total_order_quantity").isNotNull()
     dated = wh.fact_sales.join(
         wh.dim_date.select(F.col("date").alias("order_date")), "order_date", "left_semi")
+    dated = dated.withColumn("_anchor", _anchor(wh))
     return trailing_period_totals(
-        dated, _anchor(wh), ["product_id"], "order_date",
+        dated, F.col("_anchor"), ["product_id"], "order_date",
         {"amount": F.when(usable, F.col("unit_price") * F.col("total_order_quantity")),
          "units": F.when(usable, F.col("total_order_quantity"))},
         months, current="cur", prior="pri")
@@ -206,9 +207,10 @@ def inventory_efficiency(wh: Warehouse) -> DataFrame:
     descending, then product id.
     """
     volume = product_volume(wh)
-    t = _volume_totals(volume)
-    vt, vc, it, ic = (t.getField("vol_total"), t.getField("vol_count"),
-                      t.getField("inv_total"), t.getField("inv_count"))
+    # The catalogue totals are one scalar subquery, projected once.
+    volume = volume.withColumn("_t", _volume_totals(volume))
+    vt, vc, it, ic = (F.col("_t.vol_total"), F.col("_t.vol_count"),
+                      F.col("_t.inv_total"), F.col("_t.inv_count"))
     label = quadrant_label(sign_against_mean("total_volume_sold", vt, vc),
                            sign_against_mean("inventory_quantity", it, ic))
     out = volume.where(F.col("inventory_quantity").isNotNull()).select(
@@ -251,11 +253,11 @@ def high_cost_low_sales(revenue: DataFrame) -> DataFrame:
         F.sum("standard_cost").alias("cost_total"), F.count("standard_cost").alias("cost_count"),
         F.sum("total_revenue").alias("rev_total"), F.count("total_revenue").alias("rev_count"),
     )).scalar()
-    return revenue.where(
-        (sign_against_mean("standard_cost", t.getField("cost_total"),
-                           t.getField("cost_count")) > 0)
-        & (sign_against_mean("total_revenue", t.getField("rev_total"),
-                             t.getField("rev_count")) < 0))
+    tagged = revenue.withColumn("_t", t)
+    return tagged.where(
+        (sign_against_mean("standard_cost", F.col("_t.cost_total"), F.col("_t.cost_count")) > 0)
+        & (sign_against_mean("total_revenue", F.col("_t.rev_total"), F.col("_t.rev_count")) < 0)
+    ).drop("_t")
 
 
 def product_quarterly_sales(wh: Warehouse) -> DataFrame:
@@ -343,7 +345,8 @@ def quarterly_revenue_benchmark(quarterly: DataFrame) -> DataFrame:
 
 def _with_rules(summary: DataFrame, bench: Column, t: Thresholds) -> DataFrame:
     g, lat = F.col("_growth_avg"), F.col("latest_quarter_revenue")
-    bt, bc = bench.getField("total"), bench.getField("count")
+    summary = summary.withColumn("_bench", bench)
+    bt, bc = F.col("_bench.total"), F.col("_bench.count")
     return summary.select(
         "*",
         trend_label(g, "_has_recent", t).alias("recent_trend"),
