@@ -270,6 +270,10 @@ def product_price_dispersion(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.product_price_dispersion(s.sales_order_detail, s.dim_product)
 
 
+def frequently_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.frequently_bought_together(_src(spark, source_dir).sales_order_detail)
+
+
 def product_return_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.product_return_rate(_src(spark, source_dir).sales_order_detail)
 
@@ -292,6 +296,10 @@ def average_selling_price_by_quarter(spark: SparkSession, source_dir: str) -> Da
     return analytics.average_selling_price_by_quarter(_wh(spark, source_dir))
 
 
+def category_quarterly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.category_quarterly_revenue(_wh(spark, source_dir))
+
+
 def inventory_cover_days(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.inventory_cover_days(_wh(spark, source_dir))
 

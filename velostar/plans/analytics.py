@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from velostar.functions.rules import line_margin as margin_of, margin_growth_rate
 from velostar.operators.aggregates import previous_period
 from velostar.operators.joins import join_null_safe
-from velostar.operators.ordering import cumulative_share, top_k_per_group
+from velostar.operators.cooccurrence import cooccurrence_counts
+from velostar.operators.ordering import cumulative_share, dense_index, top_k_per_group
 from velostar.operators.series import daily_series_with_trailing_sum
 from velostar.plans.reports import (
     _dated, latest_sales_date, product_quarterly_sales, product_revenue,
@@ -460,6 +461,25 @@ def average_selling_price_by_quarter(wh: Warehouse) -> DataFrame:
                       (asp / F.col("list_price").cast("double")).alias("price_realisation"))
 
 
+def category_quarterly_revenue(wh: Warehouse) -> DataFrame:
+    """Revenue, units and distinct orders per product category (as stored) and quarter.
+
+    The distinct count is two ordinary aggregations: first one row per
+    (category, quarter, order), then a count of those rows.  Both combine
+    map-side, so a category that holds most of the lines still shuffles one
+    partial row per order and map task, never its raw lines.
+    """
+    rows = _dated(wh).join(wh.dim_product.select("product_id", "product_category_name"),
+                           "product_id")
+    keys = ["product_category_name", "year", "quarter"]
+    per_order = rows.groupBy(*keys, "sales_order_id").agg(
+        F.sum("total_sales").alias("revenue"), F.sum("total_order_quantity").alias("units"))
+    return per_order.groupBy(*keys).agg(
+        F.sum("revenue").cast("decimal(38,4)").alias("revenue"),
+        F.sum("units").cast("bigint").alias("units"),
+        F.count("sales_order_id").cast("bigint").alias("orders"))
+
+
 def inventory_cover_days(wh: Warehouse, days: int = 90) -> DataFrame:
     """Days of stock cover per product at its selling rate over the last ``days`` days."""
     a = F.col("_anchor")
@@ -530,6 +550,46 @@ def top_products_per_category(wh: Warehouse, k: int = 5) -> DataFrame:
                       "product_id", "product_name", "total_revenue")
 
 
+# ---------------------------------------------------------------------------
+# Baskets
+
+
+def frequently_bought_together(detail: DataFrame, min_orders: int = 20,
+                               block_size: int = 1024) -> DataFrame:
+    """Product pairs bought together in at least ``min_orders`` distinct orders.
+
+    Each order is the set of its distinct non-null products.  ``support`` is the
+    pair's order count over all distinct orders of ``detail``;
+    ``confidence_a_to_b`` is that count over the orders holding ``product_a``.
+
+    A pair cannot reach ``min_orders`` unless both of its products do, so only
+    those products take part.  They are numbered densely in product order and
+    the pair counts come from ``cooccurrence_counts``, a distributed product
+    of the order-by-product incidence matrix with itself: exact, with no row
+    per pair within an order and no order held whole by one task.
+    """
+    if min_orders < 1:
+        raise ValueError("min_orders must be at least 1")
+    baskets = detail.where(F.col("sales_order_id").isNotNull()
+                           & F.col("product_id").isNotNull()).select(
+        "sales_order_id", "product_id").distinct()
+    per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("product_orders"))
+    frequent = dense_index(per_product.where(F.col("product_orders") >= min_orders),
+                           [F.col("product_id")], "item")
+    items = baskets.join(frequent.select("product_id", "item"), "product_id")
+    pairs = cooccurrence_counts(items, "sales_order_id", "item", block_size).where(
+        F.col("baskets") >= min_orders)
+    a = frequent.select(F.col("item").alias("item_a"), F.col("product_id").alias("product_a"),
+                        "product_orders")
+    b = frequent.select(F.col("item").alias("item_b"), F.col("product_id").alias("product_b"))
+    orders = detail.agg(F.count_distinct("sales_order_id")).scalar()
+    out = pairs.join(a, "item_a").join(b, "item_b").withColumn("_orders", orders)
+    return out.select(
+        "product_a", "product_b", F.col("baskets").cast("bigint").alias("orders"),
+        (F.col("baskets") / F.col("_orders").cast("double")).alias("support"),
+        (F.col("baskets") / F.col("product_orders").cast("double")).alias("confidence_a_to_b"))
+
+
 # ---------------------------------------------------------------------------
 # Approximate answers for very large inputs
 
