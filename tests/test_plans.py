@@ -47,3 +47,31 @@ def test_shares_add_up_per_country(spark, data_dir):
     df = jobs.category_share_by_country(spark, str(data_dir / "sf0.01"))
     sums = df.groupBy("country_region_code").agg(F.sum("unit_share").alias("s")).collect()
     assert all(abs(r.s - 1.0) < 1e-9 for r in sums)
+
+
+def test_broadcast_only_below_the_threshold(spark):
+    from velostar.operators.joins import _threshold_bytes, broadcast_if_small
+
+    assert _threshold_bytes("10485760b") == 10 << 20
+    assert _threshold_bytes("10MB") == 10 << 20
+    assert _threshold_bytes("-1") == -1
+    small = spark.range(50).withColumnRenamed("id", "k").checkpoint(eager=True)
+    big = spark.range(5000).withColumnRenamed("id", "k")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10MB")
+        assert "BroadcastHashJoin" in _plan(big.join(broadcast_if_small(small), "k"))
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100b")
+        assert broadcast_if_small(small) is small
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        assert broadcast_if_small(small) is small
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_basket_pairs_read_the_lines_once(spark, data_dir):
+    plan = _plan(jobs.frequently_bought_together(spark, str(data_dir / "sf0.001")))
+    lines = [line for line in plan.splitlines() if "sales_order_detail" in line]
+    # The incidence scan and the distinct-order count; the product index is stored.
+    assert len(lines) <= 2, plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan

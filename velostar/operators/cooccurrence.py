@@ -26,7 +26,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _OUTPUT = "item_a bigint, item_b bigint, baskets bigint"
@@ -36,12 +36,14 @@ _CHUNK_PAIRS = 4_000_000
 
 
 def cooccurrence_counts(incidence: DataFrame, basket: str, item: str, block_size: int = 1024,
-                        num_partitions: int | None = None) -> DataFrame:
+                        num_partitions: int | None = None,
+                        num_items: int | Column | None = None) -> DataFrame:
     """For each unordered pair of items ``item_a < item_b``, the number of baskets holding both.
 
     ``incidence`` holds distinct, non-null (basket, item) rows, with ``item`` a
-    dense index 0..n-1.  Pairs that share no basket have no row.
-    Columns: item_a, item_b, baskets (all bigint).
+    dense index 0..n-1.  Pairs that share no basket have no row.  ``num_items``
+    (n, or any bound above the largest index) saves a pass over ``incidence``
+    to find it.  Columns: item_a, item_b, baskets (all bigint).
     """
     if block_size < 1:
         raise ValueError("block_size must be positive")
@@ -50,7 +52,11 @@ def cooccurrence_counts(incidence: DataFrame, basket: str, item: str, block_size
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = incidence.select(F.col(basket).alias("_basket"),
                             F.col(item).cast("bigint").alias("_item"))
-    blocks = rows.agg(F.floor(F.max("_item") / k) + 1).scalar()
+    if num_items is None:
+        blocks = rows.agg(F.floor(F.max("_item") / k) + 1).scalar()
+    else:
+        n_items = num_items if isinstance(num_items, Column) else F.lit(num_items)
+        blocks = F.greatest(F.floor((n_items - 1) / k) + 1, F.lit(1))
     own = F.floor(F.col("_item") / k)
     rows = rows.withColumn("_blocks", blocks).select(
         "_basket", "_item", own.alias("_own"),

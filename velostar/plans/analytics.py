@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from velostar.functions.rules import line_margin as margin_of, margin_growth_rate
 from velostar.operators.aggregates import previous_period
-from velostar.operators.joins import join_null_safe
+from velostar.operators.joins import broadcast_if_small, join_null_safe
 from velostar.operators.cooccurrence import cooccurrence_counts
 from velostar.operators.ordering import cumulative_share, dense_index, top_k_per_group
 from velostar.operators.series import daily_series_with_trailing_sum
@@ -33,6 +33,7 @@ from velostar.plans.reports import (
     territory_category_sales,
 )
 from velostar.plans.warehouse import Warehouse
+from velostar.session import shared_dir
 
 
 def _amount() -> Column:
@@ -566,7 +567,8 @@ def frequently_bought_together(detail: DataFrame, min_orders: int = 20,
     those products take part.  They are numbered densely in product order and
     the pair counts come from ``cooccurrence_counts``, a distributed product
     of the order-by-product incidence matrix with itself: exact, with no row
-    per pair within an order and no order held whole by one task.
+    per pair within an order and no order held whole by one task.  The frequent
+    products are checkpointed (one eager job) because three joins use them.
     """
     if min_orders < 1:
         raise ValueError("min_orders must be at least 1")
@@ -574,10 +576,16 @@ def frequently_bought_together(detail: DataFrame, min_orders: int = 20,
                            & F.col("product_id").isNotNull()).select(
         "sales_order_id", "product_id").distinct()
     per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("product_orders"))
+    # One row per frequent product, used three times below: stored once in the
+    # shared checkpoint folder so the order lines are not rescanned for it.
+    shared_dir(detail.sparkSession)
     frequent = dense_index(per_product.where(F.col("product_orders") >= min_orders),
-                           [F.col("product_id")], "item")
+                           [F.col("product_id")], "item").checkpoint(eager=True)
+    frequent = broadcast_if_small(frequent)
     items = baskets.join(frequent.select("product_id", "item"), "product_id")
-    pairs = cooccurrence_counts(items, "sales_order_id", "item", block_size).where(
+    n_items = frequent.agg(F.count(F.lit(1))).scalar()
+    pairs = cooccurrence_counts(items, "sales_order_id", "item", block_size,
+                                num_items=n_items).where(
         F.col("baskets") >= min_orders)
     a = frequent.select(F.col("item").alias("item_a"), F.col("product_id").alias("product_a"),
                         "product_orders")
