@@ -195,3 +195,35 @@ def test_empty_fact_gives_empty_reports_with_schemas(spark):
                   reports.inventory_efficiency, reports.portfolio_rationalization):
         df = build(wh)
         assert df.count() == 0 and len(df.columns) >= 4
+
+
+def test_margin_bridge_splits_volume_and_rate(spark):
+    from velostar.plans.analytics import subcategory_margin_bridge
+
+    products = [{"product_id": 1, "product_subcategory_name": "Road", "standard_cost": 6},
+                {"product_id": 2, "product_subcategory_name": "New", "standard_cost": 1},
+                {"product_id": 3, "product_subcategory_name": None, "standard_cost": 2}]
+    f = [
+        # Road: prior 10 units at margin 4 (40); current 15 units at margin 2 (30).
+        {"product_id": 1, "order_date": day("2023-01-10"), "unit_price": 10,
+         "total_order_quantity": 10},
+        {"product_id": 1, "order_date": day("2024-01-10"), "unit_price": 8,
+         "total_order_quantity": 15},
+        # A line without price counts neither margin nor units.
+        {"product_id": 1, "order_date": day("2024-01-11"), "total_order_quantity": 50},
+        # New: no prior units, so the whole change is volume.
+        {"product_id": 2, "order_date": day("2024-02-01"), "unit_price": 3,
+         "total_order_quantity": 4},
+        # A null subcategory is a group of its own; its sale predates both windows.
+        {"product_id": 3, "order_date": day("2020-06-01"), "unit_price": 5,
+         "total_order_quantity": 1},
+    ]
+    rows = {r.product_subcategory_name: r
+            for r in subcategory_margin_bridge(_wh(spark, f, products)).collect()}
+    road = rows["Road"]
+    assert (road.current_ttm_margin, road.prior_ttm_margin) == (Decimal("30"), Decimal("40"))
+    assert (road.current_units, road.prior_units, road.margin_change) == (15, 10, Decimal("-10"))
+    assert road.volume_effect == 20.0 and road.rate_effect == -30.0
+    new = rows["New"]
+    assert (new.prior_units, new.volume_effect, new.rate_effect) == (0, 8.0, 0.0)
+    assert (rows[None].margin_change, rows[None].volume_effect) == (Decimal("0"), 0.0)

@@ -300,6 +300,10 @@ def category_quarterly_revenue(spark: SparkSession, source_dir: str) -> DataFram
     return analytics.category_quarterly_revenue(_wh(spark, source_dir))
 
 
+def subcategory_margin_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.subcategory_margin_bridge(_wh(spark, source_dir))
+
+
 def inventory_cover_days(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.inventory_cover_days(_wh(spark, source_dir))
 

@@ -29,8 +29,8 @@ from velostar.operators.cooccurrence import cooccurrence_counts
 from velostar.operators.ordering import cumulative_share, dense_index, top_k_per_group
 from velostar.operators.series import daily_series_with_trailing_sum
 from velostar.plans.reports import (
-    _dated, latest_sales_date, product_quarterly_sales, product_revenue,
-    territory_category_sales,
+    _dated, _product_windows, _window_margin, latest_sales_date, product_quarterly_sales,
+    product_revenue, territory_category_sales,
 )
 from velostar.plans.warehouse import Warehouse
 from velostar.session import shared_dir
@@ -481,6 +481,44 @@ def category_quarterly_revenue(wh: Warehouse) -> DataFrame:
         F.count("sales_order_id").cast("bigint").alias("orders"))
 
 
+def subcategory_margin_bridge(wh: Warehouse, months: int = 12) -> DataFrame:
+    """Why each subcategory's trailing margin moved: a volume effect and a rate effect.
+
+    Windows and margins are those of ``subcategory_ttm_margin`` (the current
+    standard cost, the latest sale date as anchor, rows with price and
+    quantity).  ``volume_effect`` is the change in units priced at the prior
+    window's margin per unit; ``rate_effect`` is the rest of the change, i.e.
+    the current units times the change in margin per unit (price and product
+    mix).  The two add up to ``margin_change``.  Without prior units the whole
+    change is volume.
+
+    Products are reduced to one row per window before the subcategory sums,
+    so the fact is read once and aggregated map-side.
+    """
+    per_product = _product_windows(wh, months).join(
+        wh.dim_product.select("product_id", "product_subcategory_name", "standard_cost"),
+        "product_id")
+    per_product = per_product.select(
+        "product_subcategory_name",
+        _window_margin("cur_amount", "cur_units").alias("cur"),
+        _window_margin("pri_amount", "pri_units").alias("pri"),
+        F.coalesce("cur_units", F.lit(0)).alias("cur_units"),
+        F.coalesce("pri_units", F.lit(0)).alias("pri_units"))
+    out = per_product.groupBy("product_subcategory_name").agg(
+        F.sum("cur").cast("decimal(38,4)").alias("current_ttm_margin"),
+        F.sum("pri").cast("decimal(38,4)").alias("prior_ttm_margin"),
+        F.sum("cur_units").cast("bigint").alias("current_units"),
+        F.sum("pri_units").cast("bigint").alias("prior_units"))
+    change = (F.col("current_ttm_margin") - F.col("prior_ttm_margin")).cast("decimal(38,4)")
+    out = out.withColumn("margin_change", change)
+    cur_u, pri_u = F.col("current_units").cast("double"), F.col("prior_units").cast("double")
+    volume = F.when(F.col("prior_units") == 0, F.col("margin_change").cast("double")).otherwise(
+        (cur_u - pri_u) * F.col("prior_ttm_margin").cast("double") / pri_u)
+    out = out.withColumn("volume_effect", volume)
+    return out.withColumn("rate_effect",
+                          F.col("margin_change").cast("double") - F.col("volume_effect"))
+
+
 def inventory_cover_days(wh: Warehouse, days: int = 90) -> DataFrame:
     """Days of stock cover per product at its selling rate over the last ``days`` days."""
     a = F.col("_anchor")
