@@ -77,38 +77,40 @@ def cost_as_of(lines: DataFrame, updates: DataFrame, products: DataFrame, time_c
     cost changed at or before the time (greatest ``changed_at``, then
     ``update_id``), else the product master's cost, else null.
 
-    An as-of join without a hot spot: time is cut into buckets of
-    ``bucket_seconds``.  Lines and updates of one product and bucket meet in a
-    window ordered by time (updates first on ties), which resolves every line
-    with an earlier update in its own bucket.  The remaining lines take the
-    latest update of an earlier bucket, found by a second window over one row
-    per product and bucket, whose size is bounded by the calendar, not by the
-    number of lines.  The product master's cost enters that second window as
-    the product's earliest change.  A hot product is thus spread over as many
-    tasks as it has buckets.
+    An as-of join without a hot spot.  Every line of one product and time has
+    the same cost, so the cost is resolved once per distinct (product, time)
+    key, a map-side-combined aggregation in which a hot product costs one
+    partial row per map task, and the lines are attached by an equi-join on
+    that key, which adaptive execution can split when one key is skewed.
+
+    Keys are resolved in time buckets of ``bucket_seconds``.  Keys and updates
+    of one product and bucket meet in a window ordered by time (updates first
+    on ties), which resolves every key with an earlier update in its own
+    bucket.  The remaining keys take the latest update of an earlier bucket,
+    found by a second window over one row per product and bucket, whose size
+    is bounded by the calendar, not by the number of lines.  The product
+    master's cost enters that second window as the product's earliest change.
     """
     secs = F.unix_timestamp(F.col("_ts").cast("timestamp"))
     bucket = F.floor(secs / bucket_seconds)
     ups = updates.where(F.col("standard_cost").isNotNull()).select(
         "product_id", "changed_at", "update_id", "standard_cost").dropDuplicates()
-    columns = lines.columns
-
-    # Step 1: within each (product, bucket), the last update at or before the line.
-    # Lines travel whole (as a struct) so nothing has to be joined back by row id.
-    events = (lines.select(F.struct(*columns).alias("_row"), "product_id",
-                           F.col(time_col).alias("_ts"), F.lit(1).alias("_kind"),
-                           F.lit(None).cast("bigint").alias("_uid"),
-                           F.lit(None).cast("decimal(19,4)").alias("_cost"))
-              .unionByName(ups.select(F.lit(None).cast(lines.select(F.struct(*columns))
-                                                       .schema[0].dataType).alias("_row"),
-                                      "product_id", F.col("changed_at").alias("_ts"),
-                                      F.lit(0).alias("_kind"), F.col("update_id").alias("_uid"),
-                                      F.col("standard_cost").alias("_cost")))
-              .withColumn("_b", bucket))
+    keys = lines.select("product_id", F.col(time_col).alias("_ts")).distinct().withColumn(
+        "_b", bucket)
+
+    # Step 1: within each (product, bucket), the last update at or before the key.
+    events = (keys.select("product_id", "_ts", "_b", F.lit(1).alias("_kind"),
+                          F.lit(None).cast("bigint").alias("_uid"),
+                          F.lit(None).cast("decimal(19,4)").alias("_cost"))
+              .unionByName(ups.withColumn("_ts", F.col("changed_at"))
+                           .withColumn("_b", bucket).select(
+                               "product_id", "_ts", "_b", F.lit(0).alias("_kind"),
+                               F.col("update_id").alias("_uid"),
+                               F.col("standard_cost").cast("decimal(19,4)").alias("_cost"))))
     w = (Window.partitionBy("product_id", "_b").orderBy("_ts", "_kind", "_uid")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     within = events.withColumn("_in", F.last("_cost", ignorenulls=True).over(w)).where(
-        F.col("_kind") == 1).select("_row", "product_id", "_b", "_in")
+        F.col("_kind") == 1).select("product_id", "_ts", "_b", "_in")
 
     # Step 2: per (product, bucket), the latest change of any earlier bucket; the
     # product master's cost is the earliest change of all (null bucket sorts first).
@@ -119,16 +121,19 @@ def cost_as_of(lines: DataFrame, updates: DataFrame, products: DataFrame, time_c
     master = products.where(F.col("standard_cost").isNotNull()).select(
         "product_id", F.lit(None).cast("bigint").alias("_b"),
         F.col("standard_cost").cast("decimal(19,4)").alias("_cost"), F.lit(1).alias("_kind"))
-    line_buckets = lines.select("product_id", F.col(time_col).alias("_ts")).select(
-        "product_id", bucket.alias("_b")).distinct().select(
+    key_buckets = keys.select("product_id", "_b").distinct().select(
         "product_id", "_b", F.lit(None).cast("decimal(19,4)").alias("_cost"),
         F.lit(0).alias("_kind"))
     w2 = (Window.partitionBy("product_id").orderBy(F.col("_b").asc_nulls_first(), "_kind")
           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    carried = (line_buckets.unionByName(last_in_bucket).unionByName(master)
+    carried = (key_buckets.unionByName(last_in_bucket).unionByName(master)
                .withColumn("_carry", F.last("_cost", ignorenulls=True).over(w2))
                .where(F.col("_kind") == 0).select("product_id", "_b", "_carry"))
 
-    resolved = within.join(carried, ["product_id", "_b"], "left")
-    return resolved.select("_row.*", F.coalesce("_in", "_carry").cast("decimal(19,4)").alias(
-        "cost_at_order"))
+    resolved = within.join(carried, ["product_id", "_b"], "left").select(
+        F.col("product_id").alias("_key_product"), F.col("_ts").alias("_key_ts"),
+        F.coalesce("_in", "_carry").cast("decimal(19,4)").alias("cost_at_order"))
+    # Null keys are keys too: a line with a null time still takes its key's cost.
+    out = lines.join(resolved, lines["product_id"].eqNullSafe(resolved["_key_product"])
+                     & lines[time_col].eqNullSafe(resolved["_key_ts"]), "left")
+    return out.select(*[lines[c] for c in lines.columns], "cost_at_order")
