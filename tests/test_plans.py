@@ -75,3 +75,21 @@ def test_basket_pairs_read_the_lines_once(spark, data_dir):
     # The incidence scan and the distinct-order count; the product index is stored.
     assert len(lines) <= 2, plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_asof_cost_windows_see_keys_not_lines(spark, data_dir):
+    import contextlib
+    import io
+    import re
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        jobs.line_margin_asof_cost(spark, str(data_dir / "sf0.001")).explain("formatted")
+    inputs = re.findall(r"\(\d+\) Window\s*\nInput \[\d+\]: \[([^\]]*)\]", out.getvalue())
+    assert inputs, out.getvalue()
+    # Only product, time, bucket and change-feed values pass through the windows;
+    # lines reach the output through the key join.
+    allowed = {"product_id", "_ts", "_b", "_kind", "_uid", "_cost"}
+    for columns in inputs:
+        names = {c.strip().split("#")[0] for c in columns.split(",")}
+        assert names <= allowed, columns
