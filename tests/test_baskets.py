@@ -85,3 +85,14 @@ def test_frequently_bought_together_on_built_lines(spark):
         assert actual[key] == (n, pytest.approx(support), pytest.approx(confidence))
     assert [f.dataType.simpleString() for f in frequently_bought_together(detail).schema] == [
         "bigint", "bigint", "bigint", "double", "double"]
+
+
+def test_cooccurrence_with_a_given_item_bound(spark):
+    rows = _rows(11, 20)
+    df = spark.createDataFrame(sorted(set(rows)), "basket bigint, item bigint")
+    expected, _ = _brute_pairs(rows)
+    # Any bound at or above the number of items gives the same counts.
+    for bound in (20, 100):
+        got = {(r.item_a, r.item_b): r.baskets
+               for r in cooccurrence_counts(df, "basket", "item", 7, num_items=bound).collect()}
+        assert got == dict(expected)
