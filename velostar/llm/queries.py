@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velostar.llm import decontaminate, html_text, licenses, line_dedup, pieces, quality, top_k
+from velostar.llm import decontaminate, html_text, licenses, line_dedup, near_duplicates, pieces, quality, top_k
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -77,3 +77,8 @@ def line_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents that hold benchmark passages, one row for each item found."""
     return decontaminate.find(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
+
+
+def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with its group of near duplicates: Jaccard 0.75 over five-word shingles."""
+    return near_duplicates.group(table(spark, source_dir, "documents"))
