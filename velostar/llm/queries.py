@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velostar.llm import decontaminate, html_text, licenses, line_dedup, near_duplicates, pieces, quality, top_k
+from velostar.llm import (
+    compression_lm, decontaminate, html_text, licenses, line_dedup, near_duplicates, pieces, quality,
+    substring_dedup, top_k)
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -82,3 +84,19 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with its group of near duplicates: Jaccard 0.75 over five-word shingles."""
     return near_duplicates.group(table(spark, source_dir, "documents"))
+
+
+def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's probability under models learned from six sevenths of them."""
+    scored = compression_lm.score(table(spark, source_dir, "documents"), remainder("doc_id", 7) != 2)
+    return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def substring_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document after deleting the 100-byte strings that occurred earlier."""
+    cut = substring_dedup.delete_repeats(table(spark, source_dir, "documents"), length=100)
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select("doc_id", (F.octet_length("kept") + removed).cast("bigint").alias("n_bytes"),
+                      removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))

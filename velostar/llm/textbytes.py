@@ -115,9 +115,14 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
+def byte_values(data: np.ndarray) -> np.ndarray:
+    """A fixed random value for each byte, as input of :func:`range_hashes`."""
+    return _VALUES[data]
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of the bytes of each span."""
-    return range_hashes(_VALUES[data], starts, ends)
+    return range_hashes(byte_values(data), starts, ends)
 
 
 def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
