@@ -2,12 +2,28 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velostar.llm.rows import checkpointed
 
 
+def stars(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The same components with fewer edges: each node with the smallest one it reaches."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = ends[:len(a)], ends[len(a):]
+    label = np.arange(len(nodes))
+    while len(a):
+        np.minimum.at(label, np.maximum(a, b), np.minimum(a, b))
+        while (label[label] != label).any():
+            label = label[label]
+        a, b = label[a], label[b]
+        a, b = a[a != b], b[a != b]
+    other = np.flatnonzero(label != np.arange(len(nodes)))
+    return np.stack([nodes[label[other]], nodes[other]])
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest node that each node reaches, as ``node`` and ``component``.
 
@@ -15,22 +31,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     its smallest neighbour, and the edges that remain connect the joined nodes.  The graph
     at least halves, so the rounds grow with the logarithm of its size.
     """
-    edges = _tidy(edges.select("a", "b"))
-    found = None
-    while not edges.isEmpty():
+    edges = _tidy(edges)
+    steps = []
+    while not steps or not edges.isEmpty():
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         step = checkpointed(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b"))
                             .select("node", F.least("node", "b").alias("component")))
-        if found is None:
-            found = step
-        else:
-            moved = step.select(F.col("node").alias("component"), F.col("component").alias("next"))
-            found = checkpointed(found.join(moved, "component", "left")
-                                 .select("node", F.coalesce("next", "component").alias("component")))
+        steps.append(step)
         to_a, to_b = (step.select(F.col("node").alias(x), F.col("component").alias(f"to_{x}")) for x in "ab")
         edges = _tidy(edges.join(to_a, "a").join(to_b, "b").select(
             F.col("to_a").alias("a"), F.col("to_b").alias("b")))
-    return found if found is not None else edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    found = steps[0]
+    for step in steps[1:]:
+        moved = step.select(F.col("node").alias("component"), F.col("component").alias("next"))
+        found = found.join(moved, "component", "left").select(
+            "node", F.coalesce("next", "component").alias("component"))
+    return found
 
 
 def _tidy(edges: DataFrame) -> DataFrame:

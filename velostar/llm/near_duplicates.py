@@ -4,17 +4,19 @@ Two documents link if the Jaccard similarity of their shingle sets reaches a thr
 All links count, none is estimated:
 
 1. Documents with equal sets are one from here on.
-2. If two sets are similar enough, they share one of the first few shingles of each, in any
-   order common to all.  Shingles that many documents have come last in that order; a table
-   of counts of fixed size says which.  Documents that share a first shingle, directly or
-   over others, form a block.
-3. Blocks are compared in tiles of bounded size.  Large blocks are split by set size, since
+2. If two sets are similar enough, many of the first shingles of each are in both, in any order
+   common to all.  Documents with fewer shingles that occur elsewhere have no links and are
+   done; only the texts of the others go on.
+3. They also share one of an even shorter list of first shingles.  Shingles that many documents have come last in that order; a table
+   of counts of fixed size says which.  Documents that share a first shingle and have sets of
+   about the same size, directly or over others, form a block.
+4. Blocks are compared in tiles of bounded size.  Large blocks are split by set size, since
    very different sizes can't link, and then by chance; first each part is compared within
    itself, and parts meet only where that leaves a block in several pieces.
-4. In a tile every set has a bitmap of hashed shingles.  The bits that one bitmap has and
+5. In a tile every set has a bitmap of hashed shingles.  The bits that one bitmap has and
    the other lacks bound the overlap from above; sorted arrays give it exactly where the
    bound allows a link.  Documents already in one group aren't compared again.
-5. Connected components of all links are the groups.
+6. Connected components of all links are the groups.
 
 * A set has the distinct runs of ``size`` words, split at white space, A-Z lower-cased; a text
   with fewer words is one shingle.  Null and empty texts, and texts of white space, have an
@@ -25,6 +27,7 @@ All links count, none is estimated:
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -35,8 +38,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from velostar.llm import textbytes as tb
-from velostar.llm.components import connected_components
+from velostar.llm.components import connected_components, stars
 from velostar.llm.rows import Parts, checkpointed, fields, map_texts
+from velostar.session import storage_path
 
 #: Counters for shingle frequencies, as a power of two.
 _COUNTER_BITS = 18
@@ -44,6 +48,9 @@ _COUNTER_BITS = 18
 #: Documents compared in one tile, and bits of a set's bitmap.
 TILE, BITMAP = 2000, 2048
 
+#: First shingles looked up beyond the fewest, as a share of a set.
+MORE = Fraction(1, 8)
+
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct shingle hashes in order, and where each text's begin."""
@@ -69,16 +76,18 @@ def _each_slice(texts: pa.Array, size: int) -> Iterator[tuple[int, int, np.ndarr
         yield a, b, *shingle_sets(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], size)
 
 
+def _digest(hashes: np.ndarray, firsts: np.ndarray, salt: int) -> np.ndarray:
+    """A digest of each set."""
+    total = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(tb.mix(hashes + np.uint64(salt)), out=total[1:])
+    return (total[firsts[1:]] - total[firsts[:-1]]).view(np.int64)
+
+
 def _digests(size: int):
     """Set sizes with two independent digests of each set."""
     def run(texts: pa.Array) -> Parts:
         for a, b, hashes, firsts in _each_slice(texts, size):
-            digests = []
-            for salt in (np.uint64(1), np.uint64(2)):
-                total = np.zeros(len(hashes) + 1, np.uint64)
-                np.cumsum(tb.mix(hashes + salt), out=total[1:])
-                digests.append(pa.array((total[firsts[1:]] - total[firsts[:-1]]).view(np.int64)))
-            yield b - a, [pa.array(np.diff(firsts)), *digests]
+            yield b - a, [pa.array(np.diff(firsts)), *(pa.array(_digest(hashes, firsts, k)) for k in (1, 2))]
 
     return run
 
@@ -111,6 +120,83 @@ def _counts(texts: DataFrame, size: int) -> np.ndarray:
         np.zeros(1 << _COUNTER_BITS, np.int64)])  # 2 MB whatever the input
 
 
+def _common(texts: DataFrame, size: int) -> np.ndarray:
+    """How common shingles are, in doublings of the mean."""
+    counts = _counts(texts.select("text"), size)
+    return np.maximum(np.log2((counts + 1) / (counts.mean() + 1)), 0).astype(np.int8)
+
+
+def _chosen(hashes: np.ndarray, firsts: np.ndarray, common: np.ndarray, threshold: Fraction,
+            more: Fraction = Fraction(0)) -> tuple[np.ndarray, np.ndarray]:
+    """The first shingles of each set, rare ones before common ones, and their sets: as many as a
+    similar set may lack, one more, and ``more`` of the set's size."""
+    n = np.diff(firsts)
+    owner = np.repeat(np.arange(len(n)), n)
+    rank = common[hashes >> np.uint64(64 - _COUNTER_BITS)]
+    order = np.argsort(rank, kind="stable")  # hashes are in order within a text
+    order = order[np.argsort(owner[order].astype(np.uint32), kind="stable")]
+    need = -(-n * threshold.numerator // threshold.denominator)
+    count = n - need + 1 + n * more.numerator // more.denominator
+    chosen = order[np.arange(len(order)) - firsts[:-1][owner] < count[owner]]
+    return hashes[chosen], owner[chosen]
+
+
+def _shared_shingles(texts: DataFrame, common: np.ndarray, size: int, threshold: Fraction,
+                     buckets: int) -> DataFrame:
+    """How many of each set's first shingles other sets have among theirs, by digest ``x``."""
+    shared = texts.sparkSession.sparkContext.broadcast(common)  # of fixed size
+
+    def pack(batches):
+        for batch in batches:
+            for a, b, hashes, firsts in _each_slice(batch.column(0), size):
+                digests, first = np.unique(_digest(hashes, firsts, 1), return_index=True)
+                hashes, owner = _chosen(hashes, firsts, shared.value, threshold, MORE)
+                number = np.zeros(b - a, np.uint32)
+                number[first] = np.arange(1, len(first) + 1)  # equal sets count once
+                hashes, number = hashes[number[owner] > 0], number[owner][number[owner] > 0]
+                order = np.argsort(hashes)
+                hashes, number = hashes[order], number[order]
+                begins = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])[:len(hashes)])
+                times = np.diff(begins, append=len(hashes))
+                # Shingles that several sets have here are settled; others only need to know of them.
+                here = np.bincount(number[np.repeat(times > 1, times)], minlength=len(digests) + 1)[1:]
+                hashes, number = hashes[begins], np.where(times > 1, 0, number[begins])
+                bucket = (hashes >> np.uint64(20)) % np.uint64(buckets)
+                order = np.argsort(bucket, kind="stable")
+                edges = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
+                known = np.concatenate([[0], digests])  # 0 stands for no set in particular
+                rows = [(k, hashes[order[i:j]].tobytes(), _narrow(known[number[order[i:j]]]))
+                        for k, (i, j) in enumerate(zip(edges, edges[1:])) if j > i]
+                rows.append((a % buckets, None, np.stack([digests, here]).tobytes()))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(
+                        (pa.int32(), pa.binary(), pa.binary()))], ["bucket", "hashes", "sets"])
+
+    def count(batches):
+        found: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+        for batch in batches:
+            for bucket, hashes, sets in zip(*(c.to_pylist() for c in batch.columns)):
+                if hashes is None:
+                    yield counted(*np.frombuffer(sets, np.int64).reshape(2, -1))
+                else:
+                    found.setdefault(bucket, []).append((np.frombuffer(hashes, np.uint64), _widen(sets)))
+        for parts in found.values():
+            hashes, sets = (np.concatenate(x) for x in zip(*parts))
+            order = np.lexsort((sets, hashes))
+            hashes, sets = hashes[order], sets[order]
+            begins = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
+            ends = np.append(begins[1:], len(hashes)) - 1
+            several = (sets[begins] != sets[ends]) | (sets[begins] == 0)
+            several = sets[np.repeat(several, ends - begins + 1)]
+            yield counted(*np.unique(several[several != 0], return_counts=True))
+
+    def counted(sets: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(sets[times > 0]), pa.array(times[times > 0])], ["x", "shared"])
+
+    return (texts.mapInArrow(pack, "bucket int, hashes binary, sets binary").repartition(buckets, "bucket")
+            .mapInArrow(count, "x bigint, shared bigint").groupBy("x").agg(F.sum("shared").alias("shared")))
+
+
 def _first_shingles(docs: DataFrame, common: np.ndarray, size: int, threshold: Fraction,
                     buckets: int) -> DataFrame:
     """Pairs of documents that share a first shingle, enough to connect all that do."""
@@ -121,37 +207,38 @@ def _first_shingles(docs: DataFrame, common: np.ndarray, size: int, threshold: F
             ids = batch.column(0).to_numpy()
             for a, b, hashes, firsts in _each_slice(batch.column(1), size):
                 n = np.diff(firsts)
-                owner = np.repeat(np.arange(b - a), n)
-                rank = shared.value[hashes >> np.uint64(64 - _COUNTER_BITS)]
-                order = np.argsort(rank, kind="stable")  # hashes are in order within a text
-                order = order[np.argsort(owner[order].astype(np.uint32), kind="stable")]
-                need = -(-n * threshold.numerator // threshold.denominator)
-                chosen = order[np.arange(len(order)) - firsts[:-1][owner] < (n - need + 1)[owner]]
-                hashes, smallest, pairs = _stars(hashes[chosen], ids[a:b][owner[chosen]])
+                chosen, owner = _chosen(hashes, firsts, shared.value, threshold)
+                band = np.log(np.maximum(n, 1)) * (2 / np.log(threshold.denominator / threshold.numerator))
+                hashes, bands, smallest, pairs = _by_hash(
+                    chosen, band.astype(np.uint16)[owner], ids[a:b][owner])
                 bucket = (hashes >> np.uint64(20)) % np.uint64(buckets)
                 order = np.argsort(bucket, kind="stable")
-                hashes, smallest = hashes[order], smallest[order]
+                hashes, bands, smallest = hashes[order], bands[order], smallest[order]
                 edges = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
-                rows = [(k, hashes[i:j].tobytes(), _narrow(smallest[i:j]))
+                rows = [(k, hashes[i:j].tobytes(), bands[i:j].tobytes(), _narrow(smallest[i:j]))
                         for k, (i, j) in enumerate(zip(edges, edges[1:])) if j > i]
                 if pairs.size:  # found here; passed on as they are
-                    rows.append((int(pairs[0, 0]) % buckets, None, pairs.tobytes()))
+                    rows.append((int(pairs[0, 0]) % buckets, None, None, pairs.tobytes()))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(
-                        (pa.int32(), pa.binary(), pa.binary()))], ["bucket", "hashes", "ids"])
+                        (pa.int32(), *[pa.binary()] * 3))], ["bucket", "hashes", "bands", "ids"])
 
     def meet(batches):
-        found: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+        found: dict[int, list[tuple[np.ndarray, ...]]] = {}
         for batch in batches:
-            for bucket, hashes, ids in zip(*(c.to_pylist() for c in batch.columns)):
+            for bucket, hashes, bands, ids in zip(*(c.to_pylist() for c in batch.columns)):
                 if hashes is None:
                     yield _edges(np.frombuffer(ids, np.int64).reshape(2, -1))
                 else:
-                    found.setdefault(bucket, []).append((np.frombuffer(hashes, np.uint64), _widen(ids)))
+                    found.setdefault(bucket, []).append(
+                        (np.frombuffer(hashes, np.uint64), np.frombuffer(bands, np.uint16), _widen(ids)))
         for parts in found.values():
-            yield _edges(_stars(*(np.concatenate(x) for x in zip(*parts)))[2])
+            hashes, bands, ids, pairs = _by_hash(*(np.concatenate(x) for x in zip(*parts)))
+            # Half a threshold's width each: sets two bands apart may still link.
+            near = np.flatnonzero((hashes[1:] == hashes[:-1]) & (bands[1:] - bands[:-1] <= 2))
+            yield _edges(stars(*np.concatenate([pairs, [ids[near], ids[near + 1]]], axis=1)))
 
-    return (docs.mapInArrow(pack, "bucket int, hashes binary, ids binary")
+    return (docs.mapInArrow(pack, "bucket int, hashes binary, bands binary, ids binary")
             .repartition(buckets, "bucket").mapInArrow(meet, "a bigint, b bigint"))
 
 
@@ -159,14 +246,15 @@ def _edges(pairs: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
 
-def _stars(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each hash once with its smallest id, and that id paired with the hash's other ids."""
-    order = np.lexsort((ids, hashes))
-    hashes, ids = hashes[order], ids[order]
-    begins = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])[:len(hashes)])
-    smallest = np.repeat(ids[begins], np.diff(begins, append=len(ids)))
-    pairs = np.unique(np.stack([smallest, ids])[:, smallest != ids], axis=1)
-    return hashes[begins], ids[begins], pairs
+def _by_hash(hashes: np.ndarray, bands: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each hash and band of set sizes once with its smallest id, and the links of that id to
+    the other ids there."""
+    order = np.lexsort((ids, bands, hashes))
+    hashes, bands, ids = hashes[order], bands[order], ids[order]
+    new = np.ones(len(ids), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (bands[1:] != bands[:-1])
+    smallest = ids[np.flatnonzero(new)[np.cumsum(new) - 1]]
+    return hashes[new], bands[new], ids[new], stars(smallest[~new], ids[~new])
 
 
 def _narrow(ids: np.ndarray) -> bytes:
@@ -219,7 +307,8 @@ def tile_links(ids: np.ndarray, hashes: np.ndarray, firsts: np.ndarray, threshol
 
 
 def _compare(docs: DataFrame, tiles: DataFrame, size: int, threshold: Fraction) -> DataFrame:
-    """Links within each block of each tile; ``tiles`` has id, tile and block."""
+    """Groups within each block of each tile, as links to their smallest ids; ``tiles`` has
+    id, tile and block."""
     def run(table: pa.Table) -> pa.Table:
         links = []
         block = table["block"].to_numpy()
@@ -227,8 +316,8 @@ def _compare(docs: DataFrame, tiles: DataFrame, size: int, threshold: Fraction)
         for rows in np.split(order, np.flatnonzero(np.diff(block[order])) + 1):
             own = table.take(pa.array(rows))
             links += tile_links(own["id"].to_numpy(), *shingle_sets(*tb.utf8(own["text"]), size), threshold)
-        a, b = zip(*links) if links else ((), ())
-        return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+        a, b = stars(*np.array(links, np.int64).reshape(-1, 2).T)
+        return pa.table([pa.array(a), pa.array(b)], ["a", "b"])
 
     return docs.join(tiles, "id").groupBy("tile").applyInArrow(run, "a bigint, b bigint")
 
@@ -247,20 +336,25 @@ def _in_blocks(docs: DataFrame, blocks: DataFrame, size: int, threshold: Fractio
     links = checkpointed(_compare(docs, members.select("id", tile.alias("tile"), "block"), size, threshold))
     if total[1] <= TILE:
         return links
-    large = checkpointed(members.where(F.col("members") > TILE))
-    for across in (_between_groups, _everything):
-        groups = connected_components(links)
-        grouped = large.join(groups, large["id"] == groups["node"], "left").select(
-            "id", "block", "n", F.coalesce("component", "id").alias("group"))
-        pieces = grouped.groupBy("block").agg(F.min("group").alias("x"), F.max("group").alias("y"))
-        grouped = checkpointed(grouped.join(pieces.where("x != y").select("block"), "block"))
-        if grouped.isEmpty():
-            break
-        links = checkpointed(links.unionAll(_compare(docs, across(grouped, threshold), size, threshold)))
-    return links
+    large = checkpointed(members.where(F.col("members") > TILE).select("id", "block", "n"))
+    # So far each document was in one tile only, so its link names its group.
+    groups = links.select(F.col("b").alias("node"), F.col("a").alias("component"))
+    links = checkpointed(links.unionAll(_compare(docs, _between_groups(_grouped(large, groups)), size, threshold)))
+    split = checkpointed(_grouped(large, connected_components(links)))
+    if split.isEmpty():
+        return links
+    return links.unionAll(_compare(docs, _everything(split, threshold), size, threshold))
+
+
+def _grouped(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of blocks that consist of several groups, with their groups."""
+    grouped = members.join(groups, members["id"] == groups["node"], "left").select(
+        "id", "block", "n", F.coalesce("component", "id").alias("group"))
+    pieces = grouped.groupBy("block").agg(F.min("group").alias("x"), F.max("group").alias("y"))
+    return grouped.join(pieces.where("x != y").select("block"), "block")
 
 
-def _between_groups(grouped: DataFrame, threshold: Fraction) -> DataFrame:
+def _between_groups(grouped: DataFrame) -> DataFrame:
     """The first members of all groups of a block meet, in parts of bounded size."""
     first = grouped.groupBy("block", "group").agg(F.min("id").alias("id"))
     members = first.groupBy("block").agg(F.count("*").alias("members"))
@@ -286,23 +380,25 @@ def group(docs: DataFrame, threshold: str = "0.75", size: int = 5, id_col: str =
           text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: the id column, ``n_shingles`` and ``component_id``, the
     smallest id that a document reaches over links, itself included."""
-    limit = Fraction(threshold)
+    limit, spark = Fraction(threshold), docs.sparkSession
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     sets = map_texts(texts, ["id"], "text", fields(n=LongType(), x=LongType(), y=LongType()), lambda: _digests(size))
     sets = checkpointed(sets.select("kept.id", "n", "x", "y"))
     whole = sets.where("id is not null and n > 0")
     first = checkpointed(whole.groupBy("n", "x", "y").agg(F.min("id").alias("first")))
     same = checkpointed(whole.join(first, ["n", "x", "y"]).select("id", "first", "n").distinct())
-    common = _counts(texts.select("text"), size)
-    common = np.maximum(np.log2((common + 1) / (common.mean() + 1)), 0).astype(np.int8)
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    near = checkpointed(_first_shingles(texts.where("id is not null"), common, size, limit, buckets).distinct())
-    leaders = same.select("id", "first")
-    near = (near.join(leaders.toDF("a", "first_a"), "a").join(leaders.toDF("b", "first_b"), "b")
-            .select(F.col("first_a").alias("a"), F.col("first_b").alias("b")))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared = _shared_shingles(texts.select("text"), _common(texts, size), size, limit, max(8, buckets // 3))
+    # A similar set may be smaller and then looks up fewer shingles; all of those are shared.
+    enough = F.floor(F.col("n") * float(limit)) * MORE.numerator / MORE.denominator
+    open_ = same.where("id = first").join(first, ["first", "n"]).join(shared, "x").where(F.col("shared") >= F.floor(enough))
+    folder = storage_path(spark, "near_duplicates", uuid.uuid4().hex)
+    texts.join(open_.select("id", "n").distinct(), "id").write.parquet(folder)
+    texts = spark.read.schema("id bigint, text string, n bigint").parquet(folder)
+    near = _first_shingles(texts.select("id", "text"), _common(texts, size), size, limit, buckets)
     blocks = connected_components(near).select(F.col("node").alias("id"), F.col("component").alias("block"))
-    blocks = checkpointed(blocks.join(same.where("id = first").select("id", "n"), "id"))
-    links = _in_blocks(texts, blocks, size, limit)
+    blocks = checkpointed(blocks.join(texts.select("id", "n").distinct(), "id"))
+    links = _in_blocks(texts.select("id", "text"), blocks, size, limit)
     groups = connected_components(links.unionAll(same.select(F.col("first").alias("a"), F.col("id").alias("b"))))
     return sets.join(groups, sets["id"] == groups["node"], "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
