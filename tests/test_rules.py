@@ -74,3 +74,19 @@ def test_no_recent_sales_branches(spark):
 def test_percent_text_rounds_half_away_from_zero(spark, part, whole, text):
     df = spark.createDataFrame([(part, whole)], "a bigint, b bigint")
     assert df.select(percent_text("a", "b").alias("t")).first().t == text
+
+
+def test_percentages_are_rounded_once(spark):
+    from velostar.functions.rules import percent_text
+
+    rows = spark.createDataFrame([(1, 20001), (1, 20000), (-1, 3), (2, 3), (5, 0)], "part long, whole long")
+    texts = [r[0] for r in rows.select(percent_text("part", "whole")).collect()]
+    assert texts == ["0.00%", "0.01%", "-33.33%", "66.67%", None]
+
+
+def test_row_numbers_have_no_gaps_or_repeats(spark):
+    from velostar.operators.ordering import dense_index
+
+    rows = spark.range(60_000).withColumn("other", F.rand(3)).repartition(7)
+    found = dense_index(rows, [F.col("id")], num_partitions=8)
+    assert found.where("row_index != id").count() == 0 and found.count() == 60_000

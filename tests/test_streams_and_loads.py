@@ -97,3 +97,15 @@ def test_reload_replaces_only_the_given_year(spark, data_dir, tmp_out):
     expected_2022 = build_fact_sales(corrected, s.sales_order_header, s.sales_customer).where(
         F.year("order_date") == 2022)
     _same(after.where(F.year("order_date") == 2022), expected_2022)
+
+
+def test_incremental_load_picks_up_rows_added_later(spark, data_dir, tmp_out):
+    s = load_sources(spark, str(data_dir / "sf0.001"))
+    cuts = loads.yearly_cut_points(s.sales_order_detail)
+    cutoff = cuts[-1]
+    early = [t.where(F.col("modified_date") <= F.lit(cutoff))
+             for t in (s.sales_order_detail, s.sales_order_header, s.sales_customer)]
+    loads.incremental_fact_load(*early, tmp_out + "/fact", cuts).count()
+    done = loads.incremental_fact_load(s.sales_order_detail, s.sales_order_header, s.sales_customer,
+                                       tmp_out + "/fact", cuts)
+    _same(done, build_fact_sales(s.sales_order_detail, s.sales_order_header, s.sales_customer))

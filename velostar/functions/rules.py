@@ -38,9 +38,24 @@ def percent_text(part: Column | str, whole: Column | str) -> Column:
     Computed in decimal and rounded half away from zero; null when ``whole`` is
     zero or null, so an empty parent never fails the report.
     """
-    part, whole = _c(part).cast("decimal(38,0)"), _c(whole).cast("decimal(38,0)")
-    ratio = F.when(whole != 0, (part * 100) / whole)
-    return F.concat(F.round(ratio, 2).cast("decimal(38,2)").cast("string"), F.lit("%"))
+    return F.concat(ratio_text(_c(part), _c(whole), 100), F.lit("%"))
+
+
+def ratio_half_up(part: Column, whole: Column, factor: int = 1) -> Column:
+    """``factor * part / whole`` of whole numbers with two decimals, rounded once, half away
+    from zero; null when ``whole`` is zero or null."""
+    part, whole = part.cast("decimal(25,0)"), whole.cast("decimal(25,0)")
+    double = F.abs(whole) * 2
+    # Hundredths by whole-number division, as a quotient would already be rounded.
+    top = F.abs(part) * (200 * factor) + F.abs(whole)
+    hundredths = (top - top % F.when(double != 0, double)) / F.when(double != 0, double)
+    sign = F.when((part < 0) != (whole < 0), -1).otherwise(1)
+    return (hundredths.cast("decimal(30,0)") * sign / 100).cast("decimal(38,2)")
+
+
+def ratio_text(part: Column, whole: Column, factor: int = 1) -> Column:
+    """:func:`ratio_half_up` as text."""
+    return ratio_half_up(part, whole, factor).cast("string")
 
 
 def line_margin(price: Column | str, cost: Column | str, quantity: Column | str) -> Column:
@@ -146,13 +161,16 @@ def recommendation(growth: Column | str, latest: Column | str,
                    own_total: Column | str, quarters: Column | str,
                    bench_total: Column | str, bench_count: Column | str,
                    has_recent: Column | str | int = 1,
-                   t: Thresholds = Thresholds()) -> Column:
+                   t: Thresholds = Thresholds(),
+                   sold_quarters: Column | str | None = None) -> Column:
     """First-match action rule for a costly, low-revenue product.
 
     ``growth`` is the mean recent quarter-over-quarter growth (a null growth
     fails every comparison), ``latest`` the latest quarter's revenue, the
     product's mean quarterly revenue is ``own_total / quarters`` and the
     benchmark is ``bench_total / bench_count`` over all product-quarters.
+    ``sold_quarters`` counts all quarters with sales, also those without a revenue
+    figure (default: ``quarters``); with too few of them the product is new.
     """
     g, lat = _c(growth), _c(latest)
     own, n = _c(own_total), _c(quarters)
@@ -171,7 +189,7 @@ def recommendation(growth: Column | str, latest: Column | str,
                   F.lit("Retain - Showing Strong Recent Growth"))
             .when(g.between(-band, band) & _below_share(lat, t.low_base_share, bt, bc),
                   F.lit("Consider Cost Reduction or Redesign"))
-            .when(n < t.min_quarters, F.lit("New Product - Needs More Data"))
+            .when((n if sold_quarters is None else _c(sold_quarters)) < t.min_quarters, F.lit("New Product - Needs More Data"))
             .otherwise(F.lit("Further Analysis Required")))
 
 

@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from velostar.session import prepare_checkpoints
+
 
 def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column],
                     k: int, rank_col: str = "rank") -> DataFrame:
@@ -36,8 +38,11 @@ def _running_sum(df: DataFrame, value: Column, order_cols: Sequence[Column], run
     partition plus the total of all partitions before it."""
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Stored once: ranges come from a sample, so a second run could cut them elsewhere.
     ranged = df.repartitionByRange(n, *order_cols).withColumn(
         "_part", F.spark_partition_id()).withColumn("_value", value)
+    prepare_checkpoints(spark)
+    ranged = ranged.checkpoint()
     local = ranged.withColumn(
         "_local", F.sum("_value").over(
             Window.partitionBy("_part").orderBy(*order_cols)

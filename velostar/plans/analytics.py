@@ -249,7 +249,7 @@ def lapsed_customers(wh: Warehouse, header: DataFrame, months: int = 12) -> Data
 
 def customer_segments(detail: DataFrame, header: DataFrame, customer: DataFrame,
                       calendar: DataFrame, k: int = 4, seed: int = 7,
-                      max_iter: int = 30) -> DataFrame:
+                      max_iter: int = 1000) -> DataFrame:
     """Value segments of customers by recency, frequency and spend, by k-means.
 
     Orders count when their day is a calendar date, which keeps keying errors
@@ -257,7 +257,8 @@ def customer_segments(detail: DataFrame, header: DataFrame, customer: DataFrame,
     the customer's last order (against the latest order day overall), the number of distinct orders and the gross spend; the
     two heavy-tailed ones are log-scaled and all three standardised before
     Spark ML's distributed k-means runs.  Segments are numbered by mean spend,
-    0 being the most valuable, so the numbering is stable across runs.
+    0 being the most valuable, so the numbering is stable across runs.  A clustering
+    that still moves after ``max_iter`` rounds raises an error.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -282,6 +283,8 @@ def customer_segments(detail: DataFrame, header: DataFrame, customer: DataFrame,
                             withStd=True).fit(vec).transform(vec)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
                    predictionCol="_cluster").fit(scaled)
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"customer segments did not converge in {max_iter} rounds")
     assigned = model.transform(scaled)
     order = assigned.groupBy("_cluster").agg(F.avg("_m").alias("_spend"))
     order = order.select("_cluster", (F.row_number().over(
@@ -330,11 +333,12 @@ def late_arriving_lines(detail: DataFrame, header: DataFrame, lag_days: int = 30
         "sales_order_id", "order_date")
     rows = detail.select("sales_order_id", "modified_date").join(h, "sales_order_id")
     lag = F.expr("timestampdiff(SECOND, order_date, modified_date)")
+    late = F.col("modified_date") > F.col("order_date") + F.make_dt_interval(F.lit(lag_days))
     rows = rows.select(F.year("order_date").alias("year"), F.month("order_date").alias("month"),
-                       lag.alias("lag_s"))
+                       lag.alias("lag_s"), late.alias("late"))
     return rows.groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(F.col("lag_s") > lag_days * 86400, 1)).alias("late_lines"),
+        F.count_if("late").alias("late_lines"),
         F.floor(F.max("lag_s") / 86400).cast("int").alias("max_lag_days"))
 
 
@@ -738,14 +742,14 @@ def product_units_trend_forecast(wh: Warehouse, min_quarters: int = 3) -> DataFr
                         "forecast_units"))
 
 
-def category_demand_forecast(wh: Warehouse, horizon_months: int = 12,
-                             season_years: int = 3) -> DataFrame:
-    """Seasonal monthly unit forecast per category for the months after the last sale.
+def category_demand_forecast(wh: Warehouse, horizon_months: int = 12) -> DataFrame:
+    """Seasonal monthly unit forecast per category for the months after the latest sale of all.
 
     Monthly units per category are fitted with a least-squares trend line over
     the month index; each calendar month gets a seasonal factor, the mean ratio
-    of actual to trend in that month over the last ``season_years`` years.  The
-    forecast for a future month is trend times factor (never below zero).
+    of actual to trend in that month over the whole history.  The forecast for a
+    future month is trend times factor (never below zero).  Products without a
+    category form a category of their own.
     """
     rows = _dated(wh).join(wh.dim_product.select("product_id", "product_category_name"),
                            "product_id")
@@ -754,16 +758,16 @@ def category_demand_forecast(wh: Warehouse, horizon_months: int = 12,
     monthly = monthly.withColumn("t", (F.col("year") * 12 + F.col("month") - 1).cast("double"))
     key = ["product_category_name"]
     stats = monthly.groupBy(*key).agg(F.avg("t").alias("tm"), F.avg("u").alias("um"),
-                                      F.max("t").alias("tmax"), F.count(F.lit(1)).alias("n"))
-    fit = monthly.join(stats, key, "inner").groupBy(*key, "tm", "um", "tmax", "n").agg(
+                                      F.count(F.lit(1)).alias("n"))
+    stats = stats.withColumn("tmax", monthly.agg(F.max("t")).scalar())
+    fit = join_null_safe(monthly, stats, key).groupBy(*key, "tm", "um", "tmax", "n").agg(
         F.sum((F.col("t") - F.col("tm")) * (F.col("u") - F.col("um"))).alias("sxy"),
         F.sum((F.col("t") - F.col("tm")) ** 2).alias("sxx"))
     fit = fit.withColumn("b", F.when(F.col("sxx") > 0, F.col("sxy") / F.col("sxx"))
                          .otherwise(F.lit(0.0)))
     trend = F.col("um") + F.col("b") * (F.col("t") - F.col("tm"))
-    hist = monthly.join(fit.select(*key, "tm", "um", "tmax", "b"), key).withColumn("trend", trend)
-    recent = hist.where(F.col("t") > F.col("tmax") - 12 * season_years)
-    season = recent.where(F.col("trend") > 0).groupBy(*key, "month").agg(
+    hist = join_null_safe(monthly, fit.select(*key, "tm", "um", "b"), key).withColumn("trend", trend)
+    season = hist.where(F.col("trend") > 0).groupBy(*key, "month").agg(
         F.avg(F.col("u") / F.col("trend")).alias("factor"))
     steps = F.sequence(F.lit(1), F.lit(horizon_months))
     future = fit.select(*key, "tm", "um", "tmax", "b", F.explode(steps).alias("h"))

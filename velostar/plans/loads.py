@@ -32,15 +32,17 @@ from pyspark.sql import functions as F
 
 from velostar.plans.warehouse import FACT_PARTITION, build_fact_sales, read_fact
 from velostar.schemas import FACT_KEY, FACT_SALES
+from velostar.session import read_if_present
 
 _FACT_COLUMNS = FACT_SALES.fieldNames()
 
 
+#: Commit columns: up to which modification time each table has been loaded.
+MARKS = ("high_water_mark", "header_mark", "customer_mark")
+
+
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
+    return read_if_present(lambda: spark.read.parquet(path))
 
 
 class IncrementalFactLoad:
@@ -63,6 +65,12 @@ class IncrementalFactLoad:
         row = c.orderBy(F.desc("batch")).select("batch", "high_water_mark").first()
         return (row["batch"], row["high_water_mark"]) if row else None
 
+    def marks(self) -> list[dt.datetime | None]:
+        """Up to which modification time lines, headers and customers are loaded."""
+        c = self.commits()
+        row = None if c is None else c.orderBy(F.desc("batch")).select(*MARKS).first()
+        return list(row) if row else [None] * len(MARKS)
+
     def _committed(self, table: str, upto: int) -> DataFrame | None:
         df = _read_or_none(self.spark, f"{self.location}/{table}")
         return None if df is None else df.where(F.col("batch") <= upto)
@@ -89,7 +97,7 @@ class IncrementalFactLoad:
     # -- one batch -----------------------------------------------------------
 
     def run_batch(self, batch: int, lines: DataFrame, headers: DataFrame,
-                  customers: DataFrame, high_water_mark: dt.datetime | None) -> bool:
+                  customers: DataFrame, marks: Sequence[dt.datetime | None]) -> bool:
         """Process batch ``batch``; returns False when it was already committed."""
         last = self.last_commit()
         if last is not None and batch <= last[0]:
@@ -132,18 +140,10 @@ class IncrementalFactLoad:
         merged.select(*_FACT_COLUMNS, FACT_PARTITION).write.mode("overwrite").partitionBy(
             FACT_PARTITION).parquet(f"{loc}/fact/batch={batch}")
         self.spark.createDataFrame(
-            [(batch, high_water_mark)], "batch int, high_water_mark timestamp_ntz").drop(
-            "batch").write.mode("overwrite").parquet(f"{loc}/commits/batch={batch}")
+            [tuple(marks)], ", ".join(f"{m} timestamp_ntz" for m in MARKS)).write.mode("overwrite").parquet(f"{loc}/commits/batch={batch}")
         return True
 
 
-def batch_bounds(lines: DataFrame, cut_points: Sequence[dt.datetime]) -> list[tuple]:
-    """``(batch, low, high)`` windows on ``modified_date`` from ordered cut points;
-    the first window is open below and the last open above."""
-    edges = [None, *sorted(cut_points), None]
-    return [(i, edges[i], edges[i + 1]) for i in range(len(edges) - 1)]
-
-
 def _window(df: DataFrame, col: str, lo, hi) -> DataFrame:
     cond = F.lit(True)
     if lo is not None:
@@ -157,18 +157,28 @@ def incremental_fact_load(detail: DataFrame, header: DataFrame, customer: DataFr
                           location: str, cut_points: Sequence[dt.datetime],
                           stop_after: int | None = None) -> DataFrame:
     """Consume the three tables batch by batch (cut on ``modified_date``) into the
-    fact at ``location``, resuming after the last committed batch.
+    fact at ``location``.
 
-    ``stop_after`` ends the run after that batch, as an interrupted run would.
-    Returns the stored fact after the run.
+    Each run goes on from the latest modification time loaded of each table, so rows
+    added since then are loaded too.  ``stop_after`` ends the run after that batch, as
+    an interrupted run would.  Returns the stored fact after the run.
     """
     load = IncrementalFactLoad(detail.sparkSession, location)
-    for batch, lo, hi in batch_bounds(detail, cut_points):
-        load.run_batch(batch, _window(detail, "modified_date", lo, hi),
-                       _window(header, "modified_date", lo, hi),
-                       _window(customer, "modified_date", lo, hi), hi)
+    tables = (detail, header, customer)
+    newest = [t.agg(F.max("modified_date")).first()[0] for t in tables]
+    last = load.last_commit()
+    batch, marks = (last[0] + 1 if last else 0), load.marks()
+    for cut in [*sorted(cut_points), None]:
+        upto = [top if cut is None or top is None or top < cut else cut for top in newest]
+        upto = [m if u is None or (m is not None and m > u) else u for m, u in zip(marks, upto)]
+        if upto == marks:
+            continue  # nothing new in this window
+        load.run_batch(batch, *(_window(t, "modified_date", lo, hi)
+                                for t, lo, hi in zip(tables, marks, upto)), upto)
+        marks = upto
         if stop_after is not None and batch >= stop_after:
             break
+        batch += 1
     return load.fact()
 
 

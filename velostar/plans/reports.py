@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from velostar.functions.rules import (
     Thresholds, growth_percent, margin_growth_rate, momentum_label, priority_level,
-    quadrant_label, quarter_label, recommendation, severity_rank, sign_against_mean,
+    quadrant_label, quarter_label, ratio_half_up, recommendation, severity_rank, sign_against_mean,
     trend_label,
 )
 from velostar.operators.aggregates import (
@@ -41,7 +41,8 @@ DEFAULT_CATEGORIES = ("Accessories", "Bikes", "Clothing", "Components")
 
 def _dated(wh: Warehouse) -> DataFrame:
     """Fact rows whose order day is a calendar date, with the calendar's year and quarter."""
-    cal = wh.dim_date.select(F.col("date").alias("order_date"), "year", "quarter", "month",
+    cal = wh.dim_date.select(F.col("date").alias("order_date"), "year", "quarter",
+                             F.month("date").alias("month"),
                              *(["fiscal_year"] if "fiscal_year" in wh.dim_date.columns else []))
     return wh.fact_sales.join(cal, "order_date")
 
@@ -194,8 +195,8 @@ def inventory_benchmarks(volume: DataFrame) -> DataFrame:
 
 
 def _mean2(total: Column, count: Column) -> Column:
-    """A mean rounded half away from zero to two places, as a double."""
-    return F.round(F.when(count > 0, total / count), 2).cast("double")
+    """A mean of whole numbers rounded half away from zero to two places, as a double."""
+    return ratio_half_up(total, count).cast("double")
 
 
 def inventory_efficiency(wh: Warehouse) -> DataFrame:
@@ -351,8 +352,8 @@ def _with_rules(summary: DataFrame, bench: Column, t: Thresholds) -> DataFrame:
         "*",
         trend_label(g, "_has_recent", t).alias("recent_trend"),
         momentum_label(lat, "previous_quarter_revenue", t).alias("short_term_momentum"),
-        recommendation(g, lat, "_rev_total", "_rev_count", bt, bc, "_has_recent", t).alias(
-            "recommendation"),
+        recommendation(g, lat, "_rev_total", "_rev_count", bt, bc, "_has_recent", t,
+                       "total_quarters_with_sales").alias("recommendation"),
         priority_level(g, lat, bt, bc, "_has_recent", t).alias("priority_level"),
         severity_rank(g, "_has_recent", t).alias("_severity"))
 
@@ -392,7 +393,6 @@ def portfolio_rationalization(wh: Warehouse, t: Thresholds = Thresholds()) -> Da
     bench = _benchmark_totals(quarterly)
     trends = quarter_over_quarter(quarterly.join(screened, "product_id", "left_semi"))
     ruled = _with_rules(_summary(trends), bench, t)
-    ruled = ruled.where((F.col("_has_recent") == 1) | (F.col("total_quarters_with_sales") > 0))
     out = ruled.select(
         "product_id", "product_name", F.col("product_category_name").alias("category_name"),
         "latest_quarter",

@@ -29,7 +29,7 @@ from velostar.schemas import (
     DIM_DATE, DIM_PRODUCT, DIM_TERRITORY, FACT_KEY, FACT_SALES, WAREHOUSE_SCHEMAS,
     schema_mismatch,
 )
-from velostar.session import location_key, storage_path
+from velostar.session import read_if_present, location_key, storage_path
 from velostar.sources.tables import Sources, load_sources
 
 FACT_PARTITION = "order_year"
@@ -186,15 +186,15 @@ _built: set[str] = set()
 FACT_LAYOUT = "fact-v1"
 
 
-def _fingerprint(source_dir: str) -> str:
+def _fingerprint(spark: SparkSession, source_dir: str) -> str:
+    """Changes with any file of the fact's sources, on every file system Spark can list."""
     parts = [FACT_LAYOUT, os.path.abspath(source_dir) if "://" not in source_dir else source_dir]
     for name in ("sales_order_detail", "sales_order_header", "sales_customer"):
         path = f"{source_dir.rstrip('/')}/{name}.parquet"
-        try:
-            st = os.stat(path)
-            parts.append(f"{name}:{st.st_size}:{int(st.st_mtime)}")
-        except OSError:
-            parts.append(name)
+        files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+                 .select(F.xxhash64("path", "length", "modificationTime").alias("file")))
+        found = files.agg(F.count("*").alias("n"), F.bit_xor("file").alias("files")).first()
+        parts.append(f"{name}:{found['n']}:{found['files']}")
     return location_key("|".join(parts))
 
 
@@ -205,16 +205,11 @@ def stored_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     :mod:`velostar.session`); later calls, in this or another session, read the
     stored copy as long as the source files are unchanged.
     """
-    path = storage_path(spark, "warehouse", _fingerprint(source_dir), "fact_sales")
+    path = storage_path(spark, "warehouse", _fingerprint(spark, source_dir), "fact_sales")
     marker = path + "_COMMITTED"
     with _fact_lock:
         if path not in _built:
-            try:
-                spark.read.json(marker).count()
-                ready = True
-            except Exception:
-                ready = False
-            if not ready:
+            if read_if_present(lambda: spark.read.json(marker)) is None:
                 src = load_sources(spark, source_dir)
                 write_fact(build_fact_sales(src.sales_order_detail, src.sales_order_header,
                                             src.sales_customer), path)
@@ -254,7 +249,7 @@ def validate_warehouse(spark: SparkSession, location: str, results_path: str | N
     rows = []
     for name, declared in WAREHOUSE_SCHEMAS.items():
         bad = 1 if schema_mismatch(getattr(wh, name).schema, declared) else 0
-        rows.append(spark.range(1).select(F.lit(f"{name}_schema").alias("check_name"),
+        rows.append(spark.range(1).select(F.lit(f"{name.removesuffix('_sales')}_schema").alias("check_name"),
                                           F.lit(bad).cast("bigint").alias("violations")))
 
     def key_violations(df: DataFrame, key: str, check: str) -> DataFrame:

@@ -12,8 +12,10 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import threading
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 #: Session option that overrides where the stored warehouse and job tables go.
 STORAGE_CONF = "velostar.storage.dir"
@@ -75,6 +77,23 @@ def shared_dir(spark: SparkSession) -> str:
         return root
 
 
+def read_if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """The table that ``read`` opens, or None if its path doesn't exist; other errors rise."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def prepare_checkpoints(spark: SparkSession) -> None:
+    """Make sure that a checkpoint folder is set: the cluster's, or a local session's own."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        spark.sparkContext.setCheckpointDir(folder or shared_dir(spark) + "/checkpoints")
+
+
 def storage_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder, e.g. ``storage_path(spark, "warehouse")``."""
     return "/".join([shared_dir(spark), *[p.strip("/") for p in parts]])

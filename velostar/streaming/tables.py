@@ -6,8 +6,7 @@ own output instead of adding to it twice:
 
 * :class:`AdditiveLog` -- for large additive results (the sales fact): each
   micro-batch writes its partial sums to ``log/batch=N``; the table is the
-  sum over all committed batches, and :meth:`AdditiveLog.compact` folds the
-  log into a base snapshot.  Nothing is rewritten per micro-batch.
+  sum over all committed batches.  Nothing is rewritten per micro-batch.
 * :class:`VersionedTable` -- for small results (territory-category units,
   daily revenue, the product state): micro-batch N reads version N-1, merges
   and writes version N.  The latest complete version is the table.
@@ -24,11 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from velostar.session import read_if_present
+
 
 def _committed_ids(spark: SparkSession, root: str) -> list[int]:
-    try:
-        marks = spark.read.json(f"{root}/_commits")
-    except Exception:
+    marks = read_if_present(lambda: spark.read.json(f"{root}/_commits"))
+    if marks is None:
         return []
     return sorted(r["batch"] for r in marks.select("batch").collect())
 
