@@ -28,15 +28,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest node that each node reaches, as ``node`` and ``component``.
 
     ``edges`` has the columns ``a`` and ``b``, both bigint.  In every round each node joins
-    its smallest neighbour, and the edges that remain connect the joined nodes.  The graph
-    at least halves, so the rounds grow with the logarithm of its size.
+    the first of its neighbours and itself, and the edges that remain connect the joined
+    nodes.  First by id, which ends stars around their smallest node at once, and every other
+    round by a new random order, which shortens chains too: the rounds grow with the logarithm
+    of the graph's size.
     """
     edges = _tidy(edges)
     steps = []
     while not steps or not edges.isEmpty():
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        step = checkpointed(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b"))
-                            .select("node", F.least("node", "b").alias("component")))
+        def place(c: str, turn: int = len(steps)):
+            order = F.xxhash64(c, F.lit(turn)) if turn % 2 else F.lit(0).cast("bigint")
+            return F.struct(order.alias("order"), F.col(c).alias("node"))
+
+        step = both.groupBy("a").agg(F.min(place("b")).alias("first"))
+        step = checkpointed(step.select(
+            F.col("a").alias("node"), F.least("first", place("a")).getField("node").alias("component")))
         steps.append(step)
         to_a, to_b = (step.select(F.col("node").alias(x), F.col("component").alias(f"to_{x}")) for x in "ab")
         edges = _tidy(edges.join(to_a, "a").join(to_b, "b").select(
@@ -46,7 +53,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         moved = step.select(F.col("node").alias("component"), F.col("component").alias("next"))
         found = found.join(moved, "component", "left").select(
             "node", F.coalesce("next", "component").alias("component"))
-    return found
+    smallest = found.groupBy("component").agg(F.min("node").alias("smallest"))
+    return found.join(smallest, "component").select("node", F.col("smallest").alias("component"))
 
 
 def _tidy(edges: DataFrame) -> DataFrame:

@@ -328,7 +328,7 @@ def _in_blocks(docs: DataFrame, blocks: DataFrame, size: int, threshold: Fractio
     total = sizes.agg(F.sum("members"), F.max("members")).first()
     if not total[0]:
         return blocks.select(F.col("id").alias("a"), F.col("id").alias("b"))
-    bundle = F.pmod(F.xxhash64("block"), F.lit(-(-total[0] // (TILE // 4))))
+    bundle = F.pmod(F.xxhash64("block"), F.lit(-(-4 * total[0] // TILE)))
     part = F.pmod(F.xxhash64("id"), F.ceil(F.col("members") / TILE))
     members = blocks.join(sizes, "block")
     # Small blocks share tiles; parts of large ones have their own.
