@@ -2,7 +2,7 @@
 
 ``source_dir`` holds the operational tables as one Parquet dataset per table
 (``sales_order_detail.parquet``, ``sales_order_header.parquet``, ...).  Each
-function returns a lazy DataFrame; nothing is collected to the driver.
+function returns a DataFrame.
 
 Reports read the stored sales fact (built once per source snapshot, see
 :func:`velostar.plans.warehouse.stored_fact`) with the source dimension
