@@ -109,3 +109,28 @@ def test_incremental_load_picks_up_rows_added_later(spark, data_dir, tmp_out):
     done = loads.incremental_fact_load(s.sales_order_detail, s.sales_order_header, s.sales_customer,
                                        tmp_out + "/fact", cuts)
     _same(done, build_fact_sales(s.sales_order_detail, s.sales_order_header, s.sales_customer))
+
+
+def test_stream_daily_revenue_holds_lines_until_their_header_appears(spark, data_dir, tmp_out):
+    s = load_sources(spark, str(data_dir / "sf0.001"))
+    late = F.col("sales_order_id") % 3 == 0
+    s.sales_order_detail.coalesce(1).write.parquet(tmp_out + "/in/part0")
+
+    def run(header):
+        return pipelines.stream_daily_revenue(tmp_out + "/in", header, tmp_out + "/days", tmp_out + "/ck")
+
+    def expected(lines, header):
+        days = header.dropDuplicates().select("sales_order_id", F.to_date("order_date").alias("order_day"))
+        return lines.join(days, "sales_order_id").groupBy("order_day").agg(
+            F.sum(F.col("unit_price") * F.col("order_qty")).cast("decimal(38,4)").alias("revenue"),
+            F.sum("order_qty").alias("units"))
+
+    early = s.sales_order_header.where(~late)
+    _same(run(early), expected(s.sales_order_detail, early))
+    # The other headers appear: first without new lines, then with some.
+    _same(run(s.sales_order_header), expected(s.sales_order_detail, s.sales_order_header))
+    more = s.sales_order_detail.limit(50).coalesce(1)
+    more.write.parquet(tmp_out + "/in/part1")
+    lines = s.sales_order_detail.unionAll(spark.read.parquet(tmp_out + "/in/part1"))
+    _same(run(s.sales_order_header), expected(lines, s.sales_order_header))
+    _same(run(s.sales_order_header), expected(lines, s.sales_order_header))

@@ -89,26 +89,38 @@ def stream_territory_category_units(lines_path: str, header: DataFrame, customer
 
 def stream_daily_revenue(lines_path: str, header: DataFrame, root: str,
                          checkpoint: str) -> DataFrame:
-    """Gross revenue and units per order day, updated as order lines stream in."""
+    """Gross revenue and units per order day, updated as order lines stream in.
+
+    Lines whose header isn't there yet wait in ``root/pending`` and join the next
+    micro-batch.  The returned table also counts those whose header has appeared since,
+    so a run without new lines is complete too.
+    """
     spark = header.sparkSession
     days = header.dropDuplicates().select("sales_order_id",
                                           F.to_date("order_date").alias("order_day"))
     table = VersionedTable(spark, root, lambda: spark.createDataFrame(
         [], "order_day date, revenue decimal(38,4), units bigint"))
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        joined = batch.join(days, "sales_order_id")
-        update = joined.groupBy("order_day").agg(
+    pending = VersionedTable(spark, f"{root}/pending", lambda: spark.createDataFrame(
+        [], "sales_order_id bigint, unit_price decimal(19,4), order_qty int"))
+
+    def add(totals: DataFrame, lines: DataFrame) -> DataFrame:
+        update = lines.join(days, "sales_order_id").groupBy("order_day").agg(
             F.sum(F.col("unit_price") * F.col("order_qty")).cast("decimal(38,4)").alias(
                 "revenue"),
             F.sum("order_qty").cast("bigint").alias("units"))
-        merged = table.latest_before(batch_id).unionByName(update).groupBy("order_day").agg(
+        return totals.unionByName(update).groupBy("order_day").agg(
             F.sum("revenue").cast("decimal(38,4)").alias("revenue"),
             F.sum("units").cast("bigint").alias("units"))
-        table.write(merged, batch_id)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        lines = pending.latest_before(batch_id)
+        lines = lines.unionByName(batch.select(lines.columns))
+        pending.write(lines.join(days, "sales_order_id", "left_anti"), batch_id)
+        table.write(add(table.latest_before(batch_id), lines), batch_id)
 
     _run(read_stream(spark, lines_path, SALES_ORDER_DETAIL), each, checkpoint)
-    return table.current()
+    return add(table.current(), pending.current())
 
 
 def stream_product_updates(updates_path: str, products: DataFrame, root: str,
