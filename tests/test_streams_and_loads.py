@@ -111,6 +111,24 @@ def test_incremental_load_picks_up_rows_added_later(spark, data_dir, tmp_out):
     _same(done, build_fact_sales(s.sales_order_detail, s.sales_order_header, s.sales_customer))
 
 
+def test_stream_fact_sales_holds_lines_until_their_order_appears(spark, data_dir, tmp_out):
+    s = load_sources(spark, str(data_dir / "sf0.001"))
+    s.sales_order_detail.coalesce(1).write.parquet(tmp_out + "/in/part0")
+    headers = s.sales_order_header.where(F.col("sales_order_id") % 3 != 0)
+    customers = s.sales_customer.where(F.col("customer_id") % 5 != 0)
+
+    def run(header, customer):
+        return pipelines.stream_fact_sales(tmp_out + "/in", header, customer, tmp_out + "/fact",
+                                           tmp_out + "/ck")
+
+    _same(run(headers, customers), build_fact_sales(s.sales_order_detail, headers, customers))
+    full = build_fact_sales(s.sales_order_detail, s.sales_order_header, s.sales_customer)
+    _same(run(s.sales_order_header, s.sales_customer), full)
+    s.sales_order_detail.limit(0).coalesce(1).write.parquet(tmp_out + "/in/part1")
+    _same(run(s.sales_order_header, s.sales_customer), full)
+    _same(run(s.sales_order_header, s.sales_customer), full)
+
+
 def test_stream_daily_revenue_holds_lines_until_their_header_appears(spark, data_dir, tmp_out):
     s = load_sources(spark, str(data_dir / "sf0.001"))
     late = F.col("sales_order_id") % 3 == 0

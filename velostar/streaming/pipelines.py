@@ -8,6 +8,11 @@ query runs with a checkpoint, so a restart resumes after the last completed
 micro-batch, and every sink write is keyed by the micro-batch id (see
 :mod:`velostar.streaming.tables`), so a replayed micro-batch replaces its own
 output.
+
+A line may arrive before its order header or that order's customer.  It waits in a
+pending table below the result's folder and joins a later micro-batch.  The returned
+tables also count lines whose order has appeared since, so a run without new lines is
+complete too.
 """
 
 from __future__ import annotations
@@ -35,8 +40,9 @@ def stream_path(path: str) -> str:
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType,
-                max_files_per_trigger: int = 1) -> DataFrame:
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+                max_bytes_per_trigger: int = 64 << 30) -> DataFrame:
+    """The files below ``path`` as a stream; a micro-batch takes many, up to a total size."""
+    return (spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_trigger)
             .option("recursiveFileLookup", "true").parquet(stream_path(path)))
 
 
@@ -46,6 +52,31 @@ def _run(stream: DataFrame, each, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+class _PendingLines:
+    """Order lines that wait for their order."""
+
+    def __init__(self, orders: DataFrame, root: str):
+        spark = orders.sparkSession
+        self.orders = orders.select("sales_order_id")
+        self.waiting = VersionedTable(spark, f"{root}/pending", lambda: spark.createDataFrame(
+            [], "sales_order_detail_id bigint, sales_order_id bigint, product_id bigint, "
+                "unit_price decimal(19,4), order_qty int"))
+
+    def with_batch(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Lines that waited and those of the batch; the ones without an order wait on."""
+        lines = self.waiting.latest_before(batch_id)
+        lines = lines.unionByName(batch.select(lines.columns))
+        self.waiting.write(lines.join(self.orders, "sales_order_id", "left_anti"), batch_id)
+        return lines
+
+    def current(self) -> DataFrame:
+        return self.waiting.current()
+
+
+def _with_customer(header: DataFrame, customer: DataFrame) -> DataFrame:
+    return header.join(customer, "customer_id", "left_semi")
+
+
 def stream_fact_sales(lines_path: str, header: DataFrame, customer: DataFrame, root: str,
                       checkpoint: str) -> DataFrame:
     """Fold streamed order lines into the sales fact; returns the fact table.
@@ -58,12 +89,14 @@ def stream_fact_sales(lines_path: str, header: DataFrame, customer: DataFrame, r
     log = AdditiveLog(spark, root, FACT_KEY,
                       {"total_order_quantity": "bigint", "total_sales": "decimal(19,4)"},
                       FACT_SALES)
+    pending = _PendingLines(_with_customer(header, customer), root)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        log.append(build_fact_sales(batch, header, customer), batch_id)
+        lines = pending.with_batch(batch, batch_id)
+        log.append(build_fact_sales(lines, header, customer), batch_id)
 
     _run(read_stream(spark, lines_path, SALES_ORDER_DETAIL), each, checkpoint)
-    return log.table()
+    return log.table(build_fact_sales(pending.current(), header, customer))
 
 
 def stream_territory_category_units(lines_path: str, header: DataFrame, customer: DataFrame,
@@ -76,33 +109,30 @@ def stream_territory_category_units(lines_path: str, header: DataFrame, customer
         [], "country_region_code string, territory_name string, product_category_name string, "
             "total_sales_quantity bigint"))
 
+    pending = _PendingLines(_with_customer(header, customer), root)
+
+    def add(totals: DataFrame, lines: DataFrame) -> DataFrame:
+        wh = Warehouse(build_fact_sales(lines, header, customer), product, territory, None)
+        return totals.unionByName(territory_category_sales(wh)).groupBy(*keys).agg(
+            F.sum("total_sales_quantity").cast("bigint").alias("total_sales_quantity"))
+
     def each(batch: DataFrame, batch_id: int) -> None:
-        wh = Warehouse(build_fact_sales(batch, header, customer), product, territory, None)
-        merged = table.latest_before(batch_id).unionByName(territory_category_sales(wh))
-        table.write(merged.groupBy(*keys).agg(
-            F.sum("total_sales_quantity").cast("bigint").alias("total_sales_quantity")),
-            batch_id)
+        lines = pending.with_batch(batch, batch_id)
+        table.write(add(table.latest_before(batch_id), lines), batch_id)
 
     _run(read_stream(spark, lines_path, SALES_ORDER_DETAIL), each, checkpoint)
-    return table.current()
+    return add(table.current(), pending.current())
 
 
 def stream_daily_revenue(lines_path: str, header: DataFrame, root: str,
                          checkpoint: str) -> DataFrame:
-    """Gross revenue and units per order day, updated as order lines stream in.
-
-    Lines whose header isn't there yet wait in ``root/pending`` and join the next
-    micro-batch.  The returned table also counts those whose header has appeared since,
-    so a run without new lines is complete too.
-    """
+    """Gross revenue and units per order day, updated as order lines stream in."""
     spark = header.sparkSession
     days = header.dropDuplicates().select("sales_order_id",
                                           F.to_date("order_date").alias("order_day"))
     table = VersionedTable(spark, root, lambda: spark.createDataFrame(
         [], "order_day date, revenue decimal(38,4), units bigint"))
-
-    pending = VersionedTable(spark, f"{root}/pending", lambda: spark.createDataFrame(
-        [], "sales_order_id bigint, unit_price decimal(19,4), order_qty int"))
+    pending = _PendingLines(header, root)
 
     def add(totals: DataFrame, lines: DataFrame) -> DataFrame:
         update = lines.join(days, "sales_order_id").groupBy("order_day").agg(
@@ -114,9 +144,7 @@ def stream_daily_revenue(lines_path: str, header: DataFrame, root: str,
             F.sum("units").cast("bigint").alias("units"))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        lines = pending.latest_before(batch_id)
-        lines = lines.unionByName(batch.select(lines.columns))
-        pending.write(lines.join(days, "sales_order_id", "left_anti"), batch_id)
+        lines = pending.with_batch(batch, batch_id)
         table.write(add(table.latest_before(batch_id), lines), batch_id)
 
     _run(read_stream(spark, lines_path, SALES_ORDER_DETAIL), each, checkpoint)

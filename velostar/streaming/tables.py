@@ -19,18 +19,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from velostar.session import read_if_present
 
 
-def _committed_ids(spark: SparkSession, root: str) -> list[int]:
-    marks = read_if_present(lambda: spark.read.json(f"{root}/_commits"))
-    if marks is None:
-        return []
-    return sorted(r["batch"] for r in marks.select("batch").collect())
+def _commits(spark: SparkSession, root: str) -> DataFrame:
+    """The ids of all committed micro-batches, as column ``batch``."""
+    marks = read_if_present(lambda: spark.read.schema("batch long").json(f"{root}/_commits/*"))
+    return spark.createDataFrame([], "batch long") if marks is None else marks
 
 
 def _commit(spark: SparkSession, root: str, batch: int) -> None:
@@ -56,13 +55,14 @@ class AdditiveLog:
             f"{self.root}/log/batch={batch_id}")
         _commit(self.spark, f"{self.root}/log", batch_id)
 
-    def table(self) -> DataFrame:
-        """Current totals: committed log entries summed per key."""
-        ids = _committed_ids(self.spark, f"{self.root}/log")
-        if not ids:
-            return self.spark.createDataFrame([], self.schema)
-        log = self.spark.read.parquet(f"{self.root}/log").where(F.col("batch").isin(ids))
-        return self._aggregate(log.drop("batch")).select(*self.schema.fieldNames())
+    def table(self, more: DataFrame) -> DataFrame:
+        """Current totals: committed log entries and the rows of ``more``, summed per key."""
+        log = read_if_present(lambda: self.spark.read.parquet(f"{self.root}/log/batch=*"))
+        if log is not None:
+            log = self.spark.read.schema(log.schema.add("batch", "long")).parquet(f"{self.root}/log")
+            log = log.join(_commits(self.spark, f"{self.root}/log"), "batch", "left_semi")
+            more = more.unionByName(log.drop("batch"))
+        return self._aggregate(more).select(*self.schema.fieldNames())
 
 
 class VersionedTable:
@@ -72,14 +72,14 @@ class VersionedTable:
         self.spark, self.root, self.initial = spark, root.rstrip("/"), initial
 
     def latest_before(self, batch_id: int) -> DataFrame:
-        ids = [i for i in _committed_ids(self.spark, self.root) if i < batch_id]
-        if not ids:
-            return self.initial()
-        return self.spark.read.parquet(f"{self.root}/v={ids[-1]}")
+        return self._latest(F.col("batch") < batch_id)
 
     def current(self) -> DataFrame:
-        ids = _committed_ids(self.spark, self.root)
-        return self.initial() if not ids else self.spark.read.parquet(f"{self.root}/v={ids[-1]}")
+        return self._latest(F.lit(True))
+
+    def _latest(self, among: Column) -> DataFrame:
+        last = _commits(self.spark, self.root).where(among).agg(F.max("batch")).first()[0]
+        return self.initial() if last is None else self.spark.read.parquet(f"{self.root}/v={last}")
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/v={batch_id}")
