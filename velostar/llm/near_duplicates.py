@@ -7,9 +7,10 @@ All links count, none is estimated:
 2. If two sets are similar enough, many of the first shingles of each are in both, in any order
    common to all.  Documents with fewer shingles that occur elsewhere have no links and are
    done; only the texts of the others go on.
-3. They also share one of an even shorter list of first shingles.  Shingles that many documents have come last in that order; a table
-   of counts of fixed size says which.  Documents that share a first shingle and have sets of
-   about the same size, directly or over others, form a block.
+3. They also share one of an even shorter list of first shingles.  In that order shingles come
+   by the number of remaining documents that have them, so passages that many documents
+   share don't connect the rest of their texts.  Documents that share a first shingle and have
+   sets of about the same size, directly or over others, form a block.
 4. Blocks are compared in tiles of bounded size.  Large blocks are split by set size, since
    very different sizes can't link, and then by chance; first each part is compared within
    itself, and parts meet only where that leaves a block in several pieces.
@@ -27,12 +28,14 @@ All links count, none is estimated:
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -45,6 +48,9 @@ from velostar.session import storage_path
 #: Counters for shingle frequencies, as a power of two.
 _COUNTER_BITS = 18
 
+#: From how many doublings of the mean on shingles count as very common.
+_VERY_COMMON = 6
+
 #: Documents compared in one tile, and bits of a set's bitmap.
 TILE, BITMAP = 2000, 2048
 
@@ -126,19 +132,18 @@ def _common(texts: DataFrame, size: int) -> np.ndarray:
     return np.maximum(np.log2((counts + 1) / (counts.mean() + 1)), 0).astype(np.int8)
 
 
-def _chosen(hashes: np.ndarray, firsts: np.ndarray, common: np.ndarray, threshold: Fraction,
+def _chosen(firsts: np.ndarray, rank: np.ndarray, threshold: Fraction,
             more: Fraction = Fraction(0)) -> tuple[np.ndarray, np.ndarray]:
-    """The first shingles of each set, rare ones before common ones, and their sets: as many as a
-    similar set may lack, one more, and ``more`` of the set's size."""
+    """Places of the first shingles of each set, those of low ``rank`` before others, and their
+    sets: as many as a similar set may lack, one more, and ``more`` of the set's size."""
     n = np.diff(firsts)
     owner = np.repeat(np.arange(len(n)), n)
-    rank = common[hashes >> np.uint64(64 - _COUNTER_BITS)]
     order = np.argsort(rank, kind="stable")  # hashes are in order within a text
     order = order[np.argsort(owner[order].astype(np.uint32), kind="stable")]
     need = -(-n * threshold.numerator // threshold.denominator)
     count = n - need + 1 + n * more.numerator // more.denominator
     chosen = order[np.arange(len(order)) - firsts[:-1][owner] < count[owner]]
-    return hashes[chosen], owner[chosen]
+    return chosen, owner[chosen]
 
 
 def _shared_shingles(texts: DataFrame, common: np.ndarray, size: int, threshold: Fraction,
@@ -150,7 +155,9 @@ def _shared_shingles(texts: DataFrame, common: np.ndarray, size: int, threshold:
         for batch in batches:
             for a, b, hashes, firsts in _each_slice(batch.column(0), size):
                 digests, first = np.unique(_digest(hashes, firsts, 1), return_index=True)
-                hashes, owner = _chosen(hashes, firsts, shared.value, threshold, MORE)
+                chosen, owner = _chosen(
+                    firsts, shared.value[hashes >> np.uint64(64 - _COUNTER_BITS)], threshold, MORE)
+                hashes = hashes[chosen]
                 number = np.zeros(b - a, np.uint32)
                 number[first] = np.arange(1, len(first) + 1)  # equal sets count once
                 hashes, number = hashes[number[owner] > 0], number[owner][number[owner] > 0]
@@ -197,31 +204,83 @@ def _shared_shingles(texts: DataFrame, common: np.ndarray, size: int, threshold:
             .mapInArrow(count, "x bigint, shared bigint").groupBy("x").agg(F.sum("shared").alias("shared")))
 
 
-def _first_shingles(docs: DataFrame, common: np.ndarray, size: int, threshold: Fraction,
-                    buckets: int) -> DataFrame:
-    """Pairs of documents that share a first shingle, enough to connect all that do."""
-    shared = docs.sparkSession.sparkContext.broadcast(common)
+def _ranked_shingles(docs: DataFrame, common: np.ndarray, size: int, buckets: int) -> DataFrame:
+    """The shingles of all documents with their ranks: how many documents have them, in doublings.
+
+    Each slice of documents comes back in several rows; ``owners`` are places in its ``ids``,
+    which one of the rows has.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(common)  # of fixed size
+    schema = "bucket int, slice bigint, ids binary, hashes binary, owners binary, ranks binary"
+    names = ["bucket", "slice", "ids", "hashes", "owners", "ranks"]
+    kinds = [pa.int32(), pa.int64(), *[pa.binary()] * 4]
 
     def pack(batches):
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for a, b, hashes, firsts in _each_slice(batch.column(1), size):
-                n = np.diff(firsts)
-                chosen, owner = _chosen(hashes, firsts, shared.value, threshold)
-                band = np.log(np.maximum(n, 1)) * (2 / np.log(threshold.denominator / threshold.numerator))
-                hashes, bands, smallest, pairs = _by_hash(
-                    chosen, band.astype(np.uint16)[owner], ids[a:b][owner])
-                bucket = (hashes >> np.uint64(20)) % np.uint64(buckets)
-                order = np.argsort(bucket, kind="stable")
-                hashes, bands, smallest = hashes[order], bands[order], smallest[order]
-                edges = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
-                rows = [(k, hashes[i:j].tobytes(), bands[i:j].tobytes(), _narrow(smallest[i:j]))
-                        for k, (i, j) in enumerate(zip(edges, edges[1:])) if j > i]
-                if pairs.size:  # found here; passed on as they are
-                    rows.append((int(pairs[0, 0]) % buckets, None, None, pairs.tobytes()))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(
-                        (pa.int32(), *[pa.binary()] * 3))], ["bucket", "hashes", "bands", "ids"])
+                # Named by its content, so that a task that runs again gives the same name.
+                content = hashlib.blake2b(ids[a:b].tobytes() + firsts.tobytes() + hashes.tobytes(), digest_size=8)
+                name = int.from_bytes(content.digest(), "little", signed=True)
+                owners = np.repeat(np.arange(b - a, dtype=np.uint32), np.diff(firsts))
+                rank = shared.value[hashes >> np.uint64(64 - _COUNTER_BITS)]
+                # Very common shingles come last in any case and needn't meet to be counted.
+                bucket = np.where(rank >= _VERY_COMMON, buckets, (hashes >> np.uint64(20)) % np.uint64(buckets))
+                order = np.argsort(bucket.astype(np.uint32), kind="stable")
+                edges = np.searchsorted(bucket[order], np.arange(buckets + 2, dtype=np.uint64))
+                rows = [(k, name, None, hashes[x].tobytes(), owners[x].tobytes(), None)
+                        for k, x in enumerate(order[i:j] for i, j in zip(edges[:-1], edges[1:-1])) if len(x)]
+                x = order[edges[-2]:]
+                rows.append((name % buckets, name, ids[a:b].tobytes(), hashes[x].tobytes(), owners[x].tobytes(),
+                             (rank[x] + np.int8(64)).tobytes()))
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+
+    def count(batches):
+        met: dict[int, list[tuple]] = {}
+        for batch in batches:
+            ranked = pc.is_valid(batch.column(5))
+            yield batch.filter(ranked)
+            for row in batch.filter(pc.invert(ranked)).to_pylist():
+                met.setdefault(row["bucket"], []).append((row["slice"], row["hashes"], row["owners"]))
+        for bucket, rows in met.items():
+            hashes = np.concatenate([np.frombuffer(r[1], np.uint64) for r in rows])
+            _, place, times = np.unique(hashes, return_inverse=True, return_counts=True)
+            ranks = np.log2(times).astype(np.int8)[place]
+            ends = np.cumsum([len(r[1]) // 8 for r in rows])
+            ranked = [(bucket, name, None, own, owners, rank.tobytes())
+                      for (name, own, owners), rank in zip(rows, np.split(ranks, ends[:-1]))]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*ranked), kinds)], names)
+
+    return docs.mapInArrow(pack, schema).repartition(buckets, "bucket").mapInArrow(count, schema)
+
+
+def _first_shingles(docs: DataFrame, common: np.ndarray, size: int, threshold: Fraction,
+                    buckets: int) -> DataFrame:
+    """Pairs of documents that share a first shingle, enough to connect all that do."""
+    def pack(table: pa.Table) -> pa.Table:
+        ids = np.frombuffer(next(x for x in table["ids"].to_pylist() if x is not None), np.int64)
+        hashes, owners, ranks = (np.frombuffer(b"".join(table[c].to_pylist()), kind) for c, kind in (
+            ("hashes", np.uint64), ("owners", np.uint32), ("ranks", np.int8)))
+        order = np.lexsort((hashes, owners))
+        hashes, owners, ranks = hashes[order], owners[order], ranks[order]
+        new = np.ones(len(hashes), bool)  # slices of repeated rows have one name
+        new[1:] = (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])
+        hashes, owners, ranks = hashes[new], owners[new], ranks[new]
+        firsts = np.searchsorted(owners, np.arange(len(ids) + 1))
+        chosen, owner = _chosen(firsts, ranks, threshold)
+        chosen, owner = chosen[ranks[chosen] > 0], owner[ranks[chosen] > 0]  # others have them too
+        band = np.log(np.maximum(np.diff(firsts), 1)) * (2 / np.log(threshold.denominator / threshold.numerator))
+        hashes, bands, smallest, pairs = _by_hash(hashes[chosen], band.astype(np.uint16)[owner], ids[owner])
+        bucket = (hashes >> np.uint64(20)) % np.uint64(buckets)
+        order = np.argsort(bucket, kind="stable")
+        hashes, bands, smallest = hashes[order], bands[order], smallest[order]
+        edges = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
+        rows = [(k, hashes[i:j].tobytes(), bands[i:j].tobytes(), _narrow(smallest[i:j]))
+                for k, (i, j) in enumerate(zip(edges, edges[1:])) if j > i]
+        # Pairs found here are passed on as they are.
+        rows.append((int(ids[0]) % buckets, None, None, pairs.tobytes()))
+        return pa.table([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 3))],
+                        ["bucket", "hashes", "bands", "ids"])
 
     def meet(batches):
         found: dict[int, list[tuple[np.ndarray, ...]]] = {}
@@ -238,7 +297,8 @@ def _first_shingles(docs: DataFrame, common: np.ndarray, size: int, threshold: F
             near = np.flatnonzero((hashes[1:] == hashes[:-1]) & (bands[1:] - bands[:-1] <= 2))
             yield _edges(stars(*np.concatenate([pairs, [ids[near], ids[near + 1]]], axis=1)))
 
-    return (docs.mapInArrow(pack, "bucket int, hashes binary, bands binary, ids binary")
+    return (_ranked_shingles(docs, common, size, buckets).groupBy("slice")
+            .applyInArrow(pack, "bucket int, hashes binary, bands binary, ids binary")
             .repartition(buckets, "bucket").mapInArrow(meet, "a bigint, b bigint"))
 
 
@@ -388,14 +448,15 @@ def group(docs: DataFrame, threshold: str = "0.75", size: int = 5, id_col: str =
     first = checkpointed(whole.groupBy("n", "x", "y").agg(F.min("id").alias("first")))
     same = checkpointed(whole.join(first, ["n", "x", "y"]).select("id", "first", "n").distinct())
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shared = _shared_shingles(texts.select("text"), _common(texts, size), size, limit, max(8, buckets // 3))
+    common = _common(texts, size)
+    shared = _shared_shingles(texts.select("text"), common, size, limit, max(8, buckets // 3))
     # A similar set may be smaller and then looks up fewer shingles; all of those are shared.
     enough = F.floor(F.col("n") * float(limit)) * MORE.numerator / MORE.denominator
     open_ = same.where("id = first").join(first, ["first", "n"]).join(shared, "x").where(F.col("shared") >= F.floor(enough))
     folder = storage_path(spark, "near_duplicates", uuid.uuid4().hex)
     texts.join(open_.select("id", "n").distinct(), "id").write.parquet(folder)
     texts = spark.read.schema("id bigint, text string, n bigint").parquet(folder)
-    near = _first_shingles(texts.select("id", "text"), _common(texts, size), size, limit, buckets)
+    near = _first_shingles(texts.select("id", "text"), common, size, limit, buckets)
     blocks = connected_components(near).select(F.col("node").alias("id"), F.col("component").alias("block"))
     blocks = checkpointed(blocks.join(texts.select("id", "n").distinct(), "id"))
     links = _in_blocks(texts.select("id", "text"), blocks, size, limit)
