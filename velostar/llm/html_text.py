@@ -6,9 +6,10 @@ from one template share their paths.  Parts that are never article text (menus,
 headers, footers, sidebars, notices, adverts, forms, reader comments, scripts and
 styles) are left out by tag, class, id or role.
 
-A page votes for its deepest container that holds most of its text.  Spark counts the
-votes of each host, and every page is then read again: it gives the text below the
-host's winning path, or below the page's own choice if it lacks that path.
+A page votes for its deepest container that holds all text that is left, or for the article
+or main element around that.  Spark counts the votes of each host, and every page is then
+read again.  If the host's pages agree on an article or main element that holds most of the
+page's text, what stands beside it is left out.  Otherwise all text that is left is given.
 
 * Null or empty pages have an empty text.  Pages whose address has no host form one
   group.  Ties in the vote go to the path that sorts last.
@@ -18,6 +19,7 @@ host's winning path, or below the page's own choice if it lacks that path.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from html import unescape
@@ -61,7 +63,10 @@ _BLOCKS = frozenset(
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
-#: Share of a page's text that a container must hold to get the page's vote.
+#: Elements that hold an article.
+_ARTICLES = frozenset(("article", "main"))
+
+#: Share of a page's text that counts as most of it.
 MOST = 0.8
 
 
@@ -137,28 +142,22 @@ def blocks(html: str) -> Iterator[tuple[str, str]]:
 
 
 def own_choice(found: list[tuple[str, str]]) -> str:
-    """The deepest container path that holds most of the blocks' text."""
-    total = sum(len(t) for _, t in found)
-    held: dict[str, int] = {}
-    for path, text in found:
-        while True:
-            held[path] = held.get(path, 0) + len(text)
-            if not path:
-                break
-            path = path.rpartition("/")[0]
-    return max((p for p, n in held.items() if n >= MOST * total), key=lambda p: (p.count("/"), held[p], p),
-               default="")
+    """The deepest container path that holds all blocks, or the article or main element around it."""
+    steps = os.path.commonprefix([path.split("/") for path, _ in found])
+    for k, step in enumerate(steps):
+        if step.partition(".")[0] in _ARTICLES:
+            return "/".join(steps[:k + 1])
+    return "/".join(steps)
 
 
 def main_text(html: str, winner: str | None) -> str:
-    """The text below the winning path, or below the page's own choice without it."""
+    """The text of the article or main element that won, or all text without it."""
     found = list(blocks(html))
-    for path in (winner, own_choice(found)):
-        if path is not None:
-            inside = [t for p, t in found if p == path or p.startswith(path + "/")]
-            if inside:
-                return "\n".join(inside)
-    return ""
+    if winner and winner.rpartition("/")[2].partition(".")[0] in _ARTICLES:
+        inside = [(p, t) for p, t in found if p == winner or p.startswith(winner + "/")]
+        if sum(len(t) for _, t in inside) >= MOST * sum(len(t) for _, t in found):
+            found = inside
+    return "\n".join(t for _, t in found)
 
 
 def _votes(texts: pa.Array) -> Parts:
