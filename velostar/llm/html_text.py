@@ -4,7 +4,8 @@ Each page is read into blocks of text, every block with the path of containers i
 stands in.  A path step is a tag with its classes, digits left out, so that pages made
 from one template share their paths.  Parts that are never article text (menus,
 headers, footers, sidebars, notices, adverts, forms, reader comments, scripts and
-styles) are left out by tag, class, id or role.
+styles) are left out by tag, class, id or role.  Names say little about wrappers, so a part
+stays if it holds the page's only article, or most of the text where the article stands.
 
 A page votes for its deepest container that holds all text that is left, or for the article
 or main element around that.  Spark counts the votes of each host, and every page is then
@@ -21,8 +22,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -42,15 +43,18 @@ _RAW = frozenset("script style textarea title noscript template xmp iframe".spli
 
 #: Elements that are never part of an article's text.
 _LEFT_OUT = _RAW | frozenset(
-    "head nav header footer aside form button select dialog menu svg canvas object".split())
+    "head nav header footer aside button select dialog menu svg canvas object".split())
 
-#: Words in a class, id or role that mark a part as something else than article text.
+#: Whole names in a class, id or role that mark a part as something else than article text.
 _ASIDE = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner "
     "sidebar aside widget related recommended nav navbar navigation menu breadcrumb breadcrumbs "
     "header masthead footer copyright comment comments disqus respond reply replies cookie cookies "
     "consent notice notices notification alert popup modal overlay newsletter subscribe signup "
-    "login share sharing social search form toolbar pagination pager contentinfo complementary".split())
+    "login share sharing social search form toolbar pagination pager contentinfo complementary "
+    "site-header page-header site-footer page-footer main-nav site-nav nav-menu main-menu "
+    "comment-list comments-area comment-body comment-form related-posts related-articles "
+    "share-buttons social-share social-links cookie-banner cookie-notice ad-container ad-banner".split())
 
 #: Elements that hold blocks; their paths are voted on.
 _CONTAINERS = frozenset(
@@ -63,6 +67,9 @@ _BLOCKS = frozenset(
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
+#: Elements that end where the next one of their kind begins.
+_UNCLOSED = frozenset("p li dt dd option".split())
+
 #: Elements that hold an article.
 _ARTICLES = frozenset(("article", "main"))
 
@@ -71,8 +78,8 @@ MOST = 0.8
 
 
 def _is_aside(attributes: str) -> bool:
-    return any(not _ASIDE.isdisjoint(re.split(r"[^a-z]+", "".join(m[1:]).lower()))
-               for m in _NAMES.findall(attributes))
+    return any(name.strip("-_0123456789") in _ASIDE
+               for m in _NAMES.findall(attributes) for name in "".join(m[1:]).lower().split())
 
 
 def _step(tag: str, attributes: str) -> str:
@@ -83,27 +90,39 @@ def _step(tag: str, attributes: str) -> str:
     return tag
 
 
-def blocks(html: str) -> Iterator[tuple[str, str]]:
+class _Open(NamedTuple):
+    """An open element: its tag, its container path and the numbers of the doubtful parts around."""
+
+    tag: str
+    path: str
+    parts: tuple[int, ...] = ()
+
+
+def blocks(html: str) -> list[tuple[str, str]]:
     """The container path and the text of each block that may belong to an article."""
-    stack: list[tuple[str, str]] = [("", "")]  # open containers: tag and path
+    stack = [_Open("", "")]
     skipped: list[str] = []  # open elements from the one that is left out
     text: list[str] = []
+    found: list[tuple[str, str, tuple[int, ...]]] = []
+    beside: list[bool] = []  # for each doubtful part, whether it stands outside all articles
+    holders: set[int] = set()  # doubtful parts that are or hold an article
+    has_article = False  # outside all doubtful parts
     at, end = 0, len(html)
 
-    def flush() -> Iterator[tuple[str, str]]:
+    def flush() -> None:
         if text:
             if joined := " ".join(unescape("".join(text)).split()):
-                yield stack[-1][1], joined
+                found.append((stack[-1].path, joined, stack[-1].parts))
             text.clear()
 
     while at < end:
-        found = _MARKUP.search(html, at)
+        markup = _MARKUP.search(html, at)
         if not skipped:
-            text.append(html[at:found.start() if found else end])
-        if not found:
+            text.append(html[at:markup.start() if markup else end])
+        if not markup:
             break
-        at = found.end()
-        closing, tag, attributes = found.groups()
+        at = markup.end()
+        closing, tag, attributes = markup.groups()
         if tag is None:
             continue
         tag = tag.lower()
@@ -111,7 +130,7 @@ def blocks(html: str) -> Iterator[tuple[str, str]]:
             if closing and tag in skipped:
                 while skipped.pop() != tag:
                     pass
-            elif not closing and tag in ("article", "main") and skipped[0] in ("nav", "header", "head"):
+            elif not closing and tag in _ARTICLES and skipped[0] in ("nav", "header", "head"):
                 skipped.clear()  # a menu that was never closed
             elif not closing and tag == skipped[-1] and tag not in _VOID:
                 skipped.append(tag)
@@ -119,26 +138,52 @@ def blocks(html: str) -> Iterator[tuple[str, str]]:
                 skipped.clear()
             if skipped or closing:
                 continue
-        if not closing and tag not in _VOID and tag not in ("html", "body") and (
-                tag in _LEFT_OUT or _is_aside(attributes)) and not attributes.endswith("/"):
-            yield from flush()
+        inner = stack[-1].tag  # other than containers only doubtful parts are on the stack
+        if not closing and inner in _UNCLOSED and (
+                tag == inner or inner == "p" and (tag in _CONTAINERS or tag in _BLOCKS)):
+            flush()
+            stack.pop()
+        doubtful = not closing and tag not in _VOID and tag not in ("html", "body") and (
+            tag == "form" or _is_aside(attributes)) and not attributes.endswith("/")
+        if not closing and tag in _LEFT_OUT and not attributes.endswith("/"):
+            flush()
             if tag in _RAW:
                 stop = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
                 at = stop.end() if stop else end
             else:
                 skipped.append(tag)
-        elif tag in _CONTAINERS:
-            yield from flush()
-            if not closing:
-                stack.append((tag, f"{stack[-1][1]}/{_step(tag, attributes)}"))
-            elif any(t == tag for t, _ in stack):
-                while stack.pop()[0] != tag:
+        elif closing and (tag in _CONTAINERS or beside and any(x.tag == tag for x in stack)):
+            flush()
+            if any(x.tag == tag for x in stack):
+                while stack.pop().tag != tag:
                     pass
+        elif not closing and (doubtful or tag in _CONTAINERS):
+            flush()
+            path, parts = stack[-1].path, stack[-1].parts
+            if tag in _ARTICLES and not doubtful:
+                holders.update(parts)
+                has_article |= not parts
+            if doubtful:
+                if tag in _ARTICLES and not parts:
+                    holders.add(len(beside))
+                parts += (len(beside),)
+                beside.append(not any(x.tag in _ARTICLES for x in stack))
+            stack.append(_Open(tag, f"{path}/{_step(tag, attributes)}" if tag in _CONTAINERS else path, parts))
         elif tag in _BLOCKS:
-            yield from flush()
+            flush()
         elif tag == "br":
             text.append(" ")
-    yield from flush()
+        elif not closing and tag == stack[-1].tag:
+            stack.append(stack[-1])
+    flush()
+    held = [0] * len(beside)
+    for _, t, parts in found:
+        for part in parts:
+            held[part] += len(t)
+    most = MOST * sum(len(t) for _, t, _ in found)
+    kept = {part for part, size in enumerate(held) if not (has_article and beside[part]) and (
+        size >= most or part in holders and not has_article)}
+    return [(path, t) for path, t, parts in found if kept.issuperset(parts)]
 
 
 def own_choice(found: list[tuple[str, str]]) -> str:
@@ -152,7 +197,7 @@ def own_choice(found: list[tuple[str, str]]) -> str:
 
 def main_text(html: str, winner: str | None) -> str:
     """The text of the article or main element that won, or all text without it."""
-    found = list(blocks(html))
+    found = blocks(html)
     if winner and winner.rpartition("/")[2].partition(".")[0] in _ARTICLES:
         inside = [(p, t) for p, t in found if p == winner or p.startswith(winner + "/")]
         if sum(len(t) for _, t in inside) >= MOST * sum(len(t) for _, t in found):
@@ -163,7 +208,7 @@ def main_text(html: str, winner: str | None) -> str:
 def _votes(texts: pa.Array) -> Parts:
     paths = []
     for html in texts.to_pylist():
-        found = list(blocks(html)) if html else []
+        found = blocks(html) if html else []
         paths.append(own_choice(found) if found else None)
     yield len(paths), [pa.array(paths, pa.string())]
 
