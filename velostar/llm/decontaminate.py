@@ -5,17 +5,22 @@ hashes the words it selects at every position, in the benchmark and in the docum
 equal hashes are hits.  A hit fixes how item and document line up; the words around it are
 then compared one by one, and the best stretch counts if enough of its words are equal.
 
+Short items have seeds of their own: two of the equal parts that the item falls into, two more
+than words may be replaced.  Two parts are always whole, so no such item is missed.  Its equal
+words count wherever they stand.  The shortest items have to occur word by word.
+
 Words are runs of digits, letters (A-Z lower-cased) and non-ASCII characters, so
 punctuation and line ends don't matter.
 
 The benchmark is read in slices of bounded size, and the documents once for each slice.
 
-* Null and empty texts match nothing, nor do items with fewer words than a mask spans.
+* Null and empty texts match nothing.
 * Repeated rows each get their own result.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -34,6 +39,9 @@ MASKS = ("1101100101", "1110010011", "1011011001")
 #: Equal words that a stretch needs, or this share of an item with fewer words.
 MIN_EQUAL, MIN_SHARE = 13, 0.75
 
+#: Items with fewer words than this have no words replaced.
+MIN_REPLACED = 10
+
 #: Words of benchmark text held by a task at once.
 SLICE_WORDS = 1_000_000
 
@@ -42,6 +50,27 @@ _BITS = 20
 _LEAK = fields(item_id=LongType(), first_word=IntegerType(), n_words=IntegerType(), n_equal=IntegerType())
 
 
+def equal_needed(n_words: int) -> int:
+    """How many words of an item a document must have."""
+    return n_words if n_words < MIN_REPLACED else min(MIN_EQUAL, math.ceil(MIN_SHARE * n_words))
+
+
+def is_short(n_words: int) -> bool:
+    """Whether a share of the item is enough."""
+    return MIN_SHARE * n_words < MIN_EQUAL
+
+
+def item_masks(n_words: int) -> tuple[str, ...]:
+    """The masks that find an item with so many words."""
+    if not is_short(n_words):
+        return MASKS
+    replaced = n_words - equal_needed(n_words)
+    if not replaced:
+        return ("1" * n_words,) if n_words else ()
+    part = n_words // (replaced + 2)
+    return tuple("1" * part + "0" * (part * gap) + "1" * part for gap in range(replaced + 1))
+
+
 def seed_hashes(words: np.ndarray, mask: str) -> np.ndarray:
     """The hash of the selected words at every position where the mask fits."""
     n = max(0, len(words) - len(mask) + 1)
@@ -66,6 +95,7 @@ class SeedIndex:
     items: list
     words: np.ndarray
     firsts: np.ndarray
+    masks: tuple[str, ...]
     hashes: tuple[np.ndarray, ...]
     places: tuple[np.ndarray, ...]
     seen: tuple[np.ndarray, ...]
@@ -74,20 +104,25 @@ class SeedIndex:
     def build(cls, items: list, texts: list[str]) -> SeedIndex:
         words, firsts = word_hashes(*tb.utf8(pa.array(texts, pa.string())))
         owner, parts = tb.owners(firsts), []
-        for mask in MASKS:
+        sizes: dict[str, list[int]] = {}  # of the items that a mask is for
+        for size in np.unique(np.diff(firsts)).tolist():
+            for mask in item_masks(size):
+                sizes.setdefault(mask, []).append(size)
+        for mask, wanted in sizes.items():
             hashes = seed_hashes(words, mask)
-            inside = np.flatnonzero(owner[:len(hashes)] == owner[len(mask) - 1:][:len(hashes)])
+            used = np.isin(np.diff(firsts), wanted)[owner[:len(hashes)]]
+            inside = np.flatnonzero(used & (owner[:len(hashes)] == owner[len(mask) - 1:][:len(hashes)]))
             places = inside[np.argsort(hashes[inside], kind="stable")]
             seen = np.zeros(1 << _BITS, bool)
             seen[hashes[places] >> np.uint64(64 - _BITS)] = True
             parts.append((hashes[places], places, seen))
-        return cls(items, words, firsts, *map(tuple, zip(*parts)))
+        return cls(items, words, firsts, tuple(sizes), *(tuple(p[k] for p in parts) for k in range(3)))
 
     def leaks(self, data: np.ndarray, offsets: np.ndarray) -> dict[int, list[dict]]:
         """The items found in each text, by the text's number."""
         words, firsts = word_hashes(data, offsets)
-        hits = []
-        for mask, hashes, places, seen in zip(MASKS, self.hashes, self.places, self.seen):
+        hits = [np.zeros((2, 0), np.int64)]
+        for mask, hashes, places, seen in zip(self.masks, self.hashes, self.places, self.seen):
             own = seed_hashes(words, mask)
             at = np.flatnonzero(seen[own >> np.uint64(64 - _BITS)])
             low, high = (np.searchsorted(hashes, own[at], side) for side in ("left", "right"))
@@ -102,11 +137,14 @@ class SeedIndex:
         found: dict[tuple[int, int], dict] = {}
         for d, i, start in lines.T.tolist():
             a, b = max(start, int(firsts[d])), min(start + int(self.firsts[i + 1] - self.firsts[i]), int(firsts[d + 1]))
-            skip = a - start + int(self.firsts[i])
+            size, skip = int(self.firsts[i + 1] - self.firsts[i]), a - start + int(self.firsts[i])
             equal = words[a:b] == self.words[skip:skip + b - a]
             first, last = _best_stretch(equal)
             n_equal = int(equal[first:last].sum())
-            if n_equal >= min(MIN_EQUAL, MIN_SHARE * (self.firsts[i + 1] - self.firsts[i])) and (
+            if n_equal < equal_needed(size) <= equal.sum() and is_short(size):
+                same = np.flatnonzero(equal)
+                first, last, n_equal = int(same[0]), int(same[-1]) + 1, len(same)
+            if n_equal >= equal_needed(size) and (
                     n_equal > found.get((d, i), {"n_equal": 0})["n_equal"]):
                 found[d, i] = {"item_id": self.items[i], "first_word": a + first - int(firsts[d]),
                                "n_words": last - first, "n_equal": n_equal}
