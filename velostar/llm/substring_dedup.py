@@ -14,6 +14,10 @@ texts as they come, so overlaps count.  All such strings are found:
    prefix of each entry with the winner over it, so no byte known to be equal is compared again.
 4. Suffixes that share the anchor now follow each other, and their strings are compared.
 
+A passage that very many documents share has as many different blocks around each of its ends,
+all with one anchor.  The strings of such blocks don't meet in one task: each task settles those
+that it has several times, and Spark finds the first occurrence of the others by their hash.
+
 * Null texts count as empty.  Texts shorter than ``length`` stay whole.
 * Rows that repeat both id and text are one document and get the same result.  Rows without an
   id come first.
@@ -31,12 +35,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 
 from velostar.llm import textbytes as tb
-from velostar.llm.rows import fields, map_texts
+from velostar.llm.rows import checkpointed, fields, map_texts
 from velostar.session import storage_path
 
 #: Strings whose smallest gram is looked for at once; the gram has the other bytes.
 _WINDOW = 80
 
+#: Different blocks around one anchor that a task compares at once.
+MAX_GROUP = 10_000
+
+#: Strings of larger groups that a task holds at once.
+_STRINGS = 200_000
+
 _BLOCK = np.dtype([("gram", "u4"), ("digest", "u8"), ("start", "u4"), ("doc", "u2"), ("n", "u1"), ("left", "u1")])
 _FOUND = "id bigint, hash bigint, start int, n int, gram bigint, anchor int, whole boolean"
 
@@ -239,20 +249,35 @@ def _read_run(shared: bytes, rests: bytes, sizes: bytes, fronts: bytes, places:
         at, front = at + size, front + left
 
 
+def _strings(texts: list[bytes], place: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The block, the start and the hash of every string in some blocks."""
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    n = place["n"].astype(np.int64)
+    begins = np.cumsum(n + length - 1) - n - length + 1
+    owner = np.repeat(np.arange(len(n)), n)
+    nth = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)
+    at = begins[owner] + nth
+    return owner, place["start"][owner] + nth, tb.range_hashes(tb.byte_values(data), at, at + length)
+
+
+def _ranges(owner: np.ndarray, start: np.ndarray, place: np.ndarray) -> list[np.ndarray]:
+    """Strings as runs of neighbours: id, hash, first start and number."""
+    order = np.lexsort((start, owner))
+    owner, start = owner[order], start[order]
+    new = np.ones(len(owner), bool)
+    new[1:] = (owner[1:] != owner[:-1]) | (start[1:] != start[:-1] + 1)
+    first = np.flatnonzero(new)
+    return [place["id"][owner[first]], place["hash"][owner[first]], start[first].astype(np.int32),
+            np.diff(first, append=len(owner)).astype(np.int32)]
+
+
 def _merge_suffixes(length: int):
     gram = length - _WINDOW + 1
 
     def compare(group: list[tuple[bytes, np.void]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The strings of blocks around one anchor that an earlier block has too."""
         place = np.array([p for _, p in group], _PLACE)
-        data = np.frombuffer(b"".join(t for t, _ in group), np.uint8)
-        n = place["n"].astype(np.int64)
-        begins = np.cumsum(n + length - 1) - n - length + 1
-        owner = np.repeat(np.arange(len(n)), n)
-        nth = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)
-        at = begins[owner] + nth
-        hashes = tb.range_hashes(tb.byte_values(data), at, at + length)
-        start = place["start"][owner] + nth
+        owner, start, hashes = _strings([t for t, _ in group], place, length)
         rank = np.empty(len(place), np.int64)  # blocks in document order
         order = np.lexsort((place["hash"], place["id"]))
         key = place[["id", "hash"]][order]
@@ -282,20 +307,64 @@ def _merge_suffixes(length: int):
             yield found(compare(group))
 
     def found(later) -> pa.RecordBatch:
-        owner, start, place = later
-        order = np.lexsort((start, owner))
-        owner, start = owner[order], start[order]
-        new = np.ones(len(owner), bool)
-        new[1:] = (owner[1:] != owner[:-1]) | (start[1:] != start[:-1] + 1)
-        first = np.flatnonzero(new)
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in _ranges(*later)], ["id", "hash", "start", "n"])
+
+    return run
+
+
+# --- large groups ---------------------------------------------------------------------------
+
+_STRING = "id bigint, hash bigint, start int, n int, gram bigint, string bigint"
+
+
+def _list_strings(length: int):
+    """The first of all equal strings that a task holds, and without ``string`` the later ones."""
+    def settle(texts: list[bytes], places: list[tuple], grams: list[int]) -> pa.RecordBatch:
+        place = np.array(places, _PLACE)
+        owner, start, hashes = _strings(texts, place, length)
+        found = np.zeros(len(owner), _BLOCK)
+        found["gram"], found["digest"], found["start"] = np.array(grams, np.uint32)[owner], hashes, start
+        first, again = _first_of_equal(found, np.stack([place["id"], place["hash"]])[:, owner])
+        later = _ranges(owner[again], start[again], place)
+        own = [place["id"][owner[first]], place["hash"][owner[first]], start[first].astype(np.int32),
+               np.ones(len(first), np.int32)]
+        none = pa.nulls(len(later[0]), pa.int64())
         return pa.RecordBatch.from_arrays(
-            [pa.array(place["id"][owner[first]]), pa.array(place["hash"][owner[first]]),
-             pa.array(start[first].astype(np.int32)), pa.array(np.diff(first, append=len(owner)).astype(np.int32))],
-            ["id", "hash", "start", "n"])
+            [*(pa.array(np.concatenate(c)) for c in zip(own, later)),
+             *(pa.concat_arrays([pa.array(c), none]) for c in (
+                 found["gram"][first].astype(np.int64), hashes[first].view(np.int64)))],
+            ["id", "hash", "start", "n", "gram", "string"])
+
+    def run(batches):
+        texts, places, grams, size = [], [], [], 0
+        for batch in batches:
+            for id_, hash_, text, wanted in zip(*(c.to_pylist() for c in batch.columns)):
+                text = text.encode()
+                for block in wanted:
+                    start, n = block["start"], block["n"]
+                    texts.append(text[start:start + n + length - 1])
+                    places.append((id_, hash_, start, n, block["anchor"]))
+                    grams.append(block["gram"])
+                    size += n
+                    if size >= _STRINGS:
+                        yield settle(texts, places, grams)
+                        texts, places, grams, size = [], [], [], 0
+        if texts:
+            yield settle(texts, places, grams)
 
     return run
 
 
+def _later_strings(blocks_: DataFrame, length: int) -> DataFrame:
+    """The strings of some blocks that occurred earlier, without gathering those of an anchor."""
+    strings = checkpointed(blocks_.mapInArrow(_list_strings(length), _STRING))
+    at = F.struct("id", "hash", "start")
+    origins = (strings.where("string is not null").groupBy("gram", "string")
+               .agg(F.min(at).alias("origin"), F.max(at).alias("latest")).where("origin < latest").drop("latest"))
+    later = strings.join(origins, ["gram", "string"]).where(at > F.col("origin"))
+    return strings.where("string is null").unionByName(later.select(strings.columns)).select("id", "hash", "start", "n")
+
+
 # --- putting it together --------------------------------------------------------------------
 
 _SPAN = fields(start=IntegerType(), end=IntegerType())
@@ -340,11 +409,21 @@ def delete_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     (texts.mapInArrow(_find_blocks(length, buckets), "bucket int, first binary, again binary, docs binary")
      .repartition(buckets, "bucket").mapInArrow(_match_blocks, _FOUND).write.parquet(folder))
     found = spark.read.schema(StructType.fromDDL(_FOUND)).parquet(folder)
-    wanted = found.where("not whole").groupBy("id", "hash").agg(
-        F.collect_list(F.struct("start", "n", "gram", "anchor")).alias("wanted"))
-    ends = (texts.join(wanted, ["id", "hash"]).select("id", "hash", "text", "wanted")
-            .mapInArrow(_sort_suffixes(length, partitions), _RUN).repartition(partitions, "bucket")
+    differing = found.where("not whole")
+    large = checkpointed(differing.groupBy("gram").count().where(F.col("count") > MAX_GROUP).select("gram"))
+
+    def with_texts(some: DataFrame) -> DataFrame:
+        wanted = some.groupBy("id", "hash").agg(
+            F.collect_list(F.struct("start", "n", "gram", "anchor")).alias("wanted"))
+        return texts.join(wanted, ["id", "hash"]).select("id", "hash", "text", "wanted")
+
+    has_large = not large.isEmpty()
+    small = differing.join(F.broadcast(large), "gram", "left_anti") if has_large else differing
+    ends = (with_texts(small).mapInArrow(_sort_suffixes(length, partitions), _RUN).repartition(partitions, "bucket")
             .mapInArrow(_merge_suffixes(length), "id bigint, hash bigint, start int, n int"))
+    if has_large:
+        ends = ends.unionAll(_later_strings(
+            with_texts(differing.join(F.broadcast(large), "gram", "left_semi")), length))
     covered = (found.where("whole").select("id", "hash", "start", "n").unionAll(ends)
                .groupBy("id", "hash").agg(F.collect_list(F.struct("start", "n")).alias("covered")))
     rows = texts.join(covered, ["id", "hash"], "left")
