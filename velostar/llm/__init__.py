@@ -12,8 +12,11 @@ Each module holds one operator that takes and returns Spark DataFrames:
 * ``compression_lm``  -- score texts with unigram and bit-mixing language models
 * ``pieces``          -- encode and decode with a merge-type subword vocabulary
 * ``quality``         -- classify documents as good or poor prose
+* ``whitening``       -- vectors on their principal components, with variance 1
+* ``hard_negatives``  -- close vectors of other labels, for contrastive training
+* ``exact_dedup``     -- keep one of all equal texts
 
-``textbytes`` and ``rows`` hold what the operators share, ``components`` finds
+``textbytes``, ``vectors`` and ``rows`` hold what the operators share, ``components`` finds
 connected components, and ``queries`` has one ready-made job per operator.
 Nothing outside this package imports it.
 """

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velostar.llm import (
-    compression_lm, decontaminate, html_text, licenses, line_dedup, near_duplicates, pieces, quality,
-    substring_dedup, top_k)
+    compression_lm, decontaminate, exact_dedup, hard_negatives, html_text, licenses, line_dedup,
+    near_duplicates, pieces, quality, substring_dedup, top_k, whitening)
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -100,3 +100,33 @@ def substring_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
     return cut.select("doc_id", (F.octet_length("kept") + removed).cast("bigint").alias("n_bytes"),
                       removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every vector on the four strongest principal components, one row for each component."""
+    vectors = table(spark, source_dir, "embeddings").where(top_k.usable(F.col("embedding")))
+    vectors = vectors.select("vec_id", top_k.whole_numbers(F.col("embedding"), 256.0).alias("x"))
+    model = whitening.fit(vectors, components=4)
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    found = whitening.apply(vectors, model, ["vec_id"]).select(
+        "kept.vec_id", "deviation", F.posexplode(F.arrays_zip("whitened", explained.alias("explained"))).alias("at", "one"))
+    return found.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("bigint").alias("n"),
+        F.col("deviation").cast("bigint").alias("deviation"), "one.whitened", "one.explained",
+        F.lit(model.identity_error).cast("double").alias("identity_error"))
+
+
+def training_triplets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hard negatives for the positives of every hundredth vector.  Every seventh row has its
+    label moved on by one, as label noise that mining has to cope with."""
+    vectors = table(spark, source_dir, "embeddings").where(top_k.usable(F.col("embedding")))
+    noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = vectors.select("vec_id", noisy.alias("label"),
+                             top_k.whole_numbers(F.col("embedding"), 256.0).alias("vector"))
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with its group of equal texts, and whether it is the one that stays."""
+    marked = exact_dedup.mark_copies(table(spark, source_dir, "documents"), ["doc_id"])
+    return marked.select("row.doc_id", "keep_id", "group_size", "kept", "text_sha256")
