@@ -45,7 +45,7 @@ def frequent_digests(rows: DataFrame) -> DataFrame:
     """Digests that may stand for many rows: all with over 7 / SKETCH of them, and some others."""
     parts = (rows.select("digest", F.pmod(F.spark_partition_id(), F.lit(COMBINERS)).alias("part"))
              .groupBy("part").agg(F.expr(f"approx_top_k_accumulate(digest, {SKETCH})").alias("sketch")))
-    found = parts.groupBy(F.lit(0)).agg(F.expr(f"approx_top_k_combine(sketch, {SKETCH})").alias("sketch"))
+    found = parts.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(sketch, {SKETCH})").alias("sketch"))
     items = found.select(F.explode(F.expr(f"approx_top_k_estimate(sketch, {FREQUENT})")).alias("found"))
     return items.select(F.col("found.item").alias("digest"))
 
