@@ -30,7 +30,7 @@ from velostar.schemas import (
     schema_mismatch,
 )
 from velostar.session import read_if_present, location_key, storage_path
-from velostar.sources.tables import Sources, load_sources
+from velostar.sources.tables import Sources, load_sources, table_path
 
 FACT_PARTITION = "order_year"
 
@@ -117,8 +117,12 @@ def _fact_for_storage(fact: DataFrame) -> DataFrame:
 
 
 def write_fact(fact: DataFrame, path: str) -> None:
-    """Store the fact partitioned by order year, replacing what was there."""
-    (_fact_for_storage(fact).sortWithinPartitions(FACT_PARTITION)
+    """Store the fact partitioned by order year, replacing what was there.
+
+    Rows are rebalanced by year first: a small year becomes one file, and a large one as
+    many files of Spark's advised size as it needs, instead of one file for each task.
+    """
+    (_fact_for_storage(fact).hint("rebalance", F.col(FACT_PARTITION))
      .write.mode("overwrite").partitionBy(FACT_PARTITION).parquet(path))
 
 
@@ -183,26 +187,27 @@ _fact_lock = threading.Lock()
 _built: set[str] = set()
 
 #: Bump when the stored fact layout changes, so stale copies are not reused.
-FACT_LAYOUT = "fact-v1"
+FACT_LAYOUT = "fact-v2"
+
+#: The tables that the fact is built from.
+FACT_SOURCES = ("sales_order_detail", "sales_order_header", "sales_customer")
 
 
 def _fingerprint(spark: SparkSession, source_dir: str) -> str:
     """Changes with any file of the fact's sources, on every file system Spark can list."""
-    parts = [FACT_LAYOUT, os.path.abspath(source_dir) if "://" not in source_dir else source_dir]
-    for name in ("sales_order_detail", "sales_order_header", "sales_customer"):
-        path = f"{source_dir.rstrip('/')}/{name}.parquet"
-        files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-                 .select(F.xxhash64("path", "length", "modificationTime").alias("file")))
-        found = files.agg(F.count("*").alias("n"), F.bit_xor("file").alias("files")).first()
-        parts.append(f"{name}:{found['n']}:{found['files']}")
-    return location_key("|".join(parts))
+    place = os.path.abspath(source_dir) if "://" not in source_dir else source_dir
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
+        [table_path(source_dir, name) for name in FACT_SOURCES])
+    found = files.select(F.xxhash64("path", "length", "modificationTime").alias("file")).agg(
+        F.count("*").alias("n"), F.bit_xor("file").alias("files")).first()
+    return location_key(f"{FACT_LAYOUT}|{place}|{found['n']}|{found['files']}")
 
 
-def stored_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The sales fact of ``source_dir``, built once and then read from storage.
+def stored_fact_path(spark: SparkSession, source_dir: str) -> str:
+    """Where the sales fact of ``source_dir`` is stored, after building it if it is missing.
 
     The first call stores the fact below the shared folder (see
-    :mod:`velostar.session`); later calls, in this or another session, read the
+    :mod:`velostar.session`); later calls, in this or another session, find the
     stored copy as long as the source files are unchanged.
     """
     path = storage_path(spark, "warehouse", _fingerprint(spark, source_dir), "fact_sales")
@@ -216,7 +221,12 @@ def stored_fact(spark: SparkSession, source_dir: str) -> DataFrame:
                 spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode(
                     "overwrite").json(marker)
             _built.add(path)
-    return read_fact(spark, path)
+    return path
+
+
+def stored_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales fact of ``source_dir``, built once for a state of its files and then read."""
+    return read_fact(spark, stored_fact_path(spark, source_dir))
 
 
 def reporting_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:

@@ -8,8 +8,6 @@ silently turn into nulls further down the plan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -61,9 +59,12 @@ def read_any(spark: SparkSession, path: str, fmt: str = "parquet",
     return df
 
 
-@dataclass(frozen=True)
 class Sources:
-    """The operational tables of one source folder, as lazy DataFrames."""
+    """The operational tables of one source folder, as lazy DataFrames.
+
+    A table is opened on first use, so a job reads the schemas of its own tables only.
+    Spark lists a table's files when it opens it; load the sources anew to see later files.
+    """
 
     sales_order_detail: DataFrame
     sales_order_header: DataFrame
@@ -73,14 +74,17 @@ class Sources:
     dim_territory: DataFrame
     dim_date: DataFrame
 
+    def __init__(self, spark: SparkSession, source_dir: str):
+        self._spark, self._source_dir = spark, source_dir
 
-_cache: dict[tuple[int, str], Sources] = {}
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in SOURCE_SCHEMAS:
+            raise AttributeError(name)
+        table = read_source(self._spark, self._source_dir, name)
+        setattr(self, name, table)
+        return table
 
 
 def load_sources(spark: SparkSession, source_dir: str) -> Sources:
-    """All source tables of ``source_dir``; schemas are checked once per session."""
-    key = (id(spark), source_dir)
-    if key not in _cache:
-        _cache[key] = Sources(**{name: read_source(spark, source_dir, name)
-                                 for name in SOURCE_SCHEMAS})
-    return _cache[key]
+    """The source tables of ``source_dir`` as they are now."""
+    return Sources(spark, source_dir)
