@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from velostar import __version__
 
-from velostar.plans import analytics, loads, product_updates, publish, reports, warehouse
+from velostar.plans import (
+    analytics, catalogue, loads, product_updates, publish, reconcile, reports, supply, warehouse)
 from velostar.plans.warehouse import (
     build_dim_date as _build_dim_date,
     build_dim_product as _build_dim_product,
@@ -388,6 +389,15 @@ def apply_product_updates(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(base + "/current")
 
 
+def build_product_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The dated versions of every product's cost and stock, stored and read back."""
+    s = _src(spark, source_dir)
+    path = _job_dir(spark, source_dir, "product_history")
+    product_updates.build_product_history(s.dim_product, s.product_updates).write.mode(
+        "overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def line_margin_asof_cost(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _src(spark, source_dir)
     return analytics.line_margin_asof_cost(s.sales_order_detail, s.sales_order_header,
@@ -408,13 +418,51 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.build_warehouse(_src(spark, source_dir), _warehouse_dir(spark, source_dir))
 
 
-def validate_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the warehouse, then check its schemas, keys and fact references."""
+def _stored_warehouse(spark: SparkSession, source_dir: str) -> str:
+    """Where the warehouse is stored; it is built only if nothing is there."""
     location = _warehouse_dir(spark, source_dir)
-    warehouse.build_warehouse(_src(spark, source_dir), location).collect()
+    if not warehouse.is_stored(spark, location):
+        warehouse.build_warehouse(_src(spark, source_dir), location).collect()
+    return location
+
+
+def validate_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check the stored warehouse's schemas, keys and fact references."""
+    location = _stored_warehouse(spark, source_dir)
     return warehouse.validate_warehouse(spark, location, location + "_checks")
 
 
+def portfolio_roadmap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product scorecard, computed from the catalogue's named tables and stored."""
+    s, base = _src(spark, source_dir), _job_dir(spark, source_dir, "roadmap")
+    dimensions = {"dim_product": _build_dim_product(s.dim_product), "dim_date": s.dim_date,
+                  "dim_territory": _build_dim_territory(s.dim_territory)}
+    for name, table in dimensions.items():
+        table.write.mode("overwrite").parquet(f"{base}/{name}")
+    catalogue.name_tables(spark, {"fact_sales": warehouse.stored_fact_path(spark, source_dir),
+                                  **{name: f"{base}/{name}" for name in dimensions}})
+    catalogue.portfolio_roadmap(catalogue.named_warehouse(spark)).write.mode("overwrite").parquet(base + "/scorecard")
+    return spark.read.parquet(base + "/scorecard")
+
+
+def reconcile_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, units and revenue by stage; fails if the stored fact differs from its sources."""
+    s, path = _src(spark, source_dir), _job_dir(spark, source_dir, "reconciliation")
+    reconcile.reconcile_revenue(s.sales_order_detail, s.sales_order_header, s.sales_customer, s.dim_product,
+                                s.dim_territory, s.dim_date).write.mode("overwrite").parquet(path)
+    stages = spark.read.parquet(path)
+    reconcile.check_against_fact(stages, stored_fact(spark, source_dir))
+    return stages
+
+
+def allocate_stock_by_territory(spark: SparkSession, source_dir: str) -> DataFrame:
+    return supply.allocate_stock_by_territory(_wh(spark, source_dir))
+
+
+def demand_level_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return supply.demand_level_shifts(_wh(spark, source_dir))
+
+
 def publish_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the warehouse, then publish the four reports as Parquet and CSV."""
     location = _warehouse_dir(spark, source_dir)
@@ -434,14 +482,17 @@ def incremental_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
                                        s.sales_customer, location, cuts)
 
 
-def reload_fact_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store the fact, then rebuild the year of the latest sale in place."""
+def reload_fact_year(spark: SparkSession, source_dir: str, year: int | None = None) -> DataFrame:
+    """Rebuild one order year of the stored warehouse's fact from the current sources.
+
+    Without a year, that of the latest sale is rebuilt.  Other years stay as stored.
+    """
     s = _src(spark, source_dir)
-    path = _job_dir(spark, source_dir, "reload_fact") + "/fact_sales"
-    warehouse.write_fact(warehouse.build_fact_sales(
-        s.sales_order_detail, s.sales_order_header, s.sales_customer), path)
-    latest = reports.latest_sales_date(_wh(spark, source_dir)).first()["latest_date"]
-    year = latest.year if latest else 0
+    path = _stored_warehouse(spark, source_dir) + "/fact_sales"
+    if year is None:
+        dated = warehouse.Warehouse(warehouse.read_fact(spark, path), s.dim_product, s.dim_territory, s.dim_date)
+        latest = reports.latest_sales_date(dated).first()["latest_date"]
+        year = latest.year if latest else 0
     return loads.reload_fact_year(s.sales_order_detail, s.sales_order_header, s.sales_customer,
                                   path, year)
 

@@ -201,6 +201,6 @@ def reload_fact_year(detail: DataFrame, header: DataFrame, customer: DataFrame,
     """
     spark = detail.sparkSession
     rows = build_fact_sales(detail, header, customer).where(F.year("order_date") == year)
-    rows.select(*_FACT_COLUMNS).write.mode("overwrite").parquet(
+    rows.select(*_FACT_COLUMNS).hint("rebalance").write.mode("overwrite").parquet(
         f"{fact_path.rstrip('/')}/{FACT_PARTITION}={year}")
     return read_fact(spark, fact_path)

@@ -3,13 +3,15 @@
 Updates arrive out of order (some months late) and some are re-delivered.  The
 current value of a field is therefore never "the last row received" but the
 value of the latest *change*: greatest ``changed_at``, then greatest
-``update_id``.  Both jobs below express that as a max over a struct, which Spark
+``update_id``.  The jobs below express that as a max over a struct, which Spark
 aggregates map-side, so a product with a large share of the feed is reduced
 before any shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,6 +71,72 @@ def apply_product_updates(products: DataFrame, updates: DataFrame) -> tuple[Data
     return current, checked.where(F.col("reason").isNotNull())
 
 
+def value_periods(base: DataFrame, updates: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The periods in which none of ``fields`` changes, one row per product and period.
+
+    ``base`` has each product's values before its first update.  At any instant, a field has
+    the value that the latest update up to then reports for it; null means not reported.
+    Returns product_id, valid_from (null for the first period), valid_to (null for the last)
+    and the fields.
+
+    A product may have a large share of all updates, so no window spans its whole history:
+    changes are ordered within each product and day, and a second window over one row per
+    product and day carries values and period ends from day to day.
+    """
+    day = F.to_date("changed_at").alias("day")
+    reported = [F.max(F.when(F.col(f).isNotNull(), F.struct("update_id", f))).getField(f).alias(f)
+                for f in fields]
+    instants = updates.groupBy("product_id", "changed_at").agg(*reported)
+
+    # The values that each day starts with; the base is a day before all others.
+    ends = [F.max(F.when(F.col(f).isNotNull(), F.struct("changed_at", f))).getField(f).alias(f) for f in fields]
+    days = instants.groupBy("product_id", day).agg(*ends).unionByName(
+        base.select("product_id", F.lit(None).cast("date").alias("day"), *fields))
+    by_day = Window.partitionBy("product_id").orderBy(F.col("day").asc_nulls_first())
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    starts = days.select("product_id", "day", *(
+        F.last(f, ignorenulls=True).over(earlier).alias(f"start_{f}") for f in fields)).where("day is not null")
+
+    in_day = Window.partitionBy("product_id", "day").orderBy("changed_at")
+    known = instants.withColumn("day", day).join(starts, ["product_id", "day"])
+
+    def value(field: str, last_row: int) -> Column:
+        seen = F.last(field, ignorenulls=True).over(in_day.rowsBetween(Window.unboundedPreceding, last_row))
+        return F.coalesce(seen, F.col(f"start_{field}"))
+
+    changes = known.select("product_id", "day", "changed_at", *(value(f, 0).alias(f) for f in fields),
+                           *(value(f, -1).alias(f"old_{f}") for f in fields))
+    same = F.lit(True)
+    for f in fields:
+        same &= F.col(f).eqNullSafe(F.col(f"old_{f}"))
+    changes = changes.where(~same)
+    periods = changes.select("product_id", "day", F.col("changed_at").alias("valid_from"), *fields).unionByName(
+        base.select("product_id", F.lit(None).cast("date").alias("day"),
+                    F.lit(None).cast("timestamp_ntz").alias("valid_from"), *fields))
+
+    next_day = periods.groupBy("product_id", "day").agg(F.min("valid_from").alias("first")).select(
+        F.col("product_id").alias("of_product"), F.col("day").alias("of_day"),
+        F.lead("first").over(by_day).alias("next_day_first"))
+    following = F.lead("valid_from").over(Window.partitionBy("product_id", "day").orderBy("valid_from"))
+    return periods.withColumn("next_in_day", following).join(
+        next_day, F.col("product_id").eqNullSafe(F.col("of_product")) & F.col("day").eqNullSafe(F.col("of_day"))
+    ).select("product_id", "valid_from", F.coalesce("next_in_day", "next_day_first").alias("valid_to"), *fields)
+
+
+def build_product_history(products: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every product's cost and stock as dated versions, without gaps or overlaps.
+
+    A version starts when a valid update changes a value, whenever that update arrived.  The
+    first starts with null and has the product master's values; the last is current and
+    holds the values of :func:`apply_product_updates`.
+    """
+    valid = validate_updates(products, updates).where(F.col("reason").isNull())
+    fields = ["standard_cost", "inventory_quantity"]
+    periods = value_periods(products.select("product_id", *fields), valid, fields)
+    return periods.select("product_id", "valid_from", "valid_to",
+                          F.col("valid_to").isNull().alias("is_current"), *fields)
+
+
 def cost_as_of(lines: DataFrame, updates: DataFrame, products: DataFrame, time_col: str,
                bucket_seconds: int = 86400) -> DataFrame:
     """Attach ``cost_at_order``: the standard cost in effect at ``time_col`` of each line.

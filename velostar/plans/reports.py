@@ -199,13 +199,12 @@ def _mean2(total: Column, count: Column) -> Column:
     return ratio_half_up(total, count).cast("double")
 
 
-def inventory_efficiency(wh: Warehouse) -> DataFrame:
+def product_classes(wh: Warehouse) -> DataFrame:
     """Classify each sold, stocked product against the catalogue means.
 
     Means cover all sold products (stock null or not); rows with null stock
     are removed only afterwards.  Labels compare with the exact means; the
-    displayed benchmarks are rounded to two places.  Ordered by units sold
-    descending, then product id.
+    displayed benchmarks are rounded to two places.
     """
     volume = product_volume(wh)
     # The catalogue totals are one scalar subquery, projected once.
@@ -214,12 +213,16 @@ def inventory_efficiency(wh: Warehouse) -> DataFrame:
                       F.col("_t.inv_total"), F.col("_t.inv_count"))
     label = quadrant_label(sign_against_mean("total_volume_sold", vt, vc),
                            sign_against_mean("inventory_quantity", it, ic))
-    out = volume.where(F.col("inventory_quantity").isNotNull()).select(
+    return volume.where(F.col("inventory_quantity").isNotNull()).select(
         "product_id", "product_name", "product_category_name", "total_volume_sold",
         _mean2(vt, vc).alias("benchmark_avg_volume"), "inventory_quantity",
         _mean2(it, ic).alias("benchmark_avg_inventory"), label.alias("product_classification"))
-    return out.orderBy(F.col("total_volume_sold").desc_nulls_last(), "product_id").drop(
-        "product_id")
+
+
+def inventory_efficiency(wh: Warehouse) -> DataFrame:
+    """The class of each sold, stocked product, by units sold descending, then product id."""
+    return product_classes(wh).orderBy(
+        F.col("total_volume_sold").desc_nulls_last(), "product_id").drop("product_id")
 
 
 def efficiency_stars(wh: Warehouse) -> DataFrame:

@@ -245,6 +245,17 @@ def reporting_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
 # Checks
 
 
+def is_stored(spark: SparkSession, location: str) -> bool:
+    """Whether any table of the warehouse is stored below ``location``."""
+    return any(_stored_table(spark, location, name) is not None for name in WAREHOUSE_SCHEMAS)
+
+
+def _stored_table(spark: SparkSession, location: str, name: str) -> DataFrame | None:
+    """A stored table with whatever columns it has, or None if there is none."""
+    table = read_if_present(lambda: spark.read.parquet(f"{location}/{name}"))
+    return table.drop(FACT_PARTITION) if table is not None and name == "fact_sales" else table
+
+
 def validate_warehouse(spark: SparkSession, location: str, results_path: str | None = None,
                        fail_on_schema: bool = True) -> DataFrame:
     """Check the stored star schema; one row per check.
@@ -252,42 +263,36 @@ def validate_warehouse(spark: SparkSession, location: str, results_path: str | N
     Schema checks compare stored names and types with the declared schemas; key
     checks count dimension rows whose key is null or shared; fact checks count
     fact rows whose product, territory or order day matches no dimension row
-    (a null key counts as unmatched).  All rows are written to
-    ``results_path`` before the run fails on a schema violation.
+    (a null key counts as unmatched).  A missing table counts as empty and a missing
+    column, or a value of another type, as null, so a damaged warehouse gets all its rows
+    too.  They are written to ``results_path`` before the run fails on a schema violation.
     """
-    wh = read_warehouse(spark, location)
-    rows = []
+    tables, counts = {}, []
     for name, declared in WAREHOUSE_SCHEMAS.items():
-        bad = 1 if schema_mismatch(getattr(wh, name).schema, declared) else 0
-        rows.append(spark.range(1).select(F.lit(f"{name.removesuffix('_sales')}_schema").alias("check_name"),
-                                          F.lit(bad).cast("bigint").alias("violations")))
-
-    def key_violations(df: DataFrame, key: str, check: str) -> DataFrame:
-        per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-        bad = per_key.agg(F.coalesce(F.sum(F.when(F.col(key).isNull() | (F.col("n") > 1),
-                                                   F.col("n"))), F.lit(0)).alias("v"))
-        return bad.select(F.lit(check).alias("check_name"), F.col("v").cast("bigint").alias("violations"))
-
-    rows.append(key_violations(wh.dim_product, "product_id", "dim_product_key"))
-    rows.append(key_violations(wh.dim_territory, "territory_id", "dim_territory_key"))
-    rows.append(key_violations(wh.dim_date, "date_key", "dim_date_key"))
-
-    fact = wh.fact_sales
-
-    def orphans(fkey: str, dim: DataFrame, dkey: str, check: str) -> DataFrame:
-        keys = dim.select(F.col(dkey).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-        unmatched = fact.select(fkey).join(keys, F.col(fkey) == F.col("_k"), "left_anti")
-        return unmatched.agg(F.count(F.lit(1)).alias("v")).select(
-            F.lit(check).alias("check_name"), F.col("v").cast("bigint").alias("violations"))
-
-    rows.append(orphans("product_id", wh.dim_product, "product_id", "fact_product"))
-    rows.append(orphans("territory_id", wh.dim_territory, "territory_id", "fact_territory"))
-    rows.append(orphans("order_date", wh.dim_date, "date", "fact_date"))
-    result = rows[0]
-    for r in rows[1:]:
-        result = result.unionByName(r)
-    result = result.withColumn("violations", F.col("violations").cast("bigint")).withColumn(
-        "passed", F.col("violations") == 0)
+        stored = _stored_table(spark, location, name)
+        broken = stored is None or bool(schema_mismatch(stored.schema, declared))
+        counts.append(spark.range(1).select(F.lit(f"{name.removesuffix('_sales')}_schema").alias("check_name"),
+                                            F.lit(int(broken)).alias("violations")))
+        tables[name] = spark.createDataFrame([], declared) if stored is None else stored.select(*(
+            (F.col(f"`{c.name}`").try_cast(c.dataType) if c.name in stored.columns
+             else F.lit(None).cast(c.dataType)).alias(c.name) for c in declared))
+    fact = tables["fact_sales"]
+    for name, key in (("dim_product", "product_id"), ("dim_territory", "territory_id"), ("dim_date", "date_key")):
+        rows = tables[name].groupBy(key).agg(F.count("*").alias("n"))
+        bad = F.sum(F.when(F.col(key).isNull() | (F.col("n") > 1), F.col("n")))
+        counts.append(rows.agg(F.lit(f"{name}_key").alias("check_name"), F.coalesce(bad, F.lit(0)).alias("violations")))
+    for name, key, column in (("dim_product", "product_id", "product_id"), ("dim_date", "date", "order_date"),
+                              ("dim_territory", "territory_id", "territory_id")):
+        # One row per key of the fact, so a frequent key doesn't reach the join row by row.
+        rows = fact.groupBy(F.col(column).alias("fact_key")).agg(F.count("*").alias("n"))
+        unmatched = rows.join(tables[name], F.col("fact_key") == F.col(key), "left_anti")
+        counts.append(unmatched.agg(F.lit(f"fact_{name.removeprefix('dim_')}").alias("check_name"),
+                                    F.coalesce(F.sum("n"), F.lit(0)).alias("violations")))
+    result = counts[0]
+    for one in counts[1:]:
+        result = result.unionByName(one)
+    result = result.select("check_name", F.col("violations").cast("bigint").alias("violations"),
+                           (F.col("violations") == 0).alias("passed"))
     if results_path:
         result.coalesce(1).write.mode("overwrite").parquet(results_path)
         result = spark.read.parquet(results_path)
