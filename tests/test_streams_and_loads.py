@@ -152,3 +152,16 @@ def test_stream_daily_revenue_holds_lines_until_their_header_appears(spark, data
     lines = s.sales_order_detail.unionAll(spark.read.parquet(tmp_out + "/in/part1"))
     _same(run(s.sales_order_header), expected(lines, s.sales_order_header))
     _same(run(s.sales_order_header), expected(lines, s.sales_order_header))
+
+
+def test_incremental_load_takes_late_headers_customers_and_copies(spark, data_dir, tmp_out):
+    s = load_sources(spark, str(data_dir / "odd"))
+    lines, headers, customers = s.sales_order_detail, s.sales_order_header, s.sales_customer
+    once = headers.dropDuplicates()  # copies of headers arrive later, too
+    early = once.where(F.col("sales_order_id") % 3 != 0), customers.where(F.col("customer_id") % 5 != 0)
+    cuts = loads.yearly_cut_points(lines)
+    _same(loads.incremental_fact_load(lines, *early, tmp_out, cuts), build_fact_sales(lines, *early))
+    assert headers.count() > once.count()
+    full = build_fact_sales(lines, headers, customers)
+    _same(loads.incremental_fact_load(lines, headers, customers, tmp_out, cuts), full)
+    _same(loads.incremental_fact_load(lines, headers, customers, tmp_out, cuts), full)

@@ -1,10 +1,12 @@
 """Keeping the stored sales fact current: incremental batches and year reloads.
 
-Incremental load.  Lines, headers and customers arrive in batches cut on the
-lines' ``modified_date``.  A line contributes to the fact once its header and
-its customer have both arrived; until then it waits in a pending table.  The
-fact is additive (sums of quantity and revenue per fact key), so a batch only
-adds the contributions of newly joinable lines to the keys they touch.
+Incremental load.  Lines arrive in batches cut on their ``modified_date``; headers and
+customers arrive at any time, whatever date they carry.  A line contributes to the
+fact once its header and its customer have both arrived; until then it waits in a
+pending table.  The fact is additive (sums of quantity and revenue per fact key), so a
+batch only adds the contributions of newly joinable lines to the keys they touch.  A
+copy of a known header that arrives later repeats the order's rows in the fact, as it
+would in a full build.
 
 State layout below ``location`` (every folder is written by one batch and
 never modified afterwards, so a batch interrupted midway is simply redone):
@@ -12,6 +14,7 @@ never modified afterwards, so a batch interrupted midway is simply redone):
 * ``headers/batch=K``, ``customers/batch=K`` -- the headers and customers
   received in batch K (append only);
 * ``pending/batch=K`` -- lines still waiting after batch K;
+* ``added/batch=K`` -- what batch K adds to the fact;
 * ``fact/batch=K/order_year=Y`` -- the complete fact rows of year Y as of
   batch K, written only for the years batch K touched;
 * ``commits/batch=K`` -- the commit record with the batch's upper bound on
@@ -35,14 +38,8 @@ from velostar.schemas import FACT_KEY, FACT_SALES
 from velostar.session import read_if_present
 
 _FACT_COLUMNS = FACT_SALES.fieldNames()
-
-
-#: Commit columns: up to which modification time each table has been loaded.
-MARKS = ("high_water_mark", "header_mark", "customer_mark")
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    return read_if_present(lambda: spark.read.parquet(path))
+_LINE = ["sales_order_detail_id", "sales_order_id", "product_id", "unit_price", "order_qty"]
+_HEADER = "sales_order_id bigint, customer_id bigint, order_date timestamp_ntz"
 
 
 class IncrementalFactLoad:
@@ -54,94 +51,97 @@ class IncrementalFactLoad:
 
     # -- committed state -----------------------------------------------------
 
-    def commits(self) -> DataFrame | None:
-        return _read_or_none(self.spark, f"{self.location}/commits")
-
-    def last_commit(self) -> tuple[int, dt.datetime | None] | None:
-        """``(batch, high-water mark)`` of the last committed batch, or None."""
-        c = self.commits()
-        if c is None:
-            return None
-        row = c.orderBy(F.desc("batch")).select("batch", "high_water_mark").first()
-        return (row["batch"], row["high_water_mark"]) if row else None
+    def last_commit(self) -> tuple[int, dt.datetime | None]:
+        """The last committed batch (-1: none yet) and its high-water mark."""
+        commits = read_if_present(lambda: self.spark.read.parquet(f"{self.location}/commits"))
+        row = None if commits is None else commits.orderBy(F.desc("batch")).select("batch", "high_water_mark").first()
+        return tuple(row) if row else (-1, None)
 
-    def marks(self) -> list[dt.datetime | None]:
-        """Up to which modification time lines, headers and customers are loaded."""
-        c = self.commits()
-        row = None if c is None else c.orderBy(F.desc("batch")).select(*MARKS).first()
-        return list(row) if row else [None] * len(MARKS)
-
-    def _committed(self, table: str, upto: int) -> DataFrame | None:
-        df = _read_or_none(self.spark, f"{self.location}/{table}")
-        return None if df is None else df.where(F.col("batch") <= upto)
+    def _upto(self, table: str, batch: int, schema: str) -> DataFrame:
+        """What the batches up to ``batch`` have stored, with the column ``batch``."""
+        stored = read_if_present(lambda: self.spark.read.parquet(f"{self.location}/{table}"))
+        if stored is None:
+            return self.spark.createDataFrame([], f"{schema}, batch int")
+        return stored.where(F.col("batch") <= batch)
 
     def fact(self) -> DataFrame:
         """The stored fact as of the last committed batch."""
-        last = self.last_commit()
-        if last is None:
-            return self.spark.createDataFrame([], FACT_SALES)
-        return self._fact_as_of(last[0])
+        return self._fact_as_of(self.last_commit()[0])
 
     def _fact_as_of(self, batch: int) -> DataFrame:
-        stored = self._committed("fact", batch)
+        stored = read_if_present(lambda: self.spark.read.parquet(f"{self.location}/fact"))
         if stored is None:
             return self.spark.createDataFrame([], FACT_SALES)
+        stored = stored.where(F.col("batch") <= batch)
         latest = stored.groupBy(FACT_PARTITION).agg(F.max("batch").alias("_latest"))
-        # The undated rows form a partition of their own (null order year).
+        # The undated rows form a partition of their own (null order year).  One row per
+        # year, so the broadcast is small.
         current = stored.join(
             F.broadcast(latest),
             stored[FACT_PARTITION].eqNullSafe(latest[FACT_PARTITION])
             & (stored["batch"] == latest["_latest"]), "left_semi")
         return current.select(*_FACT_COLUMNS)
 
+    def arrivals(self, header: DataFrame, customer: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Headers and customers that no committed batch has, whatever their dates.
+
+        Headers come one row per order, with how many copies are ``new`` and how many
+        were ``seen`` before.
+        """
+        last, _ = self.last_commit()
+        seen = self._upto("headers", last, _HEADER).groupBy("sales_order_id").agg(F.count("*").alias("seen"))
+        orders = header.groupBy("sales_order_id").agg(
+            F.max("customer_id").alias("customer_id"), F.max("order_date").alias("order_date"),
+            F.count("*").alias("copies")).join(seen, "sales_order_id", "left").withColumn(
+            "seen", F.coalesce("seen", F.lit(0)))
+        known = self._upto("customers", last, "customer_id bigint, territory_id int")
+        return (orders.withColumn("new", F.col("copies") - F.col("seen")).where("new > 0"),
+                customer.select("customer_id", "territory_id").join(known, "customer_id", "left_anti"))
+
     # -- one batch -----------------------------------------------------------
 
-    def run_batch(self, batch: int, lines: DataFrame, headers: DataFrame,
-                  customers: DataFrame, marks: Sequence[dt.datetime | None]) -> bool:
-        """Process batch ``batch``; returns False when it was already committed."""
-        last = self.last_commit()
-        if last is not None and batch <= last[0]:
-            return False
-        prev = last[0] if last else -1
-        loc = self.location
-        headers.select("sales_order_id", "customer_id", "order_date").write.mode(
-            "overwrite").parquet(f"{loc}/headers/batch={batch}")
-        customers.select("customer_id", "territory_id").write.mode("overwrite").parquet(
-            f"{loc}/customers/batch={batch}")
-        all_headers = self.spark.read.parquet(f"{loc}/headers").where(F.col("batch") <= batch)
-        all_customers = self.spark.read.parquet(f"{loc}/customers").where(
-            F.col("batch") <= batch)
-        line_cols = ["sales_order_detail_id", "sales_order_id", "product_id", "unit_price",
-                     "order_qty"]
-        candidates = lines.select(*line_cols)
-        pending = self._committed("pending", prev)
-        if pending is not None:
-            pending = pending.where(F.col("batch") == prev).select(*line_cols)
-            candidates = candidates.unionByName(pending)
-        # A line is ready when its header and the header's customer have arrived.
-        owners = all_headers.select("sales_order_id", "customer_id").join(
-            all_customers.select("customer_id").distinct(), "customer_id").select(
-            "sales_order_id").distinct()
-        ready = candidates.join(owners, "sales_order_id", "left_semi")
-        waiting = candidates.join(owners, "sales_order_id", "left_anti")
-        contributions = build_fact_sales(ready, all_headers.drop("batch"),
-                                         all_customers.drop("batch"))
-        contributions = contributions.withColumn(FACT_PARTITION, F.year("order_date"))
-        waiting.write.mode("overwrite").parquet(f"{loc}/pending/batch={batch}")
-
-        # Rewrite only the touched years: old rows of those years plus contributions.
-        touched = contributions.select(FACT_PARTITION).distinct()
-        old = self._fact_as_of(prev).withColumn(FACT_PARTITION, F.year("order_date"))
+    def run_batch(self, batch: int, lines: DataFrame, orders: DataFrame, customers: DataFrame,
+                  mark: dt.datetime | None) -> None:
+        """Add new lines, and what :meth:`arrivals` found, to the fact."""
+        loc, previous = self.location, batch - 1
+        copies = orders.select("sales_order_id", "customer_id", "order_date", "new", "seen", F.explode(
+            F.sequence(F.lit(1), F.col("new"))).alias("copy"))
+        copies.drop("copy").write.mode("overwrite").parquet(f"{loc}/headers/batch={batch}")
+        customers.write.mode("overwrite").parquet(f"{loc}/customers/batch={batch}")
+        headers = self.spark.read.parquet(f"{loc}/headers").where(F.col("batch") <= batch)
+        owners = self.spark.read.parquet(f"{loc}/customers").where(F.col("batch") <= batch).drop("batch")
+
+        waiting = self._upto("pending", previous, "sales_order_detail_id bigint, sales_order_id bigint, "
+                             "product_id bigint, unit_price decimal(19,4), order_qty int")
+        candidates = lines.select(*_LINE).unionByName(waiting.where(F.col("batch") == previous).select(*_LINE))
+        complete = headers.join(owners, "customer_id", "left_semi").select("sales_order_id")
+        candidates.join(complete, "sales_order_id", "left_anti").write.mode("overwrite").parquet(
+            f"{loc}/pending/batch={batch}")
+        added = build_fact_sales(candidates, headers, owners)
+
+        # Rows that orders already have are repeated for later copies of their headers.
+        late = headers.where((F.col("batch") == batch) & (F.col("seen") > 0)).select(
+            "sales_order_id", "new", "seen").distinct()
+        if not late.isEmpty():
+            added = added.unionByName(self._fact_as_of(previous).join(late, "sales_order_id").select(
+                *FACT_KEY, F.expr("total_order_quantity * new div seen").alias("total_order_quantity"),
+                (F.col("total_sales") * F.col("new") / F.col("seen")).cast("decimal(19,4)").alias("total_sales")))
+        added.withColumn(FACT_PARTITION, F.year("order_date")).write.mode("overwrite").parquet(
+            f"{loc}/added/batch={batch}")
+        added = self.spark.read.parquet(f"{loc}/added/batch={batch}")
+
+        # Rewrite only the touched years: old rows of those years plus what is added.
+        touched = added.select(FACT_PARTITION).distinct()
+        old = self._fact_as_of(previous).withColumn(FACT_PARTITION, F.year("order_date"))
         old = old.join(touched, old[FACT_PARTITION].eqNullSafe(touched[FACT_PARTITION]),
                        "left_semi")
-        merged = old.unionByName(contributions).groupBy(*FACT_KEY, FACT_PARTITION).agg(
+        merged = old.unionByName(added).groupBy(*FACT_KEY, FACT_PARTITION).agg(
             F.sum("total_order_quantity").cast("bigint").alias("total_order_quantity"),
             F.sum("total_sales").cast("decimal(19,4)").alias("total_sales"))
-        merged.select(*_FACT_COLUMNS, FACT_PARTITION).write.mode("overwrite").partitionBy(
-            FACT_PARTITION).parquet(f"{loc}/fact/batch={batch}")
-        self.spark.createDataFrame(
-            [tuple(marks)], ", ".join(f"{m} timestamp_ntz" for m in MARKS)).write.mode("overwrite").parquet(f"{loc}/commits/batch={batch}")
-        return True
+        merged.select(*_FACT_COLUMNS, FACT_PARTITION).hint("rebalance", F.col(FACT_PARTITION)).write.mode(
+            "overwrite").partitionBy(FACT_PARTITION).parquet(f"{loc}/fact/batch={batch}")
+        self.spark.createDataFrame([(mark,)], "high_water_mark timestamp_ntz").write.mode(
+            "overwrite").parquet(f"{loc}/commits/batch={batch}")
 
 
 def _window(df: DataFrame, col: str, lo, hi) -> DataFrame:
@@ -156,28 +156,31 @@ def _window(df: DataFrame, col: str, lo, hi) -> DataFrame:
 def incremental_fact_load(detail: DataFrame, header: DataFrame, customer: DataFrame,
                           location: str, cut_points: Sequence[dt.datetime],
                           stop_after: int | None = None) -> DataFrame:
-    """Consume the three tables batch by batch (cut on ``modified_date``) into the
-    fact at ``location``.
+    """Consume the lines batch by batch (cut on ``modified_date``) into the fact at ``location``.
 
-    Each run goes on from the latest modification time loaded of each table, so rows
-    added since then are loaded too.  ``stop_after`` ends the run after that batch, as
-    an interrupted run would.  Returns the stored fact after the run.
+    Each run goes on from the latest modification time loaded.  Its first batch also takes
+    every header and customer that no earlier run had.  ``stop_after`` ends the run after
+    that batch, as an interrupted run would.  Returns the stored fact after the run.
     """
     load = IncrementalFactLoad(detail.sparkSession, location)
-    tables = (detail, header, customer)
-    newest = [t.agg(F.max("modified_date")).first()[0] for t in tables]
-    last = load.last_commit()
-    batch, marks = (last[0] + 1 if last else 0), load.marks()
-    for cut in [*sorted(cut_points), None]:
-        upto = [top if cut is None or top is None or top < cut else cut for top in newest]
-        upto = [m if u is None or (m is not None and m > u) else u for m, u in zip(marks, upto)]
-        if upto == marks:
-            continue  # nothing new in this window
-        load.run_batch(batch, *(_window(t, "modified_date", lo, hi)
-                                for t, lo, hi in zip(tables, marks, upto)), upto)
-        marks = upto
+    last, mark = load.last_commit()
+    batch = last + 1
+    newest = detail.agg(F.max("modified_date")).first()[0]
+    orders, customers = load.arrivals(header, customer)
+    arrived = not (orders.isEmpty() and customers.isEmpty())
+    for cut in [*sorted(cut_points), newest]:
+        upto = cut if newest is None or cut < newest else newest
+        new_lines = upto is not None and (mark is None or upto > mark)
+        if not new_lines and not (arrived and cut is newest):
+            continue
+        upto = upto if new_lines else mark
+        load.run_batch(batch, _window(detail, "modified_date", mark, upto) if new_lines else detail.limit(0),
+                       orders, customers, upto)
+        mark = upto
         if stop_after is not None and batch >= stop_after:
             break
+        if arrived:  # all are stored now
+            orders, customers, arrived = orders.limit(0), customers.limit(0), False
         batch += 1
     return load.fact()
 
