@@ -165,3 +165,65 @@ def test_incremental_load_takes_late_headers_customers_and_copies(spark, data_di
     full = build_fact_sales(lines, headers, customers)
     _same(loads.incremental_fact_load(lines, headers, customers, tmp_out, cuts), full)
     _same(loads.incremental_fact_load(lines, headers, customers, tmp_out, cuts), full)
+
+
+def _days(spark, folder):
+    return pipelines._daily_revenue(spark, folder + "/days")
+
+
+def test_compaction_changes_no_total(spark, data_dir, tmp_out):
+    s = load_sources(spark, str(data_dir / "sf0.001"))
+    early = s.sales_order_header.where(F.col("sales_order_id") % 4 != 0)
+    s.sales_order_detail.repartition(3).write.parquet(tmp_out + "/in")
+
+    def run(header):
+        return pipelines.stream_daily_revenue(tmp_out + "/in", header, tmp_out + "/days", tmp_out + "/ck", 1)
+
+    before = run(early).collect()
+    log = _days(spark, tmp_out)
+    assert log._batches(0).select("batch").distinct().count() == 3
+    for _ in range(2):  # compacting again changes nothing
+        assert sorted(pipelines.compact_daily_revenue(early, tmp_out + "/days").collect(), key=str) == sorted(before, key=str)
+        assert log._start() == (1, 2) and log._batches(1) is None
+        merged = spark.read.parquet(tmp_out + "/days/days/generation=1/merged")
+        assert merged.count() == merged.select("order_day").distinct().count()
+        assert spark.read.parquet(tmp_out + "/days/days/generation=0").isEmpty()
+    # A batch that was counted before is replayed: it isn't counted again.
+    log.append(spark.createDataFrame([(None, 1, 1)], "order_day date, revenue int, units int"), 2)
+    _same(run(early), spark.createDataFrame(before, log.schema))
+    # More lines, and the headers that were missing.
+    s.sales_order_detail.limit(50).coalesce(1).write.mode("append").parquet(tmp_out + "/in")
+    lines = spark.read.parquet(tmp_out + "/in")
+    expected = pipelines._by_day(lines, s.sales_order_header).groupBy("order_day").agg(
+        F.sum("revenue").cast("decimal(38,4)").alias("revenue"), F.sum("units").alias("units"))
+    _same(run(s.sales_order_header), expected)
+    _same(pipelines.compact_daily_revenue(s.sales_order_header, tmp_out + "/days"), expected)
+
+
+def test_interrupted_compaction_can_be_repeated(spark, tmp_out, monkeypatch):
+    log = _days(spark, tmp_out)
+    rows = spark.createDataFrame([(dt.date(2024, 1, 1), 5, 1), (None, 7, 2)], "order_day date, revenue int, units int")
+    for batch in range(3):
+        log.append(rows, batch)
+    expected = sorted(log.table().collect(), key=str)
+    clear = log._clear
+    for stop_at in (1, 2):  # before the merged table is written, and before the old batches are dropped
+        calls = []
+
+        def interrupted(number):
+            calls.append(number)
+            if len(calls) == stop_at:
+                raise KeyboardInterrupt
+            clear(number)
+
+        monkeypatch.setattr(log, "_clear", interrupted)
+        try:
+            log.compact()
+        except KeyboardInterrupt:
+            pass
+        assert sorted(log.table().collect(), key=str) == expected
+    monkeypatch.setattr(log, "_clear", clear)
+    log.compact()
+    assert sorted(log.table().collect(), key=str) == expected
+    log.append(rows, 3)
+    assert log.table().agg(F.sum("units")).first()[0] == 12

@@ -406,7 +406,7 @@ def line_margin_asof_cost(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- stored warehouse, publishing and loads --------------------------------------
 
-_STREAM_LAYOUT = "streams-v4"
+_STREAM_LAYOUT = "streams-v5"
 
 
 def _warehouse_dir(spark: SparkSession, source_dir: str) -> str:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from velostar.operators.versions import latest_per_key
 from velostar.schemas import SALES_ORDER_DETAIL, SALES_ORDER_HEADER
-from velostar.sources.tables import enforce_schema
+from velostar.sources.tables import enforce_schema, read_any
 
 STATUS = "ingest_status"
 
@@ -76,6 +76,22 @@ def ingest_order_headers(headers: DataFrame, calendar: DataFrame, path: str) ->
     return staged(headers.sparkSession, path, cols)
 
 
+def integrate_orders(spark: SparkSession, exports: dict[str, tuple[str, str]], path: str) -> DataFrame:
+    """Unite the order exports of several systems in one staging table.
+
+    ``exports`` gives each system's name with the path and format of its export.  All are
+    read under the declared header schema, and a value that doesn't fit ends the job.
+    Identical rows of one system count once.
+    """
+    orders = None
+    for name, (place, fmt) in exports.items():
+        options = {"mode": "FAILFAST"} if fmt in ("csv", "json") else None
+        rows = read_any(spark, place, fmt, SALES_ORDER_HEADER, options).select(F.lit(name).alias("source_name"), "*")
+        orders = rows if orders is None else orders.unionByName(rows)
+    orders.distinct().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def dedup_order_lines(lines: DataFrame) -> DataFrame:
     """One current version per line id: the latest ``modified_date``, then the larger
     quantity (nulls lowest); identical copies count once.

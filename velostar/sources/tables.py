@@ -8,6 +8,8 @@ silently turn into nulls further down the plan.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -38,27 +40,47 @@ def read_source(spark: SparkSession, source_dir: str, name: str,
     return enforce_schema(df, declared, table_path(source_dir, name))
 
 
+#: Comma-separated text that keeps every value: quotes are doubled, so a backslash is plain
+#: text, and white space and line breaks inside a value stay.
+_CSV = {"header": "true", "escape": '"', "multiLine": "true",
+        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def read_any(spark: SparkSession, path: str, fmt: str = "parquet",
              schema: StructType | None = None, options: dict[str, str] | None = None) -> DataFrame:
     """Extract a table from Parquet, CSV, JSON, ORC or JDBC.
 
     CSV and JSON are read with the declared schema (never inferred), so a column
-    that does not parse becomes a null that ingestion quarantines.  For JDBC,
+    that does not parse becomes a null that ingestion quarantines; with the option
+    ``mode`` set to ``FAILFAST`` it ends the job instead.  In CSV, nothing between two
+    commas is null, and a pair of quotes is an empty text.  For JDBC,
     pass ``url``, ``dbtable`` and, for a parallel read, ``partitionColumn``,
     ``lowerBound``, ``upperBound`` and ``numPartitions`` in ``options``.
     """
-    options = dict(options or {})
-    reader = spark.read.format(fmt).options(**options)
+    reader = spark.read.format(fmt)
+    if fmt == "csv":
+        # Spark also takes a value that equals the null text for null, so it gets one that no file has.
+        reader = reader.options(**_CSV, nullValue=uuid.uuid4().hex)
+    reader = reader.options(**(options or {}))
     if fmt in ("csv", "json") and schema is not None:
         reader = reader.schema(schema)
-    if fmt == "csv":
-        reader = reader.option("header", options.get("header", "true"))
     df = reader.load() if fmt == "jdbc" else reader.load(path)
     if schema is not None and fmt not in ("csv", "json"):
         df = enforce_schema(df, schema, path)
     return df
 
 
+def write_text(df: DataFrame, path: str, fmt: str) -> None:
+    """Export a table as ``csv`` or as lines of ``json`` that :func:`read_any` reads back unchanged.
+
+    Files hold a bounded number of rows, as one with line breaks in its values is read by a
+    single task.
+    """
+    writer = df.write.mode("overwrite").option("maxRecordsPerFile", 1_000_000).option(
+        "timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    (writer.options(**_CSV) if fmt == "csv" else writer).format(fmt).save(path)
+
+
 class Sources:
     """The operational tables of one source folder, as lazy DataFrames.
 

@@ -83,7 +83,8 @@ def stream_fact_sales(lines_path: str, header: DataFrame, customer: DataFrame, r
 
     Each micro-batch's lines are joined to headers and customers and summed on
     the fact key into an additive log, so the fact equals the batch build over
-    all lines consumed, repeats and late lines included.
+    all lines consumed, repeats and late lines included.  The log is compacted after
+    each run, so reading the fact doesn't take longer with every batch.
     """
     spark = header.sparkSession
     log = AdditiveLog(spark, root, FACT_KEY,
@@ -96,6 +97,7 @@ def stream_fact_sales(lines_path: str, header: DataFrame, customer: DataFrame, r
         log.append(build_fact_sales(lines, header, customer), batch_id)
 
     _run(read_stream(spark, lines_path, SALES_ORDER_DETAIL), each, checkpoint)
+    log.compact()
     return log.table(build_fact_sales(pending.current(), header, customer))
 
 
@@ -124,31 +126,47 @@ def stream_territory_category_units(lines_path: str, header: DataFrame, customer
     return add(table.current(), pending.current())
 
 
-def stream_daily_revenue(lines_path: str, header: DataFrame, root: str,
-                         checkpoint: str) -> DataFrame:
-    """Gross revenue and units per order day, updated as order lines stream in."""
-    spark = header.sparkSession
-    days = header.dropDuplicates().select("sales_order_id",
-                                          F.to_date("order_date").alias("order_day"))
-    table = VersionedTable(spark, root, lambda: spark.createDataFrame(
-        [], "order_day date, revenue decimal(38,4), units bigint"))
-    pending = _PendingLines(header, root)
+def _daily_revenue(spark: SparkSession, root: str) -> AdditiveLog:
+    measures = {"revenue": "decimal(38,4)", "units": "bigint"}
+    schema = spark.createDataFrame([], "order_day date, revenue decimal(38,4), units bigint").schema
+    return AdditiveLog(spark, f"{root}/days", ["order_day"], measures, schema)
 
-    def add(totals: DataFrame, lines: DataFrame) -> DataFrame:
-        update = lines.join(days, "sales_order_id").groupBy("order_day").agg(
-            F.sum(F.col("unit_price") * F.col("order_qty")).cast("decimal(38,4)").alias(
-                "revenue"),
-            F.sum("order_qty").cast("bigint").alias("units"))
-        return totals.unionByName(update).groupBy("order_day").agg(
-            F.sum("revenue").cast("decimal(38,4)").alias("revenue"),
-            F.sum("units").cast("bigint").alias("units"))
+
+def _by_day(lines: DataFrame, header: DataFrame) -> DataFrame:
+    """Each line's revenue and units on its order's day; a header counts once."""
+    days = header.select("sales_order_id", F.to_date("order_date").alias("order_day")).distinct()
+    return lines.join(days, "sales_order_id").select(
+        "order_day", (F.col("unit_price") * F.col("order_qty")).cast("decimal(38,4)").alias("revenue"),
+        F.col("order_qty").cast("bigint").alias("units"))
+
+
+def stream_daily_revenue(lines_path: str, header: DataFrame, root: str, checkpoint: str,
+                         max_bytes_per_trigger: int = 64 << 30) -> DataFrame:
+    """Gross revenue and units per order day, updated as order lines stream in.
+
+    Each micro-batch adds its sums per day to a log, which :func:`compact_daily_revenue`
+    merges from time to time.
+    """
+    spark = header.sparkSession
+    days, pending = _daily_revenue(spark, root), _PendingLines(header, root)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        lines = pending.with_batch(batch, batch_id)
-        table.write(add(table.latest_before(batch_id), lines), batch_id)
+        days.append(_by_day(pending.with_batch(batch, batch_id), header), batch_id)
 
-    _run(read_stream(spark, lines_path, SALES_ORDER_DETAIL), each, checkpoint)
-    return add(table.current(), pending.current())
+    _run(read_stream(spark, lines_path, SALES_ORDER_DETAIL, max_bytes_per_trigger), each, checkpoint)
+    return days.table(_by_day(pending.current(), header))
+
+
+def compact_daily_revenue(header: DataFrame, root: str) -> DataFrame:
+    """Merge the streamed batches of daily revenue into one stored entry per day.
+
+    Run it between runs of the stream.  Totals stay the same, batches that are merged are
+    not counted again, and lines that wait for their header go on waiting.  Returns the
+    totals per day.
+    """
+    days = _daily_revenue(header.sparkSession, root)
+    days.compact()
+    return days.table(_by_day(_PendingLines(header, root).current(), header))
 
 
 def stream_product_updates(updates_path: str, products: DataFrame, root: str,
