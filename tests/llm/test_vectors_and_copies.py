@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from velostar.llm import exact_dedup, hard_negatives, queries, whitening
+from velostar.llm import exact_dedup, hard_negatives, queries, top_k, whitening
 
 VECTORS = "vec_id long, embedding array<float>, label int, id string, kept int"
 
@@ -97,8 +97,7 @@ def test_characteristic_polynomial_is_exact(spark):
 
 def brute_force_negatives(rows: list[tuple]) -> list[tuple]:
     """Scores every anchor with all rows and sorts them."""
-    rows = [(i, np.array(x, dtype=object), (y + 1) % 10 if i % 7 == 0 else y)
-            for i, x, y in rows if i is not None and y is not None]
+    rows = [(i, np.array(x, dtype=object), y) for i, x, y in rows if i is not None and y is not None]
     expected = []
     for anchor, q, label in (r for r in rows if r[0] % 100 == 0):
         ranked = sorted((-int(q @ x), i, y) for i, x, y in rows if i != anchor)
@@ -112,7 +111,9 @@ def brute_force_negatives(rows: list[tuple]) -> list[tuple]:
 def test_hard_negatives_equal_brute_force(spark, folder, monkeypatch, blocks):
     for name, size in zip(("ANCHORS", "FEW_VECTORS", "MANY_VECTORS"), blocks):
         monkeypatch.setattr(hard_negatives, name, size)
-    found = queries.training_triplets(spark, folder)
+    vectors = queries.table(spark, folder, "embeddings").where(top_k.usable(F.col("embedding")))
+    vectors = vectors.withColumn("embedding", top_k.whole_numbers(F.col("embedding"), 256.0))
+    found = hard_negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0, vector_col="embedding")
     expected = brute_force_negatives(usable(made_up_vectors(), 256))
     assert len(expected) > 100
     assert sorted(tuple(r) for r in found.select(
@@ -163,10 +164,12 @@ def test_one_of_repeated_rows_stays(spark):
 
 
 def test_empty_tables(spark, tmp_path):
-    spark.createDataFrame([], VECTORS).write.parquet(f"{tmp_path}/embeddings.parquet")
+    vectors = spark.createDataFrame([], VECTORS)
+    vectors.write.parquet(f"{tmp_path}/embeddings.parquet")
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
-    for query in (queries.whitened_vectors, queries.training_triplets, queries.exact_copies):
+    for query in (queries.whitened_vectors, queries.exact_copies):
         assert query(spark, str(tmp_path)).count() == 0
+    assert hard_negatives.hard_negatives(vectors, F.lit(True), vector_col="embedding").count() == 0
 
 
 def test_copies_need_no_python(spark, tmp_path):

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velostar.llm import (
-    compression_lm, decontaminate, exact_dedup, hard_negatives, html_text, licenses, line_dedup,
+    compression_lm, decontaminate, exact_dedup, html_text, licenses, line_dedup,
     near_duplicates, pieces, quality, substring_dedup, top_k, whitening)
 
 
@@ -116,16 +116,6 @@ def whitened_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
         F.lit(model.identity_error).cast("double").alias("identity_error"))
 
 
-def training_triplets(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Hard negatives for the positives of every hundredth vector.  Every seventh row has its
-    label moved on by one, as label noise that mining has to cope with."""
-    vectors = table(spark, source_dir, "embeddings").where(top_k.usable(F.col("embedding")))
-    noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
-    vectors = vectors.select("vec_id", noisy.alias("label"),
-                             top_k.whole_numbers(F.col("embedding"), 256.0).alias("vector"))
-    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
-
-
 def exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with its group of equal texts, and whether it is the one that stays."""
     marked = exact_dedup.mark_copies(table(spark, source_dir, "documents"), ["doc_id"])
