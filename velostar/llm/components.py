@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velostar.llm.rows import checkpointed
 
+#: Edges that one task joins; more are joined in rounds over all tasks until so few are left.
+FEW_EDGES = 1_000_000
+
 
 def stars(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The same components with fewer edges: each node with the smallest one it reaches."""
@@ -24,6 +30,16 @@ def stars(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.stack([nodes[label[other]], nodes[other]])
 
 
+def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every node of a few edges with the smallest one it reaches."""
+    parts = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches]
+    a, b = (np.concatenate([np.zeros(0, np.int64), *side]) for side in (zip(*parts) if parts else ((), ())))
+    component, node = stars(a, b)
+    first = np.unique(component)
+    yield pa.record_batch([pa.array(np.concatenate([node, first])), pa.array(np.concatenate([component, first]))],
+                          ["node", "component"])
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest node that each node reaches, as ``node`` and ``component``.
 
@@ -31,11 +47,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the first of its neighbours and itself, and the edges that remain connect the joined
     nodes.  First by id, which ends stars around their smallest node at once, and every other
     round by a new random order, which shortens chains too: the rounds grow with the logarithm
-    of the graph's size.
+    of the graph's size.  Once at most ``FEW_EDGES`` are left, a single task joins them.
     """
     edges = _tidy(edges)
     steps = []
-    while not steps or not edges.isEmpty():
+    while edges.count() > FEW_EDGES:
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         def place(c: str, turn: int = len(steps)):
             order = F.xxhash64(c, F.lit(turn)) if turn % 2 else F.lit(0).cast("bigint")
@@ -48,8 +64,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         to_a, to_b = (step.select(F.col("node").alias(x), F.col("component").alias(f"to_{x}")) for x in "ab")
         edges = _tidy(edges.join(to_a, "a").join(to_b, "b").select(
             F.col("to_a").alias("a"), F.col("to_b").alias("b")))
+    rest = checkpointed(edges.repartition(1).mapInArrow(_finish, "node bigint, component bigint"))
+    if not steps:
+        return rest
     found = steps[0]
-    for step in steps[1:]:
+    for step in [*steps[1:], rest]:
         moved = step.select(F.col("node").alias("component"), F.col("component").alias("next"))
         found = found.join(moved, "component", "left").select(
             "node", F.coalesce("next", "component").alias("component"))

@@ -22,6 +22,7 @@ import hashlib
 import heapq
 import re
 from collections.abc import Iterator
+from copy import copy
 from functools import lru_cache
 
 import numpy as np
@@ -35,8 +36,8 @@ from velostar.llm.rows import Parts, fields, map_texts
 
 BLANK = "▁"
 
-#: Parts that a worker keeps; beyond this the table starts anew.
-KEPT_PARTS = 600_000
+#: Parts that a task keeps, and their characters; beyond either the table starts anew.
+KEPT_PARTS, KEPT_CHARS = 300_000, 1 << 24
 
 #: Parts up to this many characters are merged together in one array.
 SHORT_PART = 48
@@ -64,8 +65,18 @@ class PieceCodec:
             raise ValueError("pieces that span words or lines are not supported")
         self.parts = re.compile(f"{BLANK}*[^{BLANK}\n]+|{BLANK}+|\n")
         self._index_pairs()
+        self._forget()
+
+    def _forget(self) -> None:
         self.known: dict[str, str] = {}
         self.lossy: dict[str, str] = {}
+        self.chars = 0
+
+    def for_task(self) -> PieceCodec:
+        """The same vocabulary with a table of parts that goes when the task ends."""
+        codec = copy(self)
+        codec._forget()
+        return codec
 
     def _index_pairs(self) -> None:
         """Sorted keys of all symbol pairs that form a piece, with its number and rank."""
@@ -162,9 +173,8 @@ class PieceCodec:
         return data.decode(errors="replace").replace(BLANK, " ")
 
     def _learn(self, parts: set[str]) -> None:
-        if len(self.known) > KEPT_PARTS:
-            self.known.clear()
-            self.lossy.clear()
+        if len(self.known) > KEPT_PARTS or self.chars > KEPT_CHARS:
+            self._forget()
         new = sorted((p for p in parts if p not in self.known), key=len)
         if not new:
             return
@@ -179,6 +189,7 @@ class PieceCodec:
             if part != BLANK and whole != theirs:
                 raise ValueError(f"encoding differs from the sentencepiece library: {part!r}")
             self.known[part] = ",".join(map(str, ids))
+            self.chars += len(part) + len(self.known[part])
             if (text := self.decode_part(ids)) != part.replace(BLANK, " "):
                 self.lossy[part] = text
 
@@ -227,7 +238,7 @@ def encode(docs: DataFrame, model_path: str, keep: list[str | Column], text_col:
     name = model_path.rstrip("/").rpartition("/")[2]
 
     def run():
-        codec = _codec(name)
+        codec = _codec(name).for_task()
 
         def texts_to_ids(texts: pa.Array) -> Parts:
             for group in _groups([t or "" for t in texts.to_pylist()]):

@@ -36,6 +36,7 @@ def map_texts(rows: DataFrame, keep: Sequence[str | Column], inputs: Sequence[st
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(done, count), *columns], schema.names)
                 done += count
+        pa.default_memory_pool().release_unused()  # workers go on to other tasks
 
     return source.mapInArrow(batches, schema)
 
