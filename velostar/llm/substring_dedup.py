@@ -5,8 +5,8 @@ in a document with a smaller id, or in the same one further left.  Strings are j
 texts as they come, so overlaps count.  All such strings are found:
 
 1. Each string has an anchor, the byte gram in it with the smallest hash.  Neighbouring strings
-   mostly share theirs and form a block.  Equal strings have equal anchors, so blocks without
-   a repeated anchor are done.
+   mostly share theirs and form a block.  Equal strings have equal anchors and equal bytes on
+   one side of them, so blocks that share neither side with another are done.
 2. Of blocks that are equal as a whole, the first stays and the others are covered.
 3. What is left are blocks around the ends of repeats.  Their suffixes, from the anchor on, are
    sorted within each part of the input and travel front-coded: the length of the prefix shared
@@ -47,7 +47,10 @@ MAX_GROUP = 10_000
 #: Strings of larger groups that a task holds at once.
 _STRINGS = 200_000
 
-_BLOCK = np.dtype([("gram", "u4"), ("digest", "u8"), ("start", "u4"), ("doc", "u2"), ("n", "u1"), ("left", "u1")])
+#: A block has hashes of the bytes before its anchor and after it, each with the anchor.  A string has
+#: ``_WINDOW // 2`` bytes on one side of it at least, so blocks with an equal string share one of the two.
+_BLOCK = np.dtype([("gram", "u4"), ("digest", "u8"), ("start", "u4"), ("doc", "u2"), ("n", "u1"), ("left", "u1"),
+                   ("before", "u4"), ("after", "u4")])
 _FOUND = "id bigint, hash bigint, start int, n int, gram bigint, anchor int, whole boolean"
 
 
@@ -75,7 +78,12 @@ def blocks(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarr
     found = np.zeros(len(starts), _BLOCK)
     found["start"], found["n"], found["left"] = starts, ends - starts, anchor[starts] - starts
     found["digest"] = tb.range_hashes(tb.byte_values(data), starts, ends + length - 1) + found["left"]
-    return found, hashes[anchor[starts]], doc[starts]
+    at, own, side = anchor[starts], doc[starts], _WINDOW // 2
+    for name, a, b in (("before", at - side, at + gram), ("after", at, at + gram + side)):
+        whole = (a >= offsets[own]) & (b <= offsets[own + 1])
+        hashes_here = tb.range_hashes(tb.byte_values(data), a[whole], b[whole])
+        found[name][whole] = (hashes_here >> np.uint64(32)) | np.uint64(1)  # 0: the text ends there
+    return found, hashes[at], own
 
 
 def _find_blocks(length: int, buckets: int):
@@ -134,10 +142,15 @@ def _match_blocks(batches) -> Iterator[pa.RecordBatch]:
         parts.clear()
         first, again = _first_of_equal(found, key)
         yield _rows(found[again], key[:, again], True)
-        found, key = found[first], key[:, first]  # in the order of their anchors
-        begins = np.flatnonzero(np.concatenate([[True], found["gram"][1:] != found["gram"][:-1]])[:len(found)])
-        several = np.repeat(np.diff(begins, append=len(found)) > 1, np.diff(begins, append=len(found)))
-        yield _rows(found[several], key[:, several], False)
+        found, key = found[first], key[:, first]
+        similar = _repeated(found["gram"], found["before"]) | _repeated(found["gram"], found["after"])
+        yield _rows(found[similar], key[:, similar], False)
+
+
+def _repeated(gram: np.ndarray, side: np.ndarray) -> np.ndarray:
+    """Whether another block has the same bytes on one side of the same anchor."""
+    _, number, times = np.unique(gram.astype(np.uint64) << np.uint64(32) | side, return_inverse=True, return_counts=True)
+    return (times[number] > 1) & (side > 0)
 
 
 def _rows(found: np.ndarray, key: np.ndarray, whole: bool) -> pa.RecordBatch:
