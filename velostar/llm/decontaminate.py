@@ -33,8 +33,9 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType
 from velostar.llm import textbytes as tb
 from velostar.llm.rows import Parts, fields, map_texts
 
-#: Word positions that each seed compares (1) and ignores (0).
-MASKS = ("1101100101", "1110010011", "1011011001")
+#: Word positions that each seed compares (1) and ignores (0).  The last two ignore one position in five
+#: and in four, so they also fit where words are replaced at equal distances.
+MASKS = ("1101100101", "1110010011", "1011011001", "11110110", "11101110")
 
 #: Equal words that a stretch needs, or this share of an item with fewer words.
 MIN_EQUAL, MIN_SHARE = 13, 0.75
