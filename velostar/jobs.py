@@ -11,12 +11,14 @@ tables exactly as stored.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from velostar import __version__
 
 from velostar.plans import (
-    analytics, catalogue, loads, product_updates, publish, reconcile, reports, supply, warehouse)
+    analytics, catalogue, loads, opportunities, product_updates, publish, reconcile, reports, supply, warehouse)
 from velostar.plans.warehouse import (
     build_dim_date as _build_dim_date,
     build_dim_product as _build_dim_product,
@@ -463,6 +465,29 @@ def demand_level_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
     return supply.demand_level_shifts(_wh(spark, source_dir))
 
 
+def stock_run_outs(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    return supply.stock_run_outs(ingest.dedup_order_lines(s.sales_order_detail), s.sales_order_header,
+                                 s.dim_product, s.product_updates, s.dim_date)
+
+
+def expansion_opportunities(spark: SparkSession, source_dir: str) -> DataFrame:
+    return opportunities.expansion_opportunities(_wh(spark, source_dir))
+
+
+def discontinuation_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return opportunities.discontinuation_impact(_wh(spark, source_dir), _src(spark, source_dir).sales_order_header)
+
+
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Subtotals at every level, stored for dashboards and read back."""
+    wh, path = _wh(spark, source_dir), _job_dir(spark, source_dir, "sales_cube")
+    conformed = replace(wh, dim_product=_build_dim_product(wh.dim_product))
+    opportunities.sales_cube(conformed, _src(spark, source_dir).sales_order_header).write.mode(
+        "overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def publish_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the warehouse, then publish the four reports as Parquet and CSV."""
     location = _warehouse_dir(spark, source_dir)

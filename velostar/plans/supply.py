@@ -1,4 +1,4 @@
-"""Where stock should go, and when demand moved to a new level."""
+"""Where stock should go, when it ran out, and when demand moved to a new level."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from velostar.plans.product_updates import validate_updates
 from velostar.plans.reports import latest_sales_date, product_quarterly_sales
 from velostar.plans.warehouse import Warehouse
+from velostar.session import prepare_checkpoints
 
 
 def allocate_stock_by_territory(wh: Warehouse, months: int = 12) -> DataFrame:
@@ -38,6 +40,57 @@ def allocate_stock_by_territory(wh: Warehouse, months: int = 12) -> DataFrame:
             F.col("whole") + (place <= left_over).cast("int")).cast("bigint").alias("allocated_units"))
 
 
+def stock_run_outs(lines: DataFrame, header: DataFrame, products: DataFrame, updates: DataFrame,
+                   calendar: DataFrame) -> DataFrame:
+    """For each stock count, what was sold until the next one and when the stock ran out.
+
+    ``lines`` has every order line once.  A sale belongs to its product's latest count before
+    it.  ``sold_out_at`` is the first instant at which the units sold since the count reach the
+    counted stock, and ``short_units`` what was ordered beyond it.
+
+    A product may have a large share of all sales, so no window spans its whole history: sales
+    are added up within each day, and windows over one row per product and day carry counts
+    and totals on from day to day.
+    """
+    valid = validate_updates(products, updates).where("reason IS NULL AND inventory_quantity IS NOT NULL")
+    counts = valid.groupBy("product_id", F.col("changed_at").alias("counted_at")).agg(
+        F.max(F.struct("update_id", "inventory_quantity"))["inventory_quantity"].alias("counted_stock"))
+    orders = header.select("sales_order_id", F.col("order_date").alias("at")).distinct()
+    orders = orders.join(calendar.select("date"), F.to_date("at") == F.col("date"), "left_semi")
+    sales = lines.join(orders, "sales_order_id").groupBy("product_id", "at").agg(
+        F.coalesce(F.sum("order_qty"), F.lit(0)).alias("units"))
+    prepare_checkpoints(lines.sparkSession)
+    sales = sales.checkpoint()  # read several times below
+
+    # The latest count before each sale: of the same day, or else of an earlier one.
+    events = sales.unionByName(counts.select("product_id", F.col("counted_at").alias("at"), "counted_at"),
+                               allowMissingColumns=True).withColumn("day", F.to_date("at"))
+    by_day = Window.partitionBy("product_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = events.groupBy("product_id", "day").agg(F.max("counted_at").alias("newest")).select(
+        "product_id", "day", F.max("newest").over(by_day).alias("carried"))
+    # At one instant the sale comes first: a count holds for later sales only.
+    in_day = Window.partitionBy("product_id", "day").orderBy("at", F.col("counted_at").asc_nulls_first())
+    sold = events.withColumn("own", F.max("counted_at").over(in_day)).where("units IS NOT NULL").join(
+        days, ["product_id", "day"]).select(
+        "product_id", "day", "at", "units", F.coalesce("own", "carried").alias("counted_at"))
+
+    # Units sold since the count, up to each sale.
+    period = Window.partitionBy("product_id", "counted_at").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    before = sold.groupBy("product_id", "counted_at", "day").agg(F.sum("units").alias("in_day")).select(
+        "product_id", "counted_at", "day", F.coalesce(F.sum("in_day").over(period), F.lit(0)).alias("before"))
+    so_far = F.sum("units").over(Window.partitionBy("product_id", "counted_at", "day").orderBy("at"))
+    sold = sold.withColumn("in_day", so_far).join(before, ["product_id", "counted_at", "day"]).join(
+        counts, ["product_id", "counted_at"])
+    results = sold.groupBy("product_id", "counted_at").agg(
+        F.sum("units").alias("sold"),
+        F.min(F.when(F.col("before") + F.col("in_day") >= F.col("counted_stock"), F.col("at"))).alias("empty_at"))
+    units = F.coalesce("sold", F.lit(0)).cast("bigint")
+    return counts.join(results, ["product_id", "counted_at"], "left").select(
+        "product_id", "counted_at", "counted_stock", units.alias("units_sold"),
+        F.when(F.col("counted_stock") <= 0, F.col("counted_at")).otherwise(F.col("empty_at")).alias("sold_out_at"),
+        F.greatest(units - F.col("counted_stock"), F.lit(0)).cast("bigint").alias("short_units"))
+
+
 def split_levels(units: list[int], penalty: int = 3) -> list[int]:
     """The lengths of the levels that a series of whole numbers is best split into.
 
