@@ -7,13 +7,16 @@ headers, footers, sidebars, notices, adverts, forms, reader comments, scripts an
 styles) are left out by tag, class, id or role.  Names say little about wrappers, so a part
 stays if it holds the page's only article, or most of the text where the article stands.
 
-A page votes for its deepest container that holds all text that is left, or for the article
-or main element around that.  Spark counts the votes of each host, and every page is then
-read again.  If the host's pages agree on an article or main element that holds most of the
-page's text, what stands beside it is left out.  Otherwise all text that is left is given.
+Blocks that are mostly links are menus or teasers rather than prose.  A page votes for the
+deepest container that holds all its prose, or for the article or main element around that.
+If it has an article or main element with prose, only prose in such elements counts.  Spark
+counts the votes of each host, and every page is then read again: what stands beside the
+host's winning container is left out.  A page made from another template, with little of its
+prose there, goes by its own vote.
 
 * Null or empty pages have an empty text.  Pages whose address has no host form one
   group.  Ties in the vote go to the path that sorts last.
+* Elements nested deeper than 512 levels count as part of the one at that level.
 * Character references are decoded, white space within a block becomes one space, and
   blocks are joined in page order by one line end.
 """
@@ -22,6 +25,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
@@ -34,7 +38,8 @@ from velostar.llm.rows import Parts, checkpointed, fields, map_texts
 from velostar.operators.joins import broadcast_if_small
 
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?>[^>"']+|"[^"]*"|'[^']*'|["'])*)>""",
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?>[^>"']+|"[^"]*"|'[^']*'|["'])*)>"""
+    r"""|<[/a-zA-Z][^>]*\Z""",  # a tag that the page's end cuts off
     re.DOTALL)
 _NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
@@ -76,6 +81,12 @@ _ARTICLES = frozenset(("article", "main"))
 #: Share of a page's text that counts as most of it.
 MOST = 0.8
 
+#: Share of a page's prose that the host's container has at least, if the page is of its template.
+LEAST = 0.2
+
+#: Levels of nesting that are told apart.
+_LEVELS = 512
+
 
 def _is_aside(attributes: str) -> bool:
     return any(name.strip("-_0123456789") in _ASIDE
@@ -98,27 +109,46 @@ class _Open(NamedTuple):
     parts: tuple[int, ...] = ()
 
 
-def blocks(html: str) -> list[tuple[str, str]]:
-    """The container path and the text of each block that may belong to an article."""
+class Block(NamedTuple):
+    """A text with its container path, and whether it is more than links."""
+
+    path: str
+    text: str
+    prose: bool
+
+
+def blocks(html: str) -> list[Block]:
+    """The blocks of text that may belong to an article."""
     stack = [_Open("", "")]
+    opened: Counter[str] = Counter()  # tags on the stack
     skipped: list[str] = []  # open elements from the one that is left out
     text: list[str] = []
-    found: list[tuple[str, str, tuple[int, ...]]] = []
+    in_link, linked = False, 0  # and the length of the links in ``text``
+    found: list[tuple[Block, tuple[int, ...]]] = []
     beside: list[bool] = []  # for each doubtful part, whether it stands outside all articles
     holders: set[int] = set()  # doubtful parts that are or hold an article
     has_article = False  # outside all doubtful parts
     at, end = 0, len(html)
 
     def flush() -> None:
+        nonlocal linked
         if text:
             if joined := " ".join(unescape("".join(text)).split()):
-                found.append((stack[-1].path, joined, stack[-1].parts))
+                size = sum(len(t.strip()) for t in text)
+                found.append((Block(stack[-1].path, joined, 2 * linked <= size), stack[-1].parts))
             text.clear()
+            linked = 0
+
+    def pop() -> str:
+        tag = stack.pop().tag
+        opened[tag] -= 1
+        return tag
 
     while at < end:
         markup = _MARKUP.search(html, at)
         if not skipped:
             text.append(html[at:markup.start() if markup else end])
+            linked += len(text[-1].strip()) if in_link else 0
         if not markup:
             break
         at = markup.end()
@@ -142,9 +172,9 @@ def blocks(html: str) -> list[tuple[str, str]]:
         if not closing and inner in _UNCLOSED and (
                 tag == inner or inner == "p" and (tag in _CONTAINERS or tag in _BLOCKS)):
             flush()
-            stack.pop()
+            pop()
         doubtful = not closing and tag not in _VOID and tag not in ("html", "body") and (
-            tag == "form" or _is_aside(attributes)) and not attributes.endswith("/")
+            tag == "form" or _is_aside(attributes)) and not attributes.endswith("/") and len(stack) < _LEVELS
         if not closing and tag in _LEFT_OUT and not attributes.endswith("/"):
             flush()
             if tag in _RAW:
@@ -152,10 +182,10 @@ def blocks(html: str) -> list[tuple[str, str]]:
                 at = stop.end() if stop else end
             else:
                 skipped.append(tag)
-        elif closing and (tag in _CONTAINERS or beside and any(x.tag == tag for x in stack)):
+        elif closing and (tag in _CONTAINERS or opened[tag]):
             flush()
-            if any(x.tag == tag for x in stack):
-                while stack.pop().tag != tag:
+            if opened[tag]:
+                while pop() != tag:
                     pass
         elif not closing and (doubtful or tag in _CONTAINERS):
             flush()
@@ -167,42 +197,58 @@ def blocks(html: str) -> list[tuple[str, str]]:
                 if tag in _ARTICLES and not parts:
                     holders.add(len(beside))
                 parts += (len(beside),)
-                beside.append(not any(x.tag in _ARTICLES for x in stack))
-            stack.append(_Open(tag, f"{path}/{_step(tag, attributes)}" if tag in _CONTAINERS else path, parts))
+                beside.append(not any(opened[x] for x in _ARTICLES))
+            if tag in _CONTAINERS and len(stack) < _LEVELS:
+                path += "/" + _step(tag, attributes)
+            stack.append(_Open(tag, path, parts))
+            opened[tag] += 1
         elif tag in _BLOCKS:
             flush()
         elif tag == "br":
             text.append(" ")
+        elif tag == "a":
+            in_link = not closing
         elif not closing and tag == stack[-1].tag:
             stack.append(stack[-1])
+            opened[tag] += 1
     flush()
     held = [0] * len(beside)
-    for _, t, parts in found:
+    for block, parts in found:
         for part in parts:
-            held[part] += len(t)
-    most = MOST * sum(len(t) for _, t, _ in found)
+            held[part] += len(block.text)
+    most = MOST * sum(len(block.text) for block, _ in found)
     kept = {part for part, size in enumerate(held) if not (has_article and beside[part]) and (
         size >= most or part in holders and not has_article)}
-    return [(path, t) for path, t, parts in found if kept.issuperset(parts)]
+    return [block for block, parts in found if kept.issuperset(parts)]
+
+
+def _article_step(steps: list[str]) -> int:
+    """The place of the outermost article or main element in a path, or -1."""
+    return next((k for k, step in enumerate(steps) if step.partition(".")[0] in _ARTICLES), -1)
+
+
+def own_choice(found: list[Block]) -> str:
+    """The path of the deepest container that holds all prose, or of the article around it."""
+    paths = [path.split("/") for path in {b.path for b in found if b.prose} or {b.path for b in found}]
+    steps = os.path.commonprefix([p for p in paths if _article_step(p) >= 0] or paths)
+    return "/".join(steps[:_article_step(steps) + 1] or steps)
 
 
-def own_choice(found: list[tuple[str, str]]) -> str:
-    """The deepest container path that holds all blocks, or the article or main element around it."""
-    steps = os.path.commonprefix([path.split("/") for path, _ in found])
-    for k, step in enumerate(steps):
-        if step.partition(".")[0] in _ARTICLES:
-            return "/".join(steps[:k + 1])
-    return "/".join(steps)
+def _inside(found: list[Block], path: str) -> list[Block]:
+    return [b for b in found if b.path == path or b.path.startswith(path + "/")]
 
 
 def main_text(html: str, winner: str | None) -> str:
-    """The text of the article or main element that won, or all text without it."""
+    """The text in the host's winning container, or in the page's own choice."""
     found = blocks(html)
-    if winner and winner.rpartition("/")[2].partition(".")[0] in _ARTICLES:
-        inside = [(p, t) for p, t in found if p == winner or p.startswith(winner + "/")]
-        if sum(len(t) for _, t in inside) >= MOST * sum(len(t) for _, t in found):
-            found = inside
-    return "\n".join(t for _, t in found)
+    if not found:
+        return ""
+    own = own_choice(found)
+    inside = _inside(found, own if winner is None or _article_step(own.split("/")) >= 0 else winner)
+    prose = sum(len(b.text) for b in inside if b.prose)
+    if prose < LEAST * sum(len(b.text) for b in found if b.prose) or not inside:
+        inside = _inside(found, own)
+    return "\n".join(b.text for b in inside)
 
 
 def _votes(texts: pa.Array) -> Parts:
