@@ -17,6 +17,10 @@ runs as Spark expressions.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +32,7 @@ PHRASES = {
     "mit license": "mit",
 }
 
-#: Opening words of common notices and their labels; up to 64 words each.
+#: Opening words of common notices and their labels.  Whole licence texts can be given as well.
 NOTICES = {
     "licensed under the apache license version 2 0": "apache",
     "licensed under the gnu general public license version": "gpl",
@@ -89,8 +93,16 @@ def find(docs: DataFrame, phrases: dict[str, str] | None = None, notices: dict[s
     and ``last_word`` (where the first and the last of them begin), ``base_labels``,
     ``labels`` (those of notices too) and ``score`` (the best share found of any).
     """
-    places = phrase_places(docs.sparkSession, PHRASES if phrases is None else phrases,
-                           NOTICES if notices is None else notices)
+    phrases, notices = PHRASES if phrases is None else phrases, NOTICES if notices is None else notices
+    places = phrase_places(docs.sparkSession, phrases, notices)
+    # Found places of a phrase are the bits of whole numbers, one for every 64 places.
+    longest = max((len(re.split(_SEPARATORS, text)) for text in [*phrases, *notices]), default=0)
+    votes = [f"votes_{k}" for k in range(longest // 64 + 1)]
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("p.at") % 64)
+
+    def found(count: Callable[[str], Column]) -> Column:
+        return reduce(Column.__add__, (F.coalesce(F.bit_count(count(v)), F.lit(0)) for v in votes))
+
     pairs = docs.select(
         F.col(id_col).alias("id"), F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("text_hash"),
         F.posexplode_outer(_pairs(words(F.col(text_col)))).alias("word", "w"))
@@ -108,10 +120,10 @@ def find(docs: DataFrame, phrases: dict[str, str] | None = None, notices: dict[s
     ).agg(
         F.count_if(once & F.col("word").isNotNull()).alias("words"),
         F.count_if(once & (F.coalesce("word", F.lit(0)) == 0)).alias("copies"),
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("p.at"))).alias("votes"),
+        *(F.bit_or(F.when(F.floor(F.col("p.at") / 64) == k, bit)).alias(v) for k, v in enumerate(votes)),
         F.min("word").alias("first"), F.max("word").alias("last"))
     # Single common word pairs say nothing about a longer notice.
-    diagonals = diagonals.withColumn("counts", F.col("exact") | (F.bit_count("votes") >= F.least("pairs", F.lit(2))))
+    diagonals = diagonals.withColumn("counts", F.col("exact") | (found(F.col) >= F.least("pairs", F.lit(2))))
     by_phrase = Window.partitionBy("id", "text_hash", "phrase", "counts").orderBy("diagonal")
     new = F.col("exact") | F.col("diagonal").isNull() | (
         F.col("diagonal") - F.lag("diagonal", 1, -(1 << 30)).over(by_phrase) > GAP)
@@ -120,7 +132,7 @@ def find(docs: DataFrame, phrases: dict[str, str] | None = None, notices: dict[s
         .withColumn("copy", F.sum("new").over(by_phrase))
         .groupBy("id", "text_hash", "phrase", "counts", "copy")
         .agg(F.sum("words").alias("words"), F.sum("copies").alias("copies"),
-             (F.bit_count(F.bit_or("votes")) / F.first("pairs")).alias("share"),
+             (found(F.bit_or) / F.first("pairs")).alias("share"),
              F.first("exact").alias("exact"), F.first("label").alias("label"), F.min("diagonal").alias("start"),
              (F.max("last") - F.min("first") + 1 <= F.first("pairs") * 1.3 + 2).alias("compact")))
     base = F.col("exact") & (F.col("share") == 1)
