@@ -54,6 +54,22 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def split_by_hash(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``hash`` may be among those of ``keys``, and those whose certainly isn't.
+
+    Only the former have to travel for a join.  One bit stands for all hashes that start alike, so
+    the table of bits has 16 MB at most; with very many keys it tells fewer rows apart.
+    """
+    place = F.shiftrightunsigned("hash", 64 - 27) + 1
+    bits = checkpointed(keys.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")))
+    at = F.bitmap_bit_position(place).cast("int")
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(at, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    marked = rows.withColumn("part", F.bitmap_bucket_number(place)).join(F.broadcast(bits), "part", "left").withColumn(
+        "found", F.coalesce(F.getbit(byte, at.bitwiseAND(7)) == 1, F.lit(False)))
+    return marked.where("found").select(rows.columns), marked.where("not found").select(rows.columns)
+
+
 def fields(**kinds) -> StructType:
     """A schema from names and types."""
     return StructType([StructField(name, kind) for name, kind in kinds.items()])

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 
 from velostar.llm import textbytes as tb
-from velostar.llm.rows import checkpointed, fields, map_texts
+from velostar.llm.rows import checkpointed, fields, map_texts, split_by_hash
 from velostar.session import storage_path
 
 #: Strings whose smallest gram is looked for at once; the gram has the other bytes.
@@ -428,7 +428,7 @@ def delete_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     def with_texts(some: DataFrame) -> DataFrame:
         wanted = some.groupBy("id", "hash").agg(
             F.collect_list(F.struct("start", "n", "gram", "anchor")).alias("wanted"))
-        return texts.join(wanted, ["id", "hash"]).select("id", "hash", "text", "wanted")
+        return split_by_hash(texts, some)[0].join(wanted, ["id", "hash"]).select("id", "hash", "text", "wanted")
 
     has_large = not large.isEmpty()
     small = differing.join(F.broadcast(large), "gram", "left_anti") if has_large else differing
@@ -439,7 +439,8 @@ def delete_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
             with_texts(differing.join(F.broadcast(large), "gram", "left_semi")), length))
     covered = (found.where("whole").select("id", "hash", "start", "n").unionAll(ends)
                .groupBy("id", "hash").agg(F.collect_list(F.struct("start", "n")).alias("covered")))
-    rows = texts.join(covered, ["id", "hash"], "left")
+    some, others = split_by_hash(texts, found)
+    rows = some.join(covered, ["id", "hash"], "left").unionByName(others, allowMissingColumns=True)
     cut = map_texts(rows, ["id"], ["text", "covered"], fields(spans=ArrayType(_SPAN), kept_bytes=BinaryType()),
                     lambda: _cut(length))
     return cut.select(F.when(F.col("kept.id") != smallest, F.col("kept.id")).alias(id_col), "spans",
