@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+from velostar.operators import cooccurrence
 from velostar.operators.cooccurrence import cooccurrence_counts
 from velostar.operators.ordering import dense_index
 from velostar.plans.analytics import frequently_bought_together
@@ -96,3 +97,20 @@ def test_cooccurrence_with_a_given_item_bound(spark):
         got = {(r.item_a, r.item_b): r.baskets
                for r in cooccurrence_counts(df, "basket", "item", 7, num_items=bound).collect()}
         assert got == dict(expected)
+
+
+def test_small_baskets_are_not_copied_for_every_block_of_items(spark, monkeypatch):
+    """However many items there are, a basket sends no more rows than it has pairs."""
+    sent = []
+
+    def multiplied(baskets, k, n):
+        sent.extend(r["_basket"] for r in baskets.select("_basket").collect())
+        return matrix_counts(baskets, k, n)
+
+    matrix_counts = cooccurrence._multiplied
+    monkeypatch.setattr(cooccurrence, "_multiplied", multiplied)
+    rows = [(b, i) for b in range(50) for i in (b, b + 500, b + 900)] + [(99, i) for i in range(0, 1000, 4)]
+    df = spark.createDataFrame(rows, "basket bigint, item bigint")
+    got = {(r.item_a, r.item_b): r.baskets for r in cooccurrence_counts(df, "basket", "item", 10).collect()}
+    assert got == dict(_brute_pairs(rows)[0])
+    assert sent == [99]

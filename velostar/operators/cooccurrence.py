@@ -2,10 +2,10 @@
 
 With A the basket-by-item incidence matrix (A[o, i] = 1 when basket o holds
 item i), the number of baskets that hold both i and j is (A^T A)[i, j].  The
-product is summed the way a distributed Gram matrix is: each task multiplies
+product of large baskets is summed the way a distributed Gram matrix is: each task multiplies
 the incidence rows of the baskets it holds into a count matrix of bounded
 size, emits that matrix's non-zero entries, and one aggregation adds the
-partial counts of all tasks.  No row is produced per pair within a basket.
+partial counts of all tasks.  No row is produced per pair within such a basket.
 What a task sends to the shuffle is bounded by the square of the block size
 per block pair, however large its baskets are.
 
@@ -17,6 +17,11 @@ a task sorted by block pair and basket, so one block-pair matrix is held at a
 time, and baskets are multiplied in chunks: chunks of small baskets add their
 pairs into the matrix directly, chunks dense enough for it use a BLAS matrix
 product, so one huge basket costs at most ``block_size`` squared.
+
+With many items there are many blocks, and a basket of ``m`` items has fewer pairs
+than copies unless ``m > 2b + 1``.  Only such baskets are multiplied as matrices;
+the pairs of the others are listed, and added up where they are listed before they
+travel.  So what is sent grows with the baskets, not with the number of items.
 """
 
 from __future__ import annotations
@@ -29,6 +34,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from velostar.operators.spreading import spread, tasks_for
+
 _OUTPUT = "item_a bigint, item_b bigint, baskets bigint"
 # Baskets multiplied together in one step, and the work (pairs) one step may take.
 _CHUNK_BASKETS = 2048
@@ -48,8 +55,6 @@ def cooccurrence_counts(incidence: DataFrame, basket: str, item: str, block_size
     if block_size < 1:
         raise ValueError("block_size must be positive")
     k = block_size
-    spark = incidence.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = incidence.select(F.col(basket).alias("_basket"),
                             F.col(item).cast("bigint").alias("_item"))
     if num_items is None:
@@ -57,16 +62,41 @@ def cooccurrence_counts(incidence: DataFrame, basket: str, item: str, block_size
     else:
         n_items = num_items if isinstance(num_items, Column) else F.lit(num_items)
         blocks = F.greatest(F.floor((n_items - 1) / k) + 1, F.lit(1))
-    own = F.floor(F.col("_item") / k)
-    rows = rows.withColumn("_blocks", blocks).select(
-        "_basket", "_item", own.alias("_own"),
+    m = F.col("m").cast("double")
+    size = rows.groupBy("_basket").agg(F.count("*").alias("m")).withColumn("_blocks", blocks).agg(
+        F.sum("m"), F.sum(m * F.least((m - 1) / 2, F.col("_blocks")))).first()
+    n = num_partitions or tasks_for(incidence.sparkSession, size[0] or 0)
+
+    # Several parts for each task, so that all have some.
+    rows = rows.withColumn("_part", F.pmod(F.xxhash64("_basket"), F.lit(16 * n))).repartition(n, "_part")
+    baskets = rows.groupBy("_part", "_basket").agg(F.sort_array(F.collect_list("_item")).alias("_items"))
+    baskets = baskets.withColumn("_blocks", blocks)
+    large = F.size("_items") > 2 * F.col("_blocks") + 1
+    counts = _listed_pairs(baskets.where(~large)).unionByName(_multiplied(baskets.where(large), k, n))
+    return spread(counts, "item_a", "item_b", rows=int(size[1] or 0)).groupBy("item_a", "item_b").agg(
+        F.sum("baskets").alias("baskets"))
+
+
+def _listed_pairs(baskets: DataFrame) -> DataFrame:
+    """Pair counts within each part of the baskets."""
+    first = baskets.select("_part", "_items", F.posexplode("_items").alias("_at", "item_a"))
+    pairs = first.select("_part", "item_a", F.explode(
+        F.slice("_items", F.col("_at") + 2, F.size("_items"))).alias("item_b"))
+    # Parts lie whole in one task, so this needs no shuffle.
+    return pairs.groupBy("_part", "item_a", "item_b").agg(F.count("*").alias("baskets")).drop("_part")
+
+
+def _multiplied(baskets: DataFrame, k: int, n: int) -> DataFrame:
+    """Pair counts within each task's share of a block pair."""
+    rows = baskets.select("_basket", "_blocks", F.explode("_items").alias("_item"))
+    rows = rows.select(
+        "_basket", "_item", F.floor(F.col("_item") / k).alias("_own"),
         F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_blocks") - 1)).alias("_other"))
     rows = rows.select("_basket", "_item", F.least("_own", "_other").alias("_lo"),
                        F.greatest("_own", "_other").alias("_hi"))
     rows = rows.repartition(n, "_lo", "_hi", "_basket").sortWithinPartitions(
         "_lo", "_hi", "_basket")
-    partials = rows.mapInPandas(partial(_partial_counts, k), _OUTPUT)
-    return partials.groupBy("item_a", "item_b").agg(F.sum("baskets").alias("baskets"))
+    return rows.mapInPandas(partial(_partial_counts, k), _OUTPUT)
 
 
 def _partial_counts(k: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

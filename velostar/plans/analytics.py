@@ -28,6 +28,7 @@ from velostar.operators.joins import broadcast_if_small, join_null_safe
 from velostar.operators.cooccurrence import cooccurrence_counts
 from velostar.operators.ordering import cumulative_share, dense_index, top_k_per_group
 from velostar.operators.series import daily_series_with_trailing_sum
+from velostar.operators.spreading import spread
 from velostar.plans.reports import (
     _dated, _product_windows, _window_margin, latest_sales_date, product_quarterly_sales,
     product_revenue, territory_category_sales,
@@ -607,20 +608,20 @@ def frequently_bought_together(detail: DataFrame, min_orders: int = 20,
 
     A pair cannot reach ``min_orders`` unless both of its products do, so only
     those products take part.  They are numbered densely in product order and
-    the pair counts come from ``cooccurrence_counts``, a distributed product
-    of the order-by-product incidence matrix with itself: exact, with no row
-    per pair within an order and no order held whole by one task.  The frequent
-    products are checkpointed (one eager job) because three joins use them.
+    the pair counts come from ``cooccurrence_counts``, which multiplies large orders
+    as matrices and lists the pairs of small ones.  The orders' products and the
+    frequent products are checkpointed because several steps use them.
     """
     if min_orders < 1:
         raise ValueError("min_orders must be at least 1")
+    shared_dir(detail.sparkSession)
     baskets = detail.where(F.col("sales_order_id").isNotNull()
                            & F.col("product_id").isNotNull()).select(
-        "sales_order_id", "product_id").distinct()
+        "sales_order_id", "product_id")
+    baskets = spread(baskets, "sales_order_id", "product_id").distinct().checkpoint()
     per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("product_orders"))
     # One row per frequent product, used three times below: stored once in the
-    # shared checkpoint folder so the order lines are not rescanned for it.
-    shared_dir(detail.sparkSession)
+    # shared checkpoint folder so the orders are not rescanned for it.
     frequent = dense_index(per_product.where(F.col("product_orders") >= min_orders),
                            [F.col("product_id")], "item").checkpoint(eager=True)
     frequent = broadcast_if_small(frequent)
