@@ -7,6 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from velostar import jobs
+from velostar.operators import spreading
+from velostar.plans.warehouse import build_fact_sales
+from velostar.sources.tables import load_sources
 
 
 def _plan(df) -> str:
@@ -93,3 +96,16 @@ def test_asof_cost_windows_see_keys_not_lines(spark, data_dir):
     for columns in inputs:
         names = {c.strip().split("#")[0] for c in columns.split(",")}
         assert names <= allowed, columns
+
+
+def test_the_fact_build_gets_as_many_tasks_as_its_rows_need(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 100)
+    s = load_sources(spark, str(data_dir / "sf0.001"))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
+    try:
+        fact = build_fact_sales(s.sales_order_detail, s.sales_order_header, s.sales_customer)
+        sizes = fact.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert max(sizes) <= 300 < sum(sizes) / 8

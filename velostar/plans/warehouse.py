@@ -9,7 +9,7 @@ Join order matters at scale.  Headers are joined to customers first (headers
 are a third of the line count), and only then are lines joined on the order id,
 so the largest table is shuffled exactly once.  The following aggregation is
 keyed by a superset of the order id, so Spark reuses the join's partitioning
-and adds no second exchange.
+and adds no second exchange.  Both joins get as many tasks as their rows need.
 
 The stored fact is partitioned by order year, which lets a reload replace one
 year in place and lets date-bounded readers prune whole years.
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velostar.functions.text import canonical_category, trim_ws
+from velostar.operators.spreading import spread
 from velostar.schemas import (
     DIM_DATE, DIM_PRODUCT, DIM_TERRITORY, FACT_KEY, FACT_SALES, WAREHOUSE_SCHEMAS,
     schema_mismatch,
@@ -65,10 +66,10 @@ def build_fact_sales(detail: DataFrame, header: DataFrame, customer: DataFrame)
     """
     orders = header.select("sales_order_id", "customer_id",
                            F.to_date("order_date").alias("order_date"))
-    orders = orders.join(customer.select("customer_id", "territory_id"), "customer_id")
+    orders = spread(orders, "customer_id").join(customer.select("customer_id", "territory_id"), "customer_id")
     lines = detail.select("sales_order_detail_id", "sales_order_id", "product_id",
                           "unit_price", "order_qty")
-    joined = lines.join(orders.select("sales_order_id", "territory_id", "order_date"),
+    joined = spread(lines, "sales_order_id").join(orders.select("sales_order_id", "territory_id", "order_date"),
                         "sales_order_id")
     fact = joined.groupBy(*FACT_KEY).agg(
         F.sum("order_qty").cast("bigint").alias("total_order_quantity"),
