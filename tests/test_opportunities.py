@@ -5,7 +5,8 @@ from __future__ import annotations
 from tests.frames import day, fact, source, ts
 from velostar.plans.opportunities import expansion_opportunities, sales_cube
 from velostar.plans.supply import stock_run_outs
-from velostar.plans.warehouse import Warehouse
+from velostar.plans.warehouse import Warehouse, reporting_warehouse
+from velostar.sources.tables import load_sources
 
 
 def _warehouse(spark, rows) -> Warehouse:
@@ -55,3 +56,12 @@ def test_stock_runs_out_between_counts(spark):
     found = stock_run_outs(lines, header, products, updates, calendar).orderBy("counted_at").collect()
     assert [tuple(r)[2:] for r in found] == [
         (5, 6, ts("2024-01-10 12:00"), 1), (3, 2, None, 0), (0, 0, ts("2024-03-01"), 0)]
+
+
+def test_rows_are_repeated_for_the_levels_only_where_they_are_counted(spark, data_dir):
+    folder = str(data_dir / "sf0.001")
+    cube = sales_cube(reporting_warehouse(spark, folder), load_sources(spark, folder).sales_order_header)
+    plan = cube._jdf.queryExecution().executedPlan().toString()
+    sent = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert any("customer_id" in line for line in sent)
+    assert not [x for x in sent if "_level" in x and ("customer_id" in x or "sales_order_id" in x)]

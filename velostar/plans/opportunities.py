@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from velostar.functions.rules import line_margin
 from velostar.operators.ordering import dense_index, top_k_per_group
+from velostar.operators.spreading import spread, tasks_for
 from velostar.plans.reports import high_cost_low_sales, latest_sales_date, product_revenue
 from velostar.plans.warehouse import Warehouse
 from velostar.session import prepare_checkpoints
@@ -114,9 +115,12 @@ def sales_cube(wh: Warehouse, header: DataFrame) -> DataFrame:
     Sums are taken for the finest cells and then added up, so rows are never repeated for the
     27 levels.  An order has one place and one day, so counts of orders add up over places and
     quarters, but not over products.  A customer has one place, so theirs add up over places only.
+    To be counted, the rows of an order or customer meet in one task before they are repeated for
+    the levels that don't add up, so the repeated rows never travel.
     """
     finest = [c for columns in HIERARCHIES.values() for c in columns]
-    rows = _with_customers(wh.fact_sales, header)
+    size = wh.fact_sales.count()
+    rows = _with_customers(spread(wh.fact_sales, "sales_order_id", rows=size), header)
     rows = rows.join(wh.dim_product.select("product_id", "product_category_name", "product_subcategory_name",
                                            "standard_cost"), "product_id")
     rows = rows.join(wh.dim_territory.select("territory_id", "country_region_code"), "territory_id")
@@ -127,7 +131,8 @@ def sales_cube(wh: Warehouse, header: DataFrame) -> DataFrame:
     parts = _rolled_up(sums, list(HIERARCHIES))
     for key, name, apart in (("sales_order_id", "orders", ["product_level"]),
                              ("customer_id", "customers", ["product_level", "time_level"])):
-        once = _rolled_up(rows.select(key, *finest), apart).distinct()
+        tasks = tasks_for(header.sparkSession, size * 3 ** len(apart))
+        once = _rolled_up(rows.select(key, *finest).repartition(tasks, key), apart).distinct()
         counts = once.groupBy(*apart, *finest).agg(F.count("*").alias(name))
         parts = parts.unionByName(_rolled_up(counts, [x for x in HIERARCHIES if x not in apart]),
                                   allowMissingColumns=True)
