@@ -6,11 +6,13 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from velostar.operators import spreading
 from velostar.plans import loads
 from velostar.plans.product_updates import apply_product_updates
 from velostar.plans.warehouse import build_fact_sales, read_fact, write_fact
 from velostar.sources.tables import load_sources
 from velostar.streaming import pipelines
+from velostar.streaming.tables import AdditiveLog
 
 
 def _split_by(df, column, cuts, folder):
@@ -227,3 +229,13 @@ def test_interrupted_compaction_can_be_repeated(spark, tmp_out, monkeypatch):
     assert sorted(log.table().collect(), key=str) == expected
     log.append(rows, 3)
     assert log.table().agg(F.sum("units")).first()[0] == 12
+
+
+def test_totals_are_summed_in_as_many_tasks_as_their_keys_need(spark, tmp_out, monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 100)
+    schema = spark.createDataFrame([], "k bigint, n bigint").schema
+    log = AdditiveLog(spark, f"{tmp_out}/log", ["k"], {"n": "bigint"}, schema)
+    for batch in range(2):
+        log.append(spark.range(2000).selectExpr("id AS k", "1L AS n"), batch)
+    sizes = log.table().rdd.mapPartitions(lambda rows: [sum(r.n for r in rows)]).collect()
+    assert sum(sizes) == 4000 and max(sizes) <= 300

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from velostar.operators.spreading import spread
 from velostar.session import read_if_present
 
 
@@ -85,7 +86,8 @@ class AdditiveLog:
         total = self.spark.createDataFrame([], self.schema)
         for part in parts:
             total = total if part is None else total.unionByName(part.select(total.columns))
-        return self._aggregate(total).select(*self.schema.fieldNames())
+        stored = sum(part.count() for part in parts[1:] if part is not None)
+        return self._aggregate(spread(total, *self.keys, rows=stored)).select(*self.schema.fieldNames())
 
     def compact(self) -> None:
         """Merge all committed batches into one entry per key, and drop them."""
