@@ -3,6 +3,10 @@ properties that must not depend on partitioning."""
 
 from __future__ import annotations
 
+import contextlib
+import io
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,10 +85,6 @@ def test_basket_pairs_read_the_lines_once(spark, data_dir):
 
 
 def test_asof_cost_windows_see_keys_not_lines(spark, data_dir):
-    import contextlib
-    import io
-    import re
-
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
         jobs.line_margin_asof_cost(spark, str(data_dir / "sf0.001")).explain("formatted")
@@ -109,3 +109,10 @@ def test_the_fact_build_gets_as_many_tasks_as_its_rows_need(spark, data_dir, mon
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert max(sizes) <= 300 < sum(sizes) / 8
+
+
+def test_small_shuffle_partitions_are_not_merged_into_tasks_with_too_many_rows(spark, monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 1000)
+    rows = spreading.spread(spark.range(4000), "id").groupBy("id").count()
+    sizes = rows.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert max(sizes) <= 1000 < sum(sizes)
