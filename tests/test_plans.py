@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from velostar import jobs
 from velostar.operators import spreading
-from velostar.plans.warehouse import build_fact_sales
+from velostar.plans.reports import product_quarterly_sales, quarterly_revenue_benchmark
+from velostar.plans.warehouse import build_fact_sales, reporting_warehouse
 from velostar.sources.tables import load_sources
 
 
@@ -116,3 +117,13 @@ def test_small_shuffle_partitions_are_not_merged_into_tasks_with_too_many_rows(s
     rows = spreading.spread(spark.range(4000), "id").groupBy("id").count()
     sizes = rows.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
     assert max(sizes) <= 1000 < sum(sizes)
+
+
+def test_product_quarters_are_dealt_over_tasks_before_they_are_summed(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 100)
+    wh = reporting_warehouse(spark, str(data_dir / "sf0.001"))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        quarterly_revenue_benchmark(product_quarterly_sales(wh)).explain()
+    tasks = re.findall(r"hashpartitioning\(product_id#\d+L, year#\d+, quarter#\d+, (\d+)\), REPARTITION_BY_NUM", out.getvalue())
+    assert tasks and int(tasks[0]) >= wh.fact_sales.count() / 100

@@ -33,6 +33,7 @@ from velostar.functions.rules import (
 from velostar.operators.aggregates import (
     category_pivot, column_name_for, share_of_parent, trailing_period_totals,
 )
+from velostar.operators.spreading import spread
 from velostar.plans.warehouse import Warehouse
 
 #: Categories reported as columns by default, matched exactly as stored.
@@ -266,8 +267,13 @@ def high_cost_low_sales(revenue: DataFrame) -> DataFrame:
 
 def product_quarterly_sales(wh: Warehouse) -> DataFrame:
     """Units, revenue and distinct orders per product and calendar quarter, with the
-    product's recency rank (1 = its latest selling quarter, however old)."""
-    q = _dated(wh).groupBy("product_id", "year", "quarter").agg(
+    product's recency rank (1 = its latest selling quarter, however old).
+
+    A large catalogue has more product-quarters than one task can hold, so those of a large
+    fact are dealt over the tasks before they are summed.
+    """
+    dated = spread(_dated(wh), "product_id", "year", "quarter", rows=wh.fact_sales.count())
+    q = dated.groupBy("product_id", "year", "quarter").agg(
         F.sum("total_order_quantity").cast("bigint").alias("quarterly_units"),
         F.sum("total_sales").cast("decimal(38,4)").alias("quarterly_revenue"),
         F.countDistinct("sales_order_id").alias("quarterly_orders"))
