@@ -239,3 +239,16 @@ def test_totals_are_summed_in_as_many_tasks_as_their_keys_need(spark, tmp_out, m
         log.append(spark.range(2000).selectExpr("id AS k", "1L AS n"), batch)
     sizes = log.table().rdd.mapPartitions(lambda rows: [sum(r.n for r in rows)]).collect()
     assert sum(sizes) == 4000 and max(sizes) <= 300
+
+
+def test_streamed_lines_meet_their_headers_in_as_many_tasks_as_they_need(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 100)
+    s = load_sources(spark, str(data_dir / "sf0.001"))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
+    try:
+        days = pipelines._by_day(s.sales_order_detail, s.sales_order_header)
+        sizes = days.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert max(sizes) <= 300 < sum(sizes) / 8

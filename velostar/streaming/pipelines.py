@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from velostar.operators.spreading import spread
 from velostar.plans.product_updates import latest_changes, validate_updates
 from velostar.plans.reports import territory_category_sales
 from velostar.plans.warehouse import Warehouse, build_fact_sales
@@ -66,7 +67,7 @@ class _PendingLines:
         """Lines that waited and those of the batch; the ones without an order wait on."""
         lines = self.waiting.latest_before(batch_id)
         lines = lines.unionByName(batch.select(lines.columns))
-        self.waiting.write(lines.join(self.orders, "sales_order_id", "left_anti"), batch_id)
+        self.waiting.write(spread(lines, "sales_order_id").join(self.orders, "sales_order_id", "left_anti"), batch_id)
         return lines
 
     def current(self) -> DataFrame:
@@ -135,7 +136,7 @@ def _daily_revenue(spark: SparkSession, root: str) -> AdditiveLog:
 def _by_day(lines: DataFrame, header: DataFrame) -> DataFrame:
     """Each line's revenue and units on its order's day; a header counts once."""
     days = header.select("sales_order_id", F.to_date("order_date").alias("order_day")).distinct()
-    return lines.join(days, "sales_order_id").select(
+    return spread(lines, "sales_order_id").join(days, "sales_order_id").select(
         "order_day", (F.col("unit_price") * F.col("order_qty")).cast("decimal(38,4)").alias("revenue"),
         F.col("order_qty").cast("bigint").alias("units"))
 
