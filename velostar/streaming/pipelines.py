@@ -67,7 +67,9 @@ class _PendingLines:
         """Lines that waited and those of the batch; the ones without an order wait on."""
         lines = self.waiting.latest_before(batch_id)
         lines = lines.unionByName(batch.select(lines.columns))
-        self.waiting.write(spread(lines, "sales_order_id").join(self.orders, "sales_order_id", "left_anti"), batch_id)
+        # Spark would deal the lines after this join only, so the orders say how many tasks it gets.
+        orders = spread(self.orders, "sales_order_id", rows=lines.count())
+        self.waiting.write(lines.join(orders, "sales_order_id", "left_anti"), batch_id)
         return lines
 
     def current(self) -> DataFrame:
