@@ -81,6 +81,22 @@ def test_incremental_load_resumes_without_double_counting(spark, data_dir, tmp_o
                                       s.sales_customer, tmp_out, cuts), full)
 
 
+def test_incremental_load_rewrites_years_once_a_run(spark, data_dir, tmp_out, monkeypatch):
+    s = load_sources(spark, str(data_dir / "sf0.001"))
+    tables = s.sales_order_detail, s.sales_order_header, s.sales_customer
+    cuts, full = loads.yearly_cut_points(s.sales_order_detail), build_fact_sales(*tables)
+    loads.incremental_fact_load(*tables, tmp_out + "/whole", cuts)
+    assert spark.read.parquet(tmp_out + "/whole/added").select("batch").distinct().count() > 2
+    stored = spark.read.parquet(tmp_out + "/whole/fact")
+    assert stored.select("batch").distinct().count() == 1 and stored.count() == full.count()
+    # A run that ends after its last batch, but before the years are rewritten.
+    with monkeypatch.context() as stopped:
+        stopped.setattr(loads.IncrementalFactLoad, "merge", lambda self: None)
+        _same(loads.incremental_fact_load(*tables, tmp_out + "/stopped", cuts), full)
+    _same(loads.incremental_fact_load(*tables, tmp_out + "/stopped", cuts), full)
+    assert spark.read.parquet(tmp_out + "/stopped/fact").count() == full.count()
+
+
 def test_reload_replaces_only_the_given_year(spark, data_dir, tmp_out):
     s = load_sources(spark, str(data_dir / "sf0.001"))
     path = tmp_out + "/fact"

@@ -15,13 +15,15 @@ never modified afterwards, so a batch interrupted midway is simply redone):
   received in batch K (append only);
 * ``pending/batch=K`` -- lines still waiting after batch K;
 * ``added/batch=K`` -- what batch K adds to the fact;
-* ``fact/batch=K/order_year=Y`` -- the complete fact rows of year Y as of
-  batch K, written only for the years batch K touched;
 * ``commits/batch=K`` -- the commit record with the batch's upper bound on
-  ``modified_date`` (the high-water mark).  Only committed batches are read.
+  ``modified_date`` (the high-water mark).  Only committed batches are read;
+* ``fact/batch=K/order_year=Y`` -- the complete fact rows of year Y as of
+  batch K, written at the end of a run for the years that its batches touched;
+* ``merges/batch=K`` -- tells that ``fact`` holds what the batches up to K added.
 
-The current fact takes, for every order year, the rows of the latest committed
-batch that wrote that year.  Rerunning a committed batch is a no-op; resuming
+A year is rewritten once a run, however many batches touch it.  The current fact
+takes, for every order year, the rows of the latest merge that wrote that year, and
+adds what later batches of an interrupted run have added.  Rerunning a committed batch is a no-op; resuming
 starts after the last commit.
 """
 
@@ -33,11 +35,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velostar.operators.spreading import tasks_for
 from velostar.plans.warehouse import FACT_PARTITION, build_fact_sales, read_fact
 from velostar.schemas import FACT_KEY, FACT_SALES
 from velostar.session import read_if_present
 
 _FACT_COLUMNS = FACT_SALES.fieldNames()
+#: Fact rows for each part that the stored years are divided into.
+_ROWS_PER_PART = 1 << 20
 _LINE = ["sales_order_detail_id", "sales_order_id", "product_id", "unit_price", "order_qty"]
 _HEADER = "sales_order_id bigint, customer_id bigint, order_date timestamp_ntz"
 
@@ -68,11 +73,18 @@ class IncrementalFactLoad:
         """The stored fact as of the last committed batch."""
         return self._fact_as_of(self.last_commit()[0])
 
-    def _fact_as_of(self, batch: int) -> DataFrame:
+    def _last_merge(self) -> int:
+        """The last batch whose additions the stored years hold (-1: none yet)."""
+        merges = read_if_present(lambda: self.spark.read.parquet(f"{self.location}/merges"))
+        last = None if merges is None else merges.agg(F.max("batch")).first()[0]
+        return -1 if last is None else last
+
+    def _merged(self, merge: int) -> DataFrame:
+        """The stored years as of a merge."""
         stored = read_if_present(lambda: self.spark.read.parquet(f"{self.location}/fact"))
-        if stored is None:
+        if stored is None or merge < 0:
             return self.spark.createDataFrame([], FACT_SALES)
-        stored = stored.where(F.col("batch") <= batch)
+        stored = stored.where(F.col("batch") <= merge)
         latest = stored.groupBy(FACT_PARTITION).agg(F.max("batch").alias("_latest"))
         # The undated rows form a partition of their own (null order year).  One row per
         # year, so the broadcast is small.
@@ -82,6 +94,34 @@ class IncrementalFactLoad:
             & (stored["batch"] == latest["_latest"]), "left_semi")
         return current.select(*_FACT_COLUMNS)
 
+    def _fact_as_of(self, batch: int) -> DataFrame:
+        merge = self._last_merge()
+        stored = self._merged(merge)
+        if batch <= merge:
+            return stored
+        added = self.spark.read.parquet(f"{self.location}/added").where(F.col("batch").between(merge + 1, batch))
+        return _summed(stored.unionByName(added.select(*_FACT_COLUMNS))).select(*_FACT_COLUMNS)
+
+    def merge(self) -> None:
+        """Rewrite the years that batches have added to since the last merge."""
+        merge, (last, _) = self._last_merge(), self.last_commit()
+        if last <= merge:
+            return
+        added = self.spark.read.parquet(f"{self.location}/added").where(
+            F.col("batch").between(merge + 1, last)).select(*_FACT_COLUMNS, FACT_PARTITION)
+        touched = added.select(FACT_PARTITION).distinct()
+        old = self._merged(merge).withColumn(FACT_PARTITION, F.year("order_date"))
+        old = old.join(touched, old[FACT_PARTITION].eqNullSafe(touched[FACT_PARTITION]), "left_semi")
+        rows = old.unionByName(added)
+        count = rows.count()
+        # Parts of years are dealt once, for adding up and for writing: one file each.
+        part = F.pmod(F.hash("sales_order_id"), F.lit(-(-count // _ROWS_PER_PART) or 1))
+        rows = rows.withColumn("part", part).repartition(tasks_for(self.spark, count), FACT_PARTITION, "part")
+        _summed(rows, FACT_PARTITION, "part").drop("part").write.mode(
+            "overwrite").partitionBy(FACT_PARTITION).parquet(f"{self.location}/fact/batch={last}")
+        self.spark.createDataFrame([(last,)], "merged int").write.mode("overwrite").parquet(
+            f"{self.location}/merges/batch={last}")
+
     def arrivals(self, header: DataFrame, customer: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Headers and customers that no committed batch has, whatever their dates.
 
@@ -128,22 +168,17 @@ class IncrementalFactLoad:
                 (F.col("total_sales") * F.col("new") / F.col("seen")).cast("decimal(19,4)").alias("total_sales")))
         added.withColumn(FACT_PARTITION, F.year("order_date")).write.mode("overwrite").parquet(
             f"{loc}/added/batch={batch}")
-        added = self.spark.read.parquet(f"{loc}/added/batch={batch}")
-
-        # Rewrite only the touched years: old rows of those years plus what is added.
-        touched = added.select(FACT_PARTITION).distinct()
-        old = self._fact_as_of(previous).withColumn(FACT_PARTITION, F.year("order_date"))
-        old = old.join(touched, old[FACT_PARTITION].eqNullSafe(touched[FACT_PARTITION]),
-                       "left_semi")
-        merged = old.unionByName(added).groupBy(*FACT_KEY, FACT_PARTITION).agg(
-            F.sum("total_order_quantity").cast("bigint").alias("total_order_quantity"),
-            F.sum("total_sales").cast("decimal(19,4)").alias("total_sales"))
-        merged.select(*_FACT_COLUMNS, FACT_PARTITION).hint("rebalance", F.col(FACT_PARTITION)).write.mode(
-            "overwrite").partitionBy(FACT_PARTITION).parquet(f"{loc}/fact/batch={batch}")
         self.spark.createDataFrame([(mark,)], "high_water_mark timestamp_ntz").write.mode(
             "overwrite").parquet(f"{loc}/commits/batch={batch}")
 
 
+def _summed(rows: DataFrame, *more: str) -> DataFrame:
+    """Fact rows with equal keys added up."""
+    return rows.groupBy(*FACT_KEY, *more).agg(
+        F.sum("total_order_quantity").cast("bigint").alias("total_order_quantity"),
+        F.sum("total_sales").cast("decimal(19,4)").alias("total_sales")).select(*_FACT_COLUMNS, *more)
+
+
 def _window(df: DataFrame, col: str, lo, hi) -> DataFrame:
     cond = F.lit(True)
     if lo is not None:
@@ -182,6 +217,7 @@ def incremental_fact_load(detail: DataFrame, header: DataFrame, customer: DataFr
         if arrived:  # all are stored now
             orders, customers, arrived = orders.limit(0), customers.limit(0), False
         batch += 1
+    load.merge()
     return load.fact()
 
 
